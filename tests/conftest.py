@@ -59,7 +59,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -77,9 +77,28 @@ def _norm(v):
     return v
 
 
+def _sort_key(r):
+    return tuple((x is None, str(type(x)), str(round(x, 4)) if isinstance(x, float) else str(x)) for x in r)
+
+
 def normalized_rows(rows) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def same_row(g, w) -> bool:
+    if len(g) != len(w):
+        return False
+    for a, b in zip(g, w):
+        if isinstance(a, float) and isinstance(b, float):
+            if not math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif isinstance(a, float) or isinstance(b, float):
+            if a is None or b is None or not math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif a != b:
+            return False
+    return True
 
 
 def duckdb_rows(sql: str, data_dir: str, tables=("listen_log", "listen_log_mini", "user_batch", "score_requests")):
@@ -100,4 +119,4 @@ def assert_matches_sql(df, sql: str, data_dir: str) -> None:
     want = normalized_rows(expected)
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert same_row(g, w), (g, w)

@@ -98,20 +98,23 @@ def duplicate_count(normalized: DataFrame) -> DataFrame:
     )
 
 
-def first_per_user(df: DataFrame, order_by: list[str] | None = None, id_col: str = "userId") -> DataFrame:
-    """Each user's first row: smallest value of the order columns, nulls last.
+def first_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """Per key, the row with the smallest values of ``order_by`` (ascending, nulls last).
 
     Written as a grouped ``min`` over a struct of the sort keys and the row,
-    which aggregates partially before the shuffle, so a user holding a large
+    which aggregates partially before the shuffle, so a key holding a large
     share of the rows never lands in one task as a whole group.
     """
+    sort_keys = []
+    for i, c in enumerate(order_by):
+        sort_keys.append(F.col(c).isNull().alias(f"n{i}"))
+        sort_keys.append(F.col(c).alias(f"k{i}"))
+    row = F.struct(*[F.col(c) for c in df.columns if c not in keys]).alias("r")
+    best = df.groupBy(*keys).agg(F.min(F.struct(*sort_keys, row)).alias("__best"))
+    return best.select(*[F.col(c) if c in keys else F.col(f"__best.r.{c}").alias(c) for c in df.columns])
+
+
+def first_per_user(df: DataFrame, order_by: list[str] | None = None, id_col: str = "userId") -> DataFrame:
+    """Each user's first row: smallest value of the order columns (default: all others in order), nulls last."""
     order_by = order_by or [c for c in df.columns if c != id_col]
-    keys = []
-    for c in order_by:
-        keys.append(F.col(c).isNull().alias(f"__null_{c}"))
-        keys.append(F.col(c).alias(f"__key_{c}"))
-    row = F.struct(*[F.col(c) for c in df.columns if c != id_col]).alias("__row")
-    best = df.groupBy(id_col).agg(F.min(F.struct(*keys, row)).alias("__best"))
-    return best.select(*[
-        F.col(id_col) if c == id_col else F.col(f"__best.__row.{c}").alias(c) for c in df.columns
-    ])
+    return first_per_key(df, [id_col], order_by)

@@ -161,8 +161,7 @@ def running_totals(
     n_bounds = bounds.count()
     if n_bounds > max_groups:
         raise ValueError(f"too many groups for running totals: {n_bounds}")
-    keyed = df.join(F.broadcast(bounds), on=group_cols, how="left") if group_cols else df.crossJoin(F.broadcast(bounds))
-    keyed = keyed.withColumn(
+    keyed = _join_groups(df, F.broadcast(bounds), group_cols).withColumn(
         "__range",
         F.size(F.filter(F.array_distinct(F.col("__bounds")), lambda b: b < F.col(order_col))),
     ).drop("__bounds")
@@ -174,12 +173,23 @@ def running_totals(
         *[F.coalesce(F.sum(f"__tot_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
     )
     within = Window.partitionBy(*group_cols, "__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    joined = keyed.join(F.broadcast(offsets), on=[*group_cols, "__range"], how="left")
-    out = joined.select(
+    joined = _join_groups(keyed, F.broadcast(offsets), [*group_cols, "__range"])
+    return joined.select(
         *df.columns,
         *[(F.col(f"__off_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sum_cols],
     )
-    return out
+
+
+def _join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Left join on keys where null equals null (a null group is a group too)."""
+    if not keys:
+        return left.crossJoin(right)
+    r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col(f"__r_{k}"))
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, "left").drop(*[f"__r_{k}" for k in keys])
 
 
 def sum_expr(cols: list[Column]) -> Column:

@@ -1,0 +1,51 @@
+"""A keyed table kept current by upserts, stored as immutable Parquet versions.
+
+Each upsert writes a complete new version folder and then moves a small
+pointer file to it, so readers never see a half-written table and a version
+that crashed before the pointer moved is simply written again. Upserts may
+carry an explicit version number (a streaming batch id): replaying a version
+that is already current changes nothing, which makes micro-batch upserts
+idempotent across restarts.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from churnwise.operators.cleaning import first_per_key
+from churnwise.sources import storage
+
+_POINTER = "_CURRENT"
+
+
+class KeyedTable:
+    """One row per key; on conflict the row with the smallest ``order_by`` values wins (nulls last)."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], order_by: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.keys = keys
+        self.order_by = order_by
+
+    def current_version(self) -> int | None:
+        text = storage.read_text(self.spark, f"{self.path}/{_POINTER}")
+        return int(text) if text else None
+
+    def _version_path(self, v: int) -> str:
+        return f"{self.path}/v{v:012d}"
+
+    def read(self) -> DataFrame | None:
+        v = self.current_version()
+        return None if v is None else self.spark.read.parquet(self._version_path(v))
+
+    def upsert(self, updates: DataFrame, version: int | None = None) -> int:
+        """Merge ``updates`` into the table; returns the version now current."""
+        current = self.current_version()
+        if version is not None and current is not None and version <= current:
+            return current
+        target = version if version is not None else (0 if current is None else current + 1)
+        existing = self.read()
+        merged = updates if existing is None else existing.unionByName(updates.select(*existing.columns))
+        first_per_key(merged, self.keys, self.order_by).write.mode("overwrite").parquet(self._version_path(target))
+        storage.write_text(self.spark, f"{self.path}/{_POINTER}", str(target))
+        return target

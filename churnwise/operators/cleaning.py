@@ -118,3 +118,28 @@ def first_per_user(df: DataFrame, order_by: list[str] | None = None, id_col: str
     """Each user's first row: smallest value of the order columns (default: all others in order), nulls last."""
     order_by = order_by or [c for c in df.columns if c != id_col]
     return first_per_key(df, [id_col], order_by)
+
+
+def anti_join_all_columns(new: DataFrame, existing: DataFrame) -> DataFrame:
+    """Rows of ``new`` with no equal row in ``existing`` (all columns, nulls equal)."""
+    cond = None
+    renamed = existing.select(*[F.col(c).alias(f"__e_{c}") for c in existing.columns])
+    for c in new.columns:
+        eq = F.col(c).eqNullSafe(F.col(f"__e_{c}"))
+        cond = eq if cond is None else cond & eq
+    return new.join(renamed, cond, "left_anti")
+
+
+def new_clean_rows(export: DataFrame, existing: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:
+    """Clean rows of a new export that the clean table does not hold yet, each once.
+
+    Only table rows in the export's event-time range (or without a time) can
+    match, so the comparison reads just that slice of the table.
+    """
+    cleaned = dedup(normalized_events(union_logs(export), defaults))
+    span = cleaned.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    if span["lo"] is None:
+        candidates = existing.filter(F.col("ts").isNull())
+    else:
+        candidates = existing.filter(F.col("ts").isNull() | F.col("ts").between(span["lo"], span["hi"]))
+    return anti_join_all_columns(cleaned, candidates.select(*cleaned.columns))

@@ -157,7 +157,9 @@ def running_totals(
     groups x ranges rows, checked before broadcasting) give each range its
     offset, and the window runs inside (group, range) only.
     """
-    bounds = _range_bounds(df, group_cols, order_col, ranges)
+    # The input feeds three jobs (bounds, range totals, the windows): compute it once.
+    df = df.persist()
+    bounds = _range_bounds(df, group_cols, order_col, ranges).persist()
     n_bounds = bounds.count()
     if n_bounds > max_groups:
         raise ValueError(f"too many groups for running totals: {n_bounds}")

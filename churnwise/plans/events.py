@@ -150,6 +150,14 @@ GROUP BY userId, sessionId
 """
 
 
+APPROX_DISTINCT_EXACT_COUNTS_SQL = f"""
+WITH {CLEAN_EVENTS_CTE_SQL}
+SELECT page, count(*) AS n_events, count(DISTINCT userId) AS exact_users FROM clean GROUP BY ROLLUP (page)
+"""
+
+MERGE_LOG_EXPORT_SQL = CLEAN_EVENT_LOGS_SQL
+
+
 def union_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exports stacked by column name, ids as text, tagged with their source."""
     return stages.merged_logs(spark, stages.Inputs.of(data_dir), with_source=True)
@@ -286,3 +294,55 @@ def session_summaries(spark: SparkSession, data_dir: str, song_page: str = "Next
         instant_from_ms("last_ms").alias("ended_at"),
         ((F.col("last_ms") - F.col("first_ms")) / F.lit(1000.0)).alias("duration_s"),
     )
+
+
+def approx_unique_songs_per_user(spark: SparkSession, data_dir: str, rsd: float = 0.02, song_page: str = "NextSong") -> DataFrame:
+    """Per user: exact song plays and HyperLogLog estimates of distinct songs and artists."""
+    songs = stages.clean_events(spark, data_dir).filter(F.col("page") == F.lit(song_page))
+    return songs.groupBy("userId").agg(
+        F.count(F.lit(1)).alias("n_songs"),
+        F.approx_count_distinct("song", rsd).alias("approx_songs"),
+        F.approx_count_distinct("artist", rsd).alias("approx_artists"),
+    )
+
+
+def approx_distinct_clean_users(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Exact events and estimated distinct users per page, plus one total row (page null)."""
+    clean = stages.clean_events(spark, data_dir)
+    return clean.rollup("page").agg(
+        F.count(F.lit(1)).alias("n_events"), F.approx_count_distinct("userId", rsd).alias("approx_users")
+    )
+
+
+def merge_export(spark: SparkSession, table: str, rejects: str, ledger: str, export: DataFrame, export_id: str) -> None:
+    """Merge a new log export into a written clean table in place.
+
+    Clean rows the table lacks are appended once; the export's rejects are
+    appended once per export (a ledger of merged exports guards a repeated or
+    resumed merge, and the table comparison makes the clean part idempotent).
+    """
+    from churnwise.sources import storage
+
+    existing = readers.read_table(spark, table, EVENT_SCHEMA)
+    cleaning.new_clean_rows(export, existing).write.mode("append").parquet(table)
+    done = (storage.read_text(spark, ledger) or "").split()
+    if export_id not in done:
+        cleaning.rejected_events(cleaning.union_logs(export)).write.mode("append").parquet(rejects)
+        storage.write_text(spark, ledger, "\n".join([*done, export_id]))
+
+
+def merge_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a clean table from the full export alone, then merge the small export into it."""
+    import uuid
+
+    from churnwise.sources import storage
+
+    inputs = stages.Inputs.of(data_dir)
+    base = stages.Workspace.of(spark, data_dir).path(f"merged_clean/{uuid.uuid4().hex[:10]}")
+    table, rejects, ledger = f"{base}/clean_events", f"{base}/rejected_events", f"{base}/merged_exports.txt"
+    full = readers.read_full_log(spark, inputs.full_log)
+    cleaning.clean_events(full).write.mode("overwrite").parquet(table)
+    cleaning.rejected_events(cleaning.union_logs(full)).write.mode("overwrite").parquet(rejects)
+    mini = readers.read_mini_log(spark, inputs.mini_log)
+    merge_export(spark, table, rejects, ledger, mini, storage.signature(spark, [inputs.mini_log]))
+    return readers.read_table(spark, table, EVENT_SCHEMA)

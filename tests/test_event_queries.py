@@ -43,3 +43,55 @@ def test_clean_laws(spark, odd):
     merged = q.union_event_logs(spark, odd).count()
     kept_plus_rejected = q.count_duplicate_events(spark, odd).first()["n_rows"] + q.rejected_events(spark, odd).count()
     assert merged == kept_plus_rejected
+
+
+def test_merge_log_export(spark, odd):
+    from churnwise.plans import stages
+
+    merged = q.merge_log_export(spark, odd)
+    assert_matches_sql(merged, q.MERGE_LOG_EXPORT_SQL, odd)
+    # merging the same export again adds nothing
+    table = merged.inputFiles()[0].rsplit("/", 1)[0]
+    base = table.rsplit("/", 1)[0]
+    mini = q.readers.read_mini_log(spark, stages.Inputs.of(odd).mini_log)
+    before = q.readers.read_table(spark, f"{base}/rejected_events").count()
+    q.merge_export(spark, table, f"{base}/rejected_events", f"{base}/merged_exports.txt", mini, "same-export")
+    q.merge_export(spark, table, f"{base}/rejected_events", f"{base}/merged_exports.txt", mini, "same-export")
+    assert q.readers.read_table(spark, table).count() == merged.count()
+    assert q.readers.read_table(spark, f"{base}/rejected_events").count() == before + mini.filter("userId IS NULL").count()
+
+
+def test_approx_distinct_bounds(spark, sf001):
+    from tests.conftest import duckdb_rows
+
+    exact = {r[0]: (r[1], r[2]) for r in duckdb_rows(q.APPROX_DISTINCT_EXACT_COUNTS_SQL, sf001)[1]}
+    got = q.approx_distinct_clean_users(spark, sf001).collect()
+    assert len(got) == len(exact)
+    for r in got:
+        n, users = exact[r["page"]]
+        assert r["n_events"] == n
+        assert abs(r["approx_users"] - users) <= max(2, 0.05 * users) if users < 40 else abs(r["approx_users"] - users) <= 0.05 * users
+
+
+def test_approx_unique_songs_bounds(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from churnwise.plans import stages
+
+    songs = stages.clean_events(spark, sf001).filter(F.col("page") == "NextSong")
+    exact = {
+        r["userId"]: r
+        for r in songs.groupBy("userId").agg(
+            F.count(F.lit(1)).alias("n"), F.count_distinct("song").alias("s"), F.count_distinct("artist").alias("a")
+        ).collect()
+    }
+    got = q.approx_unique_songs_per_user(spark, sf001).collect()
+    assert len(got) == len(exact)
+    within = 0
+    for r in got:
+        e = exact[r["userId"]]
+        assert r["n_songs"] == e["n"]
+        for approx, true in ((r["approx_songs"], e["s"]), (r["approx_artists"], e["a"])):
+            assert abs(approx - true) <= 0.25 * true
+            within += abs(approx - true) <= 0.10 * true
+    assert within >= 0.95 * 2 * len(got)

@@ -157,6 +157,9 @@ def running_totals(
     groups x ranges rows, checked before broadcasting) give each range its
     offset, and the window runs inside (group, range) only.
     """
+    if not group_cols:
+        one = running_totals(df.withColumn("__all", F.lit(0)), ["__all"], order_col, sum_cols, ranges, max_groups)
+        return one.drop("__all")
     # The input feeds three jobs (bounds, range totals, the windows): compute it once.
     df = df.persist()
     bounds = _range_bounds(df, group_cols, order_col, ranges).persist()
@@ -184,8 +187,6 @@ def running_totals(
 
 def _join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on keys where null equals null (a null group is a group too)."""
-    if not keys:
-        return left.crossJoin(right)
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None
     for k in keys:

@@ -136,10 +136,12 @@ def last_seen_stream(
 
 def silent_users(last_seen: DataFrame, quiet_ms: int = 7 * MS_PER_DAY) -> DataFrame:
     """Users whose last event is more than ``quiet_ms`` before the latest event of anyone."""
-    latest = last_seen.agg(F.max("last_ts").alias("m"))
-    joined = last_seen.crossJoin(F.broadcast(latest))
-    return joined.filter(F.col("m") - F.col("last_ts") > F.lit(quiet_ms)).select(
-        "userId", "last_ts", F.floor((F.col("m") - F.col("last_ts")) / F.lit(MS_PER_DAY)).cast("long").alias("idle_days")
+    latest = last_seen.agg(F.max("last_ts").alias("m")).first()["m"]
+    if latest is None:
+        return last_seen.select("userId", "last_ts", F.lit(None).cast("long").alias("idle_days")).filter(F.lit(False))
+    idle = F.lit(latest) - F.col("last_ts")
+    return last_seen.filter(idle > F.lit(quiet_ms)).select(
+        "userId", "last_ts", F.floor(idle / F.lit(MS_PER_DAY)).cast("long").alias("idle_days")
     )
 
 

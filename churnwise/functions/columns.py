@@ -5,17 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space (the White_Space property, tabs included): Java's \s under (?U).
-_EDGE_WHITESPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters, in code point order: tab, line feed, vertical tab,
+# form feed, carriage return, space, next line, no-break space, ogham space mark,
+# en quad through hair space (U+2000..U+200A), line separator, paragraph separator,
+# narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 MS_PER_DAY = 86_400_000
 US_PER_DAY = 86_400_000_000
 
 
 def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` keeps tabs)."""
+    """Remove leading and trailing Unicode white space (plain ``trim`` removes only spaces).
+
+    ``btrim`` with an explicit character set is a codegen'd scan of the string
+    ends, several times cheaper per row than a Unicode regular expression.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.regexp_replace(col, _EDGE_WHITESPACE, "")
+    return F.btrim(col, F.lit(UNICODE_WHITE_SPACE))
 
 
 def is_blank_id(c: Column | str) -> Column:

@@ -230,6 +230,14 @@ class ModelRegistry:
             raise ValueError(f"not a complete bundle: {path}")
         storage.write_text(self.spark, f"{self.root}/_LIVE", path)
 
+    def mark_trained(self, path: str) -> None:
+        """Remember the bundle of the latest training run (live or not)."""
+        storage.write_text(self.spark, f"{self.root}/_TRAINED", path)
+
+    def trained_path(self) -> str | None:
+        text = storage.read_text(self.spark, f"{self.root}/_TRAINED")
+        return text.strip() if text else None
+
     def live(self) -> Bundle | None:
         path = self.live_path()
         return None if path is None else load_bundle(self.spark, path)

@@ -58,6 +58,7 @@ def run_training(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/cv_metrics")
     summary = spark.read.parquet(f"{path}/cv_metrics").transform(training.summarize_folds).first()
     reg.promote(path)
+    reg.mark_trained(path)
     _LOADED[path] = final
     importances = spark.createDataFrame(training.feature_importance(final), "feature STRING, importance DOUBLE")
     writers.write_table(importances.coalesce(1), ws.path("feature_importance"))
@@ -100,6 +101,17 @@ def live_bundle(spark: SparkSession, data_dir: str) -> training.Bundle:
     return _LOADED[path]
 
 
+def trained_bundle(spark: SparkSession, data_dir: str) -> training.Bundle:
+    """The bundle of the latest training run (a later promotion may have replaced it as live)."""
+    reg = registry(spark, data_dir)
+    path = reg.trained_path()
+    if path is None:
+        path = run_training(spark, data_dir)
+    if path not in _LOADED:
+        _LOADED[path] = training.load_bundle(spark, path)
+    return _LOADED[path]
+
+
 def train_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a new live model; one row of settings and mean cross-validated metrics."""
     path = run_training(spark, data_dir)
@@ -121,16 +133,16 @@ def _run_summary(spark: SparkSession, path: str) -> DataFrame:
 
 
 def cross_validate_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-fold held-out metrics of the live model's training run."""
-    bundle = live_bundle(spark, data_dir)
+    """Per-fold held-out metrics of the latest training run."""
+    bundle = trained_bundle(spark, data_dir)
     if not storage.is_complete(spark, f"{bundle.path}/cv_metrics"):
         bundle = training.load_bundle(spark, run_training(spark, data_dir))
     return spark.read.parquet(f"{bundle.path}/cv_metrics")
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gini importances of the live forest, largest first."""
-    bundle = live_bundle(spark, data_dir)
+    """Gini importances of the forest of the latest training run, largest first."""
+    bundle = trained_bundle(spark, data_dir)
     rows = training.feature_importance(bundle)
     return spark.createDataFrame(rows, "feature STRING, importance DOUBLE").orderBy(F.desc("importance"), "feature")
 
@@ -176,8 +188,8 @@ def rank_users_by_churn_risk(spark: SparkSession, data_dir: str, k: int = 100) -
 
 
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the live bundle to a fresh location, load it in a new session, score users with both."""
-    bundle = live_bundle(spark, data_dir)
+    """Save the trained bundle to a fresh location, load it in a new session, score users with both."""
+    bundle = trained_bundle(spark, data_dir)
     users = stages.user_table(spark, data_dir)
     target = stages.Workspace.of(spark, data_dir).path(f"bundle_copies/{uuid.uuid4().hex}")
     training.save_bundle(spark, training.Bundle(bundle.pipeline, bundle.features, bundle.one_class, bundle.settings), target)

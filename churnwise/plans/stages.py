@@ -10,7 +10,9 @@ it instead of recomputing it.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +24,22 @@ from churnwise.session import dataset_workspace, ensure_utc
 from churnwise.sources import readers, storage
 from churnwise.sources.schemas import EVENT_SCHEMA
 
-LAYOUT = "v1"
+def _code_digest() -> str:
+    """Digest of this package's source: outputs of other code versions are never reused."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for folder, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(folder, name), "rb") as fh:
+                    digest.update(name.encode("utf-8") + fh.read())
+    return digest.hexdigest()[:8]
+
+
+LAYOUT = f"v1-{_code_digest()}"
+
+# Input fingerprints per (application, data folder): listing a large input once is enough.
+_SIGNATURES: dict[tuple[str, str], str] = {}
 
 
 @dataclass(frozen=True)
@@ -52,9 +69,12 @@ class Workspace:
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> Workspace:
-        inputs = Inputs.of(data_dir)
-        sig = storage.signature(spark, [inputs.full_log, inputs.mini_log])
-        return cls(f"{dataset_workspace(spark, data_dir)}/{LAYOUT}-{sig}")
+        """The workspace of a data folder; its input fingerprint is taken once per process."""
+        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
+        if key not in _SIGNATURES:
+            inputs = Inputs.of(data_dir)
+            _SIGNATURES[key] = storage.signature(spark, [inputs.full_log, inputs.mini_log])
+        return cls(f"{dataset_workspace(spark, data_dir)}/{LAYOUT}-{_SIGNATURES[key]}")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -368,3 +368,37 @@ def model_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     names = [c for c in users.columns if c not in NON_INPUT_COLUMNS]
     rows = [(i + 1, name, name in batch_cols) for i, name in enumerate(names)]
     return spark.createDataFrame(rows, "position INT, feature STRING, in_batch BOOLEAN")
+
+
+CHURN_BY_SIGNUP_COHORT_SQL = f"""
+WITH {USER_TABLE_CTE_SQL},
+reg AS (SELECT userId, min(registration) AS r FROM clean GROUP BY userId),
+j AS (
+  SELECT CAST(date_trunc('week', make_timestamp(reg.r * 1000)) AS DATE) AS cohort_week, users.churn
+  FROM users JOIN reg USING (userId)
+)
+SELECT cohort_week, count(*) AS n_users, count(*) FILTER (WHERE churn = 1) AS n_churned,
+       count(*) FILTER (WHERE churn = 1) / count(*) AS churn_share
+FROM j GROUP BY cohort_week
+"""
+
+
+def churn_by_signup_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn share of users with history per signup week (Monday, UTC, of their earliest registration time).
+
+    Shows whether newer accounts go quiet sooner; users without a registration
+    time form the cohort with a null week.
+    """
+    from churnwise.functions.columns import monday_of
+
+    ensure_utc(spark)
+    registered = stages.clean_events(spark, data_dir).groupBy("userId").agg(F.min("registration").alias("r"))
+    users = stages.user_table(spark, data_dir).select("userId", "churn")
+    cohorts = users.join(registered, "userId").select(
+        monday_of(F.timestamp_millis("r")).alias("cohort_week"), "churn"
+    )
+    return cohorts.groupBy("cohort_week").agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.count_if(F.col("churn") == 1).cast("long").alias("n_churned"),
+        (F.count_if(F.col("churn") == 1) / F.count(F.lit(1))).alias("churn_share"),
+    )

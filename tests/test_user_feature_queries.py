@@ -26,6 +26,7 @@ CASES = [
     ("user_features_at_snapshots", q.user_features_at_snapshots, q.USER_FEATURES_AT_SNAPSHOTS_SQL),
     ("churn_share_by_snapshot_quantile", q.churn_share_by_snapshot_quantile, q.CHURN_SHARE_BY_SNAPSHOT_QUANTILE_SQL),
     ("model_feature_list", q.model_feature_list, q.MODEL_FEATURE_LIST_SQL),
+    ("churn_by_signup_cohort", q.churn_by_signup_cohort, q.CHURN_BY_SIGNUP_COHORT_SQL),
 ]
 
 

@@ -155,7 +155,12 @@ def fit_bundle(rows: DataFrame, features: list[str], cfg: ModelConfig = DEFAULT_
         maxBins=cfg.max_bins,
         seed=cfg.seed,
     )
-    model = Pipeline(stages=[scaler, assembler, forest]).fit(prepared)
+    # The forest reads its input several times (split candidates, bagging); keep the prepared rows.
+    prepared = prepared.persist()
+    try:
+        model = Pipeline(stages=[scaler, assembler, forest]).fit(prepared)
+    finally:
+        prepared.unpersist()
     return Bundle(model, list(features), False, settings)
 
 

@@ -186,3 +186,159 @@ def split_sizes(events: DataFrame, snap_us: int | None) -> DataFrame:
         F.coalesce("n_events", F.lit(0)).cast("long").alias("n_events"),
         F.coalesce("n_users", F.lit(0)).cast("long").alias("n_users"),
     )
+
+
+def _segment_of(ts: Column, bounds: list[int]) -> Column:
+    """Number of boundaries strictly below ts: ts <= bounds[j] exactly when the segment is <= j."""
+    seg = F.lit(len(bounds))
+    for j in range(len(bounds) - 1, -1, -1):
+        seg = F.when(ts <= F.lit(bounds[j]), F.lit(j)).otherwise(seg)
+    return seg
+
+
+def user_features_at_snapshots(
+    events: DataFrame, snaps_us: list[int], cfg: FeatureConfig = DEFAULT_FEATURES
+) -> DataFrame:
+    """The user feature table at several cut-offs, from one pass over the events.
+
+    Every history bound (ts <= S) and every window edge (ts >= S - days) of
+    every snapshot becomes a boundary; events are aggregated once per (user,
+    segment between boundaries), and each distinct value (session, day,
+    artist, song) once per user at its first appearance. A snapshot then sums
+    the segments inside its bounds: additive counts directly, distinct counts
+    as values first seen inside the history. Only that small per-user,
+    per-segment table is expanded per snapshot, so adding snapshots costs no
+    extra pass over the events.
+    """
+    p = cfg.pages
+    long_window = max(cfg.windows_days)
+    hist_bound = {s: _hist_ms_bound(s) for s in snaps_us}
+    # ts >= S - days (in microseconds) is ts > ceil((S - days) / 1000) - 1 in milliseconds.
+    window_bound = {(s, d): -(-(s - d * US_PER_DAY) // 1000) - 1 for s in snaps_us for d in cfg.windows_days}
+    bounds = sorted(set(hist_bound.values()) | set(window_bound.values()))
+    index = {b: j for j, b in enumerate(bounds)}
+
+    timed = events.filter(F.col("ts").isNotNull())
+    seg = _segment_of(F.col("ts"), bounds)
+    is_song = F.col("page") == F.lit(p.song)
+
+    def count_page(name: str) -> Column:
+        return F.count_if(F.col("page") == F.lit(name)).cast("long")
+
+    additive = timed.withColumn("seg", seg).groupBy("userId", "seg").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_song & F.col("song").isNotNull()).cast("long").alias("songs_named"),
+        F.count_if(is_song).cast("long").alias("song_rows"),
+        F.sum(F.when(is_song, F.col("length"))).alias("len_sum"),
+        F.count(F.when(is_song, F.col("length"))).alias("len_n"),
+        count_page(p.thumbs_up).alias("thumbs_up_count"),
+        count_page(p.thumbs_down).alias("thumbs_down_count"),
+        count_page(p.add_to_playlist).alias("add_to_playlist_count"),
+        count_page(p.add_friend).alias("add_friend_count"),
+        count_page(p.logout).alias("logout_count"),
+        count_page(p.help).alias("help_page_views"),
+        F.count_if(~F.col("status").eqNullSafe(F.lit(cfg.ok_status))).cast("long").alias("errors"),
+        F.count_if(F.col("level").eqNullSafe(F.lit(cfg.paid_level))).cast("long").alias("paid_rows"),
+        F.min("ts").alias("min_ts"),
+        F.max("ts").alias("max_ts"),
+    )
+
+    # First appearance of each distinct value per user, counted per segment.
+    keyed = timed.select(
+        "userId",
+        "ts",
+        F.explode(
+            F.array(
+                F.struct(F.lit("sessions").alias("kind"), F.col("sessionId").cast("string").alias("key")),
+                F.struct(F.lit("days").alias("kind"), utc_date_from_ms(F.col("ts")).cast("string").alias("key")),
+                F.struct(F.lit("artists").alias("kind"), F.when(is_song, F.col("artist")).alias("key")),
+                F.struct(F.lit("songs").alias("kind"), F.when(is_song, F.col("song")).alias("key")),
+            )
+        ).alias("v"),
+    ).filter(F.col("v.key").isNotNull())
+    first_seen = keyed.groupBy("userId", "v.kind", "v.key").agg(F.min("ts").alias("first_ts"))
+    distinct = (
+        first_seen.withColumn("seg", _segment_of(F.col("first_ts"), bounds))
+        .groupBy("userId", "seg")
+        .pivot("kind", ["sessions", "days", "artists", "songs"])
+        .agg(F.count(F.lit(1)))
+    )
+    per_segment = additive.join(distinct, ["userId", "seg"], "left")
+
+    snapshot_rows = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(s).alias("snap_us"),
+                    F.lit(index[hist_bound[s]]).alias("jh"),
+                    *[F.lit(index[window_bound[(s, d)]]).alias(f"jw{d}") for d in cfg.windows_days],
+                )
+                for s in snaps_us
+            ]
+        )
+    ).alias("k")
+    expanded = per_segment.select("*", snapshot_rows)
+    hist = F.col("seg") <= F.col("k.jh")
+
+    def in_window(d: int) -> Column:
+        return hist & (F.col("seg") > F.col(f"k.jw{d}"))
+
+    def hist_sum(c: str) -> Column:
+        return F.coalesce(F.sum(F.when(hist, F.col(c))), F.lit(0)).cast("long")
+
+    agg = expanded.groupBy(F.col("k.snap_us").alias("snap_us"), "userId").agg(
+        hist_sum("n").alias("total_events"),
+        hist_sum("sessions").alias("total_sessions"),
+        hist_sum("days").alias("active_days"),
+        F.min(F.when(hist, F.col("min_ts"))).alias("first_ms"),
+        F.max(F.when(hist, F.col("max_ts"))).alias("last_ms"),
+        hist_sum("songs_named").alias("total_songs"),
+        F.sum(F.when(hist, F.col("len_sum"))).alias("len_sum"),
+        F.sum(F.when(hist, F.col("len_n"))).alias("len_n"),
+        hist_sum("artists").alias("unique_artists"),
+        hist_sum("songs").alias("unique_songs"),
+        *[hist_sum(c).alias(c) for c in (
+            "thumbs_up_count", "thumbs_down_count", "add_to_playlist_count", "add_friend_count",
+            "logout_count", "help_page_views", "errors", "paid_rows",
+        )],
+        *[
+            F.coalesce(F.sum(F.when(in_window(d), F.col("n"))), F.lit(0)).cast("long").alias(f"events_last_{d}d")
+            for d in cfg.windows_days
+        ],
+        F.coalesce(F.sum(F.when(in_window(long_window), F.col("song_rows"))), F.lit(0)).cast("long").alias(
+            f"songs_last_{long_window}d"
+        ),
+        F.coalesce(F.sum(F.when(~hist, F.col("n"))), F.lit(0)).cast("long").alias("later_rows"),
+    )
+    snap = F.col("snap_us")
+    cols = {
+        "total_events": F.col("total_events"),
+        "total_sessions": F.col("total_sessions"),
+        "active_days": F.col("active_days"),
+        "tenure_days": whole_periods(F.col("last_ms") - F.col("first_ms"), MS_PER_DAY),
+        "days_since_last_activity": whole_periods(snap - F.col("last_ms") * 1000, US_PER_DAY),
+        "avg_events_per_session": ratio_or_zero(F.col("total_events"), F.col("total_sessions")),
+        "total_songs": F.col("total_songs"),
+        "total_listen_time": F.coalesce(F.col("len_sum"), F.lit(0.0)),
+        "avg_song_length": ratio_or_zero(F.col("len_sum"), F.col("len_n")),
+        "unique_artists": F.col("unique_artists"),
+        "unique_songs": F.col("unique_songs"),
+        "thumbs_up_count": F.col("thumbs_up_count"),
+        "thumbs_down_count": F.col("thumbs_down_count"),
+        "add_to_playlist_count": F.col("add_to_playlist_count"),
+        "add_friend_count": F.col("add_friend_count"),
+        "logout_count": F.col("logout_count"),
+        "help_page_views": F.col("help_page_views"),
+        "error_rate": ratio_or_zero(F.col("errors"), F.col("total_events")),
+        "is_paid": (F.col("paid_rows") > 0).cast("int"),
+        "paid_ratio": ratio_or_zero(F.col("paid_rows"), F.col("total_events")),
+        "events_last_7d": F.col(f"events_last_{cfg.windows_days[0]}d"),
+        "events_last_30d": F.col(f"events_last_{cfg.windows_days[1]}d"),
+        "songs_last_30d": F.col(f"songs_last_{long_window}d"),
+    }
+    return agg.filter(F.col("total_events") > 0).select(
+        instant_from_us(snap).alias("snapshot"),
+        "userId",
+        *[cols[f].alias(f) for f in FEATURES],
+        (F.col("later_rows") == 0).cast("int").alias("churn"),
+    )

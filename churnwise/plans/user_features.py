@@ -307,22 +307,11 @@ def churn_rate_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_features_at_snapshots(
     spark: SparkSession, data_dir: str, snapshots: list[datetime] | None = None
 ) -> DataFrame:
-    """Point-in-time user tables at several fixed cut-offs, each with its own label.
-
-    Every snapshot is a separate grouped pass over the same clean events (no
-    row is copied per snapshot), and the passes are stacked.
-    """
+    """Point-in-time user tables at several fixed cut-offs, each with its own label (one pass over the events)."""
     ensure_utc(spark)
     events = stages.clean_events(spark, data_dir)
-    parts = []
-    for t in snapshots or WEEKLY_SNAPSHOTS:
-        us = int(t.timestamp() * 1_000_000)
-        table = features.user_features(events, us, DEFAULT_FEATURES)
-        parts.append(table.select(instant_from_us(F.lit(us)).alias("snapshot"), *table.columns))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    snaps = [int(t.timestamp() * 1_000_000) for t in (snapshots or WEEKLY_SNAPSHOTS)]
+    return features.user_features_at_snapshots(events, snaps, DEFAULT_FEATURES)
 
 
 def churn_share_by_snapshot_quantile(spark: SparkSession, data_dir: str, tenths: tuple[int, ...] = (7, 8, 9)) -> DataFrame:

@@ -121,3 +121,31 @@ def test_order_statistics_brute_force(spark):
     i, f = divmod(r, 10)
     want = srt[i] * 1000 + ((srt[i + 1] - srt[i]) * 1000 * f) // 10
     assert interpolated_quantile_us(df, "v", 8) == (want, n)
+
+
+def test_snapshot_series_equals_single_snapshots(spark, odd):
+    """The one-pass series equals the single-snapshot table at each cut-off, sub-millisecond ones included."""
+    from pyspark.sql import functions as F
+
+    from churnwise.config import FEATURES
+    from churnwise.operators.features import user_features, user_features_at_snapshots
+    from churnwise.plans import stages
+
+    events = stages.clean_events(spark, odd)
+    snap, _ = stages.snapshot(spark, odd)
+    cuts = [snap, snap - 3 * 86_400_000_000 + 123, snap + 5 * 86_400_000_000 + 999]
+    series = user_features_at_snapshots(events, cuts)
+    for cut in cuts:
+        one = user_features(events, cut)
+        part = series.filter(F.col("snapshot") == F.timestamp_micros(F.lit(cut))).select("userId", *FEATURES, "churn")
+        got = {r["userId"]: r for r in part.collect()}
+        want = {r["userId"]: r for r in one.collect()}
+        assert set(got) == set(want)
+        for user, w in want.items():
+            g = got[user]
+            for c in [*FEATURES, "churn"]:
+                if isinstance(w[c], float):
+                    # sums are added in another order, so doubles may differ in the last bits
+                    assert g[c] == pytest.approx(w[c], rel=1e-12, abs=1e-9), (user, c)
+                else:
+                    assert g[c] == w[c], (user, c)

@@ -39,7 +39,7 @@ def binary_metrics(df: DataFrame, label: str, pred: str, by: list[str] | None =
     )
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: list[str] | None = None, ranges: int = 64) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, by: list[str] | None = None, ranges: int | None = None) -> DataFrame:
     """Exact ROC-AUC per group: share of (positive, negative) pairs ordered right, ties half.
 
     Rows are first collapsed to one per (group, score) with positive and

@@ -146,22 +146,33 @@ def running_totals(
     group_cols: list[str],
     order_col: str,
     sum_cols: list[str],
-    ranges: int = 64,
-    max_groups: int = 100_000,
+    ranges: int | None = None,
+    max_groups: int = 10_000,
+    rows_per_range: int = 10_000_000,
+    max_ranges: int = 256,
 ) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in ascending ``order_col`` within each group.
 
     ``df`` must have one row per (group, order value); the result adds
-    ``cum_<c>`` for each summed column. The order key is cut into about
-    ``ranges`` quantile ranges per group; the per-range totals (at most
-    groups x ranges rows, checked before broadcasting) give each range its
-    offset, and the window runs inside (group, range) only.
+    ``cum_<c>`` for each summed column. The order key is cut into quantile
+    ranges per group, as many as keep a range near ``rows_per_range`` rows in
+    the largest group (at least 16, at most ``max_ranges``, or ``ranges`` when
+    given); the per-range totals (at most groups x ranges rows, checked
+    before broadcasting) give each range its offset, and the window runs
+    inside (group, range) only.
     """
     if not group_cols:
-        one = running_totals(df.withColumn("__all", F.lit(0)), ["__all"], order_col, sum_cols, ranges, max_groups)
+        one = running_totals(
+            df.withColumn("__all", F.lit(0)), ["__all"], order_col, sum_cols, ranges, max_groups, rows_per_range, max_ranges
+        )
         return one.drop("__all")
-    # The input feeds three jobs (bounds, range totals, the windows): compute it once.
+    # The input feeds the sizing, bounds, range totals and window jobs: compute it once.
     df = df.persist()
+    if ranges is None:
+        sizes = df.groupBy(*group_cols).count().agg(F.count(F.lit(1)).alias("g"), F.max("count").alias("m")).first()
+        if sizes["g"] > max_groups:
+            raise ValueError(f"too many groups for running totals: {sizes['g']}")
+        ranges = int(min(max_ranges, max(16, -(-(sizes["m"] or 0) // rows_per_range))))
     bounds = _range_bounds(df, group_cols, order_col, ranges).persist()
     n_bounds = bounds.count()
     if n_bounds > max_groups:

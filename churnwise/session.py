@@ -26,7 +26,7 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint directory, set to a fresh local folder only when unset."""
+    """The session's checkpoint directory; a fresh local folder only for a local session without one."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -35,6 +35,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not sc.master.startswith("local"):
+        raise RuntimeError(
+            "set spark.checkpoint.dir (or spark.churnwise.workspace) to a folder on shared storage: "
+            "a machine-local folder does not survive the loss of an executor or the driver"
+        )
     local = tempfile.mkdtemp(prefix="churnwise-ckpt-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir() or local

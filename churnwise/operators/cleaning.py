@@ -143,3 +143,39 @@ def new_clean_rows(export: DataFrame, existing: DataFrame, defaults: dict[str, s
     else:
         candidates = existing.filter(F.col("ts").isNull() | F.col("ts").between(span["lo"], span["hi"]))
     return anti_join_all_columns(cleaned, candidates.select(*cleaned.columns))
+
+
+def with_row_key(df: DataFrame) -> DataFrame:
+    """Tag each row of a file-based export with a stable key: its file and row position.
+
+    The key survives task retries (it comes from the file, not from the task),
+    so it can keep repeated rejected rows apart while everything else is
+    de-duplicated in the same shuffle.
+    """
+    return df.withColumn("__row", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+
+
+def split_clean_and_rejected(merged: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:
+    """One pass and one shuffle: ``__kind`` 'clean' (distinct cleaned rows) or 'rejected' (raw rows, repeats kept).
+
+    ``merged`` carries the ``__row`` key of ``with_row_key``. Rejected rows
+    keep their raw values and their row key, so no two of them are merged;
+    kept rows are stripped and filled and lose the key, so equal ones are.
+    """
+    defaults = defaults or EVENT_DEFAULTS
+    rejected = is_blank_id("userId")
+    cols = []
+    for c in EVENT_COLUMNS:
+        if c == "userId":
+            cleaned = strip_ws("userId")
+        elif c in defaults:
+            cleaned = F.coalesce(F.col(c), F.lit(defaults[c]))
+        else:
+            cleaned = F.col(c)
+        cols.append(F.when(rejected, F.col(c)).otherwise(cleaned).alias(c))
+    tagged = merged.select(
+        *cols,
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("clean")).alias("__kind"),
+        F.when(rejected, F.col("__row")).alias("__row"),
+    )
+    return tagged.dropDuplicates().drop("__row")

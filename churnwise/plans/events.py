@@ -166,7 +166,7 @@ def union_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged rows with no usable user id, as written by the cleaning stage."""
     stages.clean_events(spark, data_dir)
-    return readers.read_table(spark, stages.Workspace.of(spark, data_dir).rejected_events, EVENT_SCHEMA)
+    return stages.rejected_events(spark, data_dir)
 
 
 def clean_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:

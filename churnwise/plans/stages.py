@@ -79,13 +79,18 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    @property
+    def events(self) -> str:
+        """Clean and rejected events, one table partitioned by ``__kind``."""
+        return self.path("events")
+
     @property
     def clean_events(self) -> str:
-        return self.path("clean_events")
+        return f"{self.events}/__kind=clean"
 
     @property
     def rejected_events(self) -> str:
-        return self.path("rejected_events")
+        return f"{self.events}/__kind=rejected"
 
     @property
     def clean_report(self) -> str:
@@ -117,19 +122,22 @@ def merged_logs(spark: SparkSession, inputs: Inputs, with_source: bool = False)
 def run_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage 1: write rejects and the clean event table (both overwritten), and a run report.
 
-    Rerunning after a stop rewrites the same tables from the same inputs.
+    Rerunning after a stop rewrites the same tables from the same inputs; an
+    export holding no rejects leaves no rejected partition, read as empty.
     Returns the one-row report of input, merged, rejected, duplicate and
     clean row counts.
     """
     ensure_utc(spark)
     inputs = Inputs.of(data_dir)
     ws = Workspace.of(spark, data_dir)
-    merged = merged_logs(spark, inputs)
-    cleaning.rejected_events(merged).write.mode("overwrite").parquet(ws.rejected_events)
-    cleaning.dedup(cleaning.normalized_events(merged)).write.mode("overwrite").parquet(ws.clean_events)
+    full = cleaning.with_row_key(readers.read_full_log(spark, inputs.full_log))
+    mini = cleaning.with_row_key(readers.read_mini_log(spark, inputs.mini_log))
+    split = cleaning.split_clean_and_rejected(cleaning.union_logs(full, mini))
+    # One scan of the exports and one shuffle write both tables (partitions of one folder).
+    split.write.mode("overwrite").partitionBy("__kind").parquet(ws.events)
     full_rows = readers.read_full_log(spark, inputs.full_log).count()
     mini_rows = readers.read_mini_log(spark, inputs.mini_log).count()
-    rejected = spark.read.parquet(ws.rejected_events).count()
+    rejected = rejected_events(spark, data_dir).count()
     clean = spark.read.parquet(ws.clean_events)
     counts = clean.agg(F.count(F.lit(1)).alias("c"), F.count_distinct("userId").alias("u")).first()
     merged_rows = full_rows + mini_rows
@@ -156,11 +164,18 @@ def run_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written clean event table, cleaning first when it is not there yet."""
     ws = Workspace.of(spark, data_dir)
-    if not storage.is_complete(spark, ws.clean_events) or not storage.is_complete(spark, ws.clean_report):
+    if not storage.is_complete(spark, ws.events) or not storage.is_complete(spark, ws.clean_report):
         run_cleaning(spark, data_dir)
     return readers.read_table(spark, ws.clean_events, EVENT_SCHEMA)
 
 
+def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected rows of the last cleaning run (an empty table when there were none)."""
+    ws = Workspace.of(spark, data_dir)
+    rows = readers.read_optional(spark, ws.rejected_events, EVENT_SCHEMA)
+    return rows if rows is not None else spark.createDataFrame([], EVENT_SCHEMA)
+
+
 def clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace.of(spark, data_dir)
     clean_events(spark, data_dir)

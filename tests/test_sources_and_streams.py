@@ -110,3 +110,23 @@ def test_request_dedup_keeps_earliest(spark, sf0001):
     got = {r["request_id"]: r["received_at"] for r in streams.stream_request_dedup(spark, sf0001).collect()}
     want = {r["request_id"]: r["t"] for r in raw.groupBy("request_id").agg(F.min("received_at").alias("t")).collect()}
     assert got == want
+
+
+def test_single_pass_split_keeps_rejected_repeats(spark):
+    """Rejected rows keep every repeat and raw values; cleaned rows are merged once equal (made-up rows)."""
+    from churnwise.sources.schemas import EVENT_SCHEMA
+
+    folder = tempfile.mkdtemp(prefix="churnwise-split-")
+    rows = [_row("7", 1000, "free", "Home"), _row(" 7\t", 1000, None, "Home"), _row("", 3000, None, "Home"),
+            _row("", 3000, None, "Home"), _row(None, 4000, None, None)]
+    spark.createDataFrame([tuple(r[c] for c in EVENT_COLUMNS) for r in rows], EVENT_SCHEMA).coalesce(1).write.parquet(
+        f"{folder}/log"
+    )
+    exported = cleaning.with_row_key(readers.read_full_log(spark, f"{folder}/log"))
+    split = cleaning.split_clean_and_rejected(cleaning.union_logs(exported)).collect()
+    clean = [r for r in split if r["__kind"] == "clean"]
+    rejected = [r for r in split if r["__kind"] == "rejected"]
+    assert [(r["userId"], r["level"], r["page"]) for r in clean] == [("7", "free", "Home")]
+    assert sorted((r["userId"] is None, r["level"], r["page"]) for r in rejected) == [
+        (False, None, "Home"), (False, None, "Home"), (True, None, None)
+    ]

@@ -13,8 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.plans import model, stages
 from churnwise.session import ensure_utc
-from churnwise.sources import readers
-from churnwise.sources.schemas import EVENT_SCHEMA
 from churnwise.streaming import jobs
 
 
@@ -25,18 +23,16 @@ def _run_dir(spark: SparkSession, data_dir: str, name: str, run_dir: str | None)
 def _clean_stream_into(spark: SparkSession, data_dir: str, run: str, max_files: int | None = None) -> str:
     inputs = stages.Inputs.of(data_dir)
     jobs.run_to_end(
-        *jobs.clean_event_stream(
-            spark, inputs.full_log, inputs.mini_log, f"{run}/clean", f"{run}/rejects", f"{run}/ckpt", max_files
-        )
+        jobs.clean_event_stream(spark, inputs.full_log, inputs.mini_log, f"{run}/events", f"{run}/ckpt/events", max_files)
     )
-    return f"{run}/clean"
+    return f"{run}/events"
 
 
 def stream_clean_events(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Both exports cleaned as streams; the sink holds each distinct clean event once."""
+    """Both exports cleaned as streams; the sink holds each distinct clean event once (and the rejects)."""
     run = _run_dir(spark, data_dir, "clean_events", run_dir)
     sink = _clean_stream_into(spark, data_dir, run)
-    return readers.read_table(spark, sink, EVENT_SCHEMA)
+    return jobs.sink_rows(spark, sink, "clean")
 
 
 def stream_user_activity_totals(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

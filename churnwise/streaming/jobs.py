@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from churnwise.functions.columns import MS_PER_DAY, instant_from_ms
@@ -62,34 +63,51 @@ def _keyed_sink(
 
 # ---------------------------------------------------------------- event log streams
 
+# Rows of a cleaning sink: the event columns and the partition column naming their kind.
+_SINK_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("__kind", T.StringType())])
+
+
 def clean_event_stream(
     spark: SparkSession,
     full_log: str,
     mini_log: str,
     sink: str,
-    rejects_sink: str,
     checkpoint: str,
     max_files: int | None = None,
     available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Stream both exports: rejects to one sink, each distinct clean event once to another.
+) -> StreamingQuery:
+    """Stream both exports into one sink partitioned by ``__kind``: each distinct clean event once, and
+    every rejected row (repeats kept, keyed by file and row position).
 
-    De-duplication keeps every clean event seen so far in the state store
-    (no watermark), so late copies are still recognised; use a RocksDB state
-    store for large state.
+    One query reads each export once. De-duplication keeps every clean event
+    seen so far in the state store (no watermark), so late copies are still
+    recognised; use a RocksDB state store for large state.
     """
-    full = _source(spark, full_log, EVENT_SCHEMA, max_files)
-    mini = _source(spark, mini_log, MINI_EVENT_SCHEMA, max_files)
-    merged = cleaning.union_logs(full, mini)
-    clean = cleaning.dedup(cleaning.normalized_events(merged))
-    return [
-        _file_sink(clean, sink, f"{checkpoint}/clean", available_now),
-        _file_sink(cleaning.rejected_events(merged), rejects_sink, f"{checkpoint}/rejects", available_now),
-    ]
+    full = cleaning.with_row_key(_source(spark, full_log, EVENT_SCHEMA, max_files))
+    mini = cleaning.with_row_key(_source(spark, mini_log, MINI_EVENT_SCHEMA, max_files))
+    split = cleaning.split_clean_and_rejected(cleaning.union_logs(full, mini))
+    writer = (
+        split.writeStream.format("parquet")
+        .outputMode("append")
+        .partitionBy("__kind")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+    )
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
+
+
+def sink_rows(spark: SparkSession, sink: str, kind: str) -> DataFrame:
+    """Committed rows of one kind ('clean' or 'rejected') of a cleaning sink (through its commit log)."""
+    return spark.read.schema(_SINK_SCHEMA).parquet(sink).filter(
+        F.col("__kind") == F.lit(kind)
+    ).drop("__kind")
 
 
 def _clean_source(spark: SparkSession, clean_sink: str, max_files: int | None = None) -> DataFrame:
-    return _source(spark, clean_sink, EVENT_SCHEMA, max_files)
+    reader = spark.readStream.schema(_SINK_SCHEMA)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.parquet(clean_sink).filter(F.col("__kind") == F.lit("clean")).drop("__kind")
 
 
 def activity_totals_stream(

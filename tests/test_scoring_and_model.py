@@ -114,6 +114,11 @@ def test_streams_equal_batch_and_resume(spark, sf0001):
     assert first.count() == clean.count() and first.exceptAll(clean).count() == 0
     again = streams.stream_clean_events(spark, sf0001, run_dir=run)
     assert again.count() == clean.count()
+    from churnwise.streaming.jobs import sink_rows
+
+    streamed_rejects = sink_rows(spark, f"{run}/events", "rejected")
+    batch_rejects = events.rejected_events(spark, sf0001)
+    assert streamed_rejects.exceptAll(batch_rejects).count() == 0 and batch_rejects.exceptAll(streamed_rejects).count() == 0
     batch = scoring.score_feature_requests(spark, sf0001)
     streamed = streams.score_request_stream(spark, sf0001)
     assert streamed.count() == batch.count() and streamed.exceptAll(batch).count() == 0

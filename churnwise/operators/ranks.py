@@ -26,6 +26,7 @@ def order_statistics(
     ranks: list[int],
     buckets: int = 4096,
     gather_limit: int = 100_000,
+    known_bounds: dict | None = None,
 ) -> dict[int, int]:
     """Values at the given 0-based ranks of the non-null BIGINT column ``col``.
 
@@ -36,7 +37,7 @@ def order_statistics(
     if not wanted:
         return {}
     base = df.select(F.col(col).cast("long").alias("v")).filter(F.col("v").isNotNull())
-    bounds = base.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    bounds = known_bounds or value_bounds(df, col)
     n = bounds["n"]
     if any(r < 0 or r >= n for r in wanted):
         raise ValueError(f"rank out of range for {n} values: {wanted}")
@@ -99,6 +100,13 @@ def order_statistics(
     return result
 
 
+def value_bounds(df: DataFrame, col: str) -> dict:
+    """Smallest and largest non-null value and their count, in one pass."""
+    v = F.col(col).cast("long")
+    row = df.filter(v.isNotNull()).agg(F.min(v).alias("lo"), F.max(v).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    return {"lo": row["lo"], "hi": row["hi"], "n": row["n"]}
+
+
 def interpolated_quantile_us(df: DataFrame, ms_col: str, tenths: int) -> tuple[int | None, int]:
     """Exact ``tenths/10`` quantile of an epoch-ms column, in whole microseconds.
 
@@ -110,7 +118,8 @@ def interpolated_quantile_us(df: DataFrame, ms_col: str, tenths: int) -> tuple[i
 
 
 def interpolated_quantiles_us(df: DataFrame, ms_col: str, tenths_list: list[int]) -> dict[int, tuple[int | None, int]]:
-    n = df.filter(F.col(ms_col).isNotNull()).count()
+    bounds = value_bounds(df, ms_col)
+    n = bounds["n"]
     if n == 0:
         return {t: (None, 0) for t in tenths_list}
     plan = {}
@@ -122,7 +131,7 @@ def interpolated_quantiles_us(df: DataFrame, ms_col: str, tenths_list: list[int]
         needed.add(i)
         if frac:
             needed.add(i + 1)
-    stats = order_statistics(df, ms_col, sorted(needed))
+    stats = order_statistics(df, ms_col, sorted(needed), known_bounds=bounds)
     out = {}
     for t, (i, frac) in plan.items():
         lo = stats[i] * 1000

@@ -181,7 +181,12 @@ def running_totals(
         sizes = df.groupBy(*group_cols).count().agg(F.count(F.lit(1)).alias("g"), F.max("count").alias("m")).first()
         if sizes["g"] > max_groups:
             raise ValueError(f"too many groups for running totals: {sizes['g']}")
-        ranges = int(min(max_ranges, max(16, -(-(sizes["m"] or 0) // rows_per_range))))
+        largest = sizes["m"] or 0
+        if largest <= rows_per_range:
+            # Every group fits one window task (at most rows_per_range rows): no ranges needed.
+            upto = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+            return df.select(*df.columns, *[F.sum(c).over(upto).alias(f"cum_{c}") for c in sum_cols])
+        ranges = int(min(max_ranges, max(16, -(-largest // rows_per_range))))
     bounds = _range_bounds(df, group_cols, order_col, ranges).persist()
     n_bounds = bounds.count()
     if n_bounds > max_groups:

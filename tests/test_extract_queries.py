@@ -54,3 +54,24 @@ def test_auc_brute_force_with_ties(spark):
         neg = [s for y, s, gg in rows if gg == g and y == 0]
         ok = sum(1.0 if p > n else 0.5 if p == n else 0.0 for p in pos for n in neg)
         assert got[g] == pytest.approx(ok / (len(pos) * len(neg)), abs=1e-12)
+
+
+def test_auc_same_with_and_without_ranges(spark):
+    """The ranged running totals (used for large groups) agree with the single-window path."""
+    import random
+
+    from churnwise.operators.evaluation import roc_auc
+    from churnwise.operators.ranks import running_totals
+
+    rnd = random.Random(11)
+    rows = [(rnd.randint(0, 1), float(rnd.randint(0, 300)) / 300, rnd.randint(0, 1)) for _ in range(3000)]
+    df = spark.createDataFrame(rows, "y INT, s DOUBLE, g INT")
+    ranged = {r["g"]: r["roc_auc"] for r in roc_auc(df, "y", "s", by=["g"], ranges=8).collect()}
+    single = {r["g"]: r["roc_auc"] for r in roc_auc(df, "y", "s", by=["g"]).collect()}
+    assert ranged.keys() == single.keys()
+    for g in ranged:
+        assert ranged[g] == pytest.approx(single[g], abs=1e-12)
+    counts = df.groupBy("g", "s").count()
+    small = running_totals(counts, ["g"], "s", ["count"], rows_per_range=10)
+    big = running_totals(counts, ["g"], "s", ["count"])
+    assert small.exceptAll(big).count() == 0 and big.exceptAll(small).count() == 0

@@ -41,6 +41,26 @@ def scaler_stats(df: DataFrame, features: list[str]) -> dict[str, tuple[float, f
     return {f: (row[f"m_{f}"] or 0.0, row[f"s_{f}"] or 0.0) for f in features}
 
 
+def scaler_and_class_stats(
+    df: DataFrame, features: list[str], label: str = "churn"
+) -> tuple[dict[str, tuple[float, float]], dict[int, tuple[int, float]]]:
+    """Scaler statistics over all rows and class counts with balanced weights, from one aggregation.
+
+    A rollup over the label gives one row per class (its count) and a grand
+    total row (mean and population std of each feature over all rows).
+    """
+    aggs = [F.count(F.lit(1)).alias("__n"), F.grouping_id(label).alias("__gid")]
+    for f in features:
+        x = F.col(f).cast("double")
+        aggs += [F.avg(x).alias(f"m_{f}"), F.stddev_pop(x).alias(f"s_{f}")]
+    rows = df.rollup(label).agg(*aggs).collect()
+    total = next(r for r in rows if r["__gid"] == 1)
+    stats = {f: (total[f"m_{f}"] or 0.0, total[f"s_{f}"] or 0.0) for f in features}
+    counts = {r[label]: r["__n"] for r in rows if r["__gid"] == 0}
+    n, k = sum(counts.values()), len(counts)
+    return stats, {c: (cnt, n / (k * cnt)) for c, cnt in counts.items()}
+
+
 def _sql_double(v: float) -> str:
     return f"CAST({float(v)!r} AS DOUBLE)"
 
@@ -127,10 +147,9 @@ class Bundle:
 
 def fit_bundle(rows: DataFrame, features: list[str], cfg: ModelConfig = DEFAULT_MODEL, label: str = "churn") -> Bundle:
     """Fit scaler and class weights on ``rows``, then the forest (skipped when one class)."""
-    stats = scaler_stats(rows, features)
+    stats, weights = scaler_and_class_stats(rows, features, label)
     scaler = scaler_stage(stats, features)
     assembler = VectorAssembler(inputCols=[f"{_Z}{f}" for f in features], outputCol="__features")
-    weights = class_weights(rows, label)
     settings = {k: v for k, v in asdict(cfg).items()}
     if len(weights) < 2:
         model = PipelineModel(stages=[scaler, assembler])

@@ -130,13 +130,12 @@ def anti_join_all_columns(new: DataFrame, existing: DataFrame) -> DataFrame:
     return new.join(renamed, cond, "left_anti")
 
 
-def new_clean_rows(export: DataFrame, existing: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:
-    """Clean rows of a new export that the clean table does not hold yet, each once.
+def new_clean_rows(cleaned: DataFrame, existing: DataFrame) -> DataFrame:
+    """Distinct clean rows of a new export that the clean table does not hold yet.
 
     Only table rows in the export's event-time range (or without a time) can
     match, so the comparison reads just that slice of the table.
     """
-    cleaned = dedup(normalized_events(union_logs(export), defaults))
     span = cleaned.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
     if span["lo"] is None:
         candidates = existing.filter(F.col("ts").isNull())

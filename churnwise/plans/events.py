@@ -315,20 +315,26 @@ def approx_distinct_clean_users(spark: SparkSession, data_dir: str, rsd: float =
 
 
 def merge_export(spark: SparkSession, table: str, rejects: str, ledger: str, export: DataFrame, export_id: str) -> None:
-    """Merge a new log export into a written clean table in place.
+    """Merge a new log export (as read from its files) into a written clean table in place.
 
-    Clean rows the table lacks are appended once; the export's rejects are
-    appended once per export (a ledger of merged exports guards a repeated or
-    resumed merge, and the table comparison makes the clean part idempotent).
+    The export is read once and split into clean and rejected rows. Clean rows
+    the table lacks are appended once; the export's rejects are appended once
+    per export (a ledger of merged exports guards a repeated or resumed merge,
+    and the table comparison makes the clean part idempotent).
     """
     from churnwise.sources import storage
 
-    existing = readers.read_table(spark, table, EVENT_SCHEMA)
-    cleaning.new_clean_rows(export, existing).write.mode("append").parquet(table)
-    done = (storage.read_text(spark, ledger) or "").split()
-    if export_id not in done:
-        cleaning.rejected_events(cleaning.union_logs(export)).write.mode("append").parquet(rejects)
-        storage.write_text(spark, ledger, "\n".join([*done, export_id]))
+    split = cleaning.split_clean_and_rejected(cleaning.union_logs(cleaning.with_row_key(export))).persist()
+    try:
+        kept = split.filter(F.col("__kind") == "clean").drop("__kind")
+        existing = readers.read_table(spark, table, EVENT_SCHEMA)
+        cleaning.new_clean_rows(kept, existing).write.mode("append").parquet(table)
+        done = (storage.read_text(spark, ledger) or "").split()
+        if export_id not in done:
+            split.filter(F.col("__kind") == "rejected").drop("__kind").write.mode("append").parquet(rejects)
+            storage.write_text(spark, ledger, "\n".join([*done, export_id]))
+    finally:
+        split.unpersist()
 
 
 def merge_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,10 +345,12 @@ def merge_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     inputs = stages.Inputs.of(data_dir)
     base = stages.Workspace.of(spark, data_dir).path(f"merged_clean/{uuid.uuid4().hex[:10]}")
-    table, rejects, ledger = f"{base}/clean_events", f"{base}/rejected_events", f"{base}/merged_exports.txt"
-    full = readers.read_full_log(spark, inputs.full_log)
-    cleaning.clean_events(full).write.mode("overwrite").parquet(table)
-    cleaning.rejected_events(cleaning.union_logs(full)).write.mode("overwrite").parquet(rejects)
+    events_path = f"{base}/events"
+    full = cleaning.with_row_key(readers.read_full_log(spark, inputs.full_log))
+    cleaning.split_clean_and_rejected(cleaning.union_logs(full)).write.mode("overwrite").partitionBy("__kind").parquet(
+        events_path
+    )
+    table, rejects = f"{events_path}/__kind=clean", f"{events_path}/__kind=rejected"
     mini = readers.read_mini_log(spark, inputs.mini_log)
-    merge_export(spark, table, rejects, ledger, mini, storage.signature(spark, [inputs.mini_log]))
+    merge_export(spark, table, rejects, f"{base}/merged_exports.txt", mini, storage.signature(spark, [inputs.mini_log]))
     return readers.read_table(spark, table, EVENT_SCHEMA)

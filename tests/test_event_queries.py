@@ -52,13 +52,15 @@ def test_merge_log_export(spark, odd):
     assert_matches_sql(merged, q.MERGE_LOG_EXPORT_SQL, odd)
     # merging the same export again adds nothing
     table = merged.inputFiles()[0].rsplit("/", 1)[0]
-    base = table.rsplit("/", 1)[0]
+    rejects = table.replace("__kind=clean", "__kind=rejected")
+    ledger = table.rsplit("/", 2)[0] + "/test-ledger.txt"
     mini = q.readers.read_mini_log(spark, stages.Inputs.of(odd).mini_log)
-    before = q.readers.read_table(spark, f"{base}/rejected_events").count()
-    q.merge_export(spark, table, f"{base}/rejected_events", f"{base}/merged_exports.txt", mini, "same-export")
-    q.merge_export(spark, table, f"{base}/rejected_events", f"{base}/merged_exports.txt", mini, "same-export")
+    before = q.readers.read_table(spark, rejects).count()
+    q.merge_export(spark, table, rejects, ledger, mini, "same-export")
+    q.merge_export(spark, table, rejects, ledger, mini, "same-export")
     assert q.readers.read_table(spark, table).count() == merged.count()
-    assert q.readers.read_table(spark, f"{base}/rejected_events").count() == before + mini.filter("userId IS NULL").count()
+    blank = mini.filter("userId IS NULL").count()
+    assert q.readers.read_table(spark, rejects).count() == before + blank
 
 
 def test_approx_distinct_bounds(spark, sf001):

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import monday_of
-from churnwise.operators import cleaning
 from churnwise.operators.evaluation import apply_threshold, binary_metrics, roc_auc
 from churnwise.plans import stages
 from churnwise.session import ensure_utc
@@ -123,17 +122,6 @@ def score_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def latest_extract(batch: DataFrame) -> DataFrame:
-    """Each user's most recent extract; ties go to the smallest remaining columns, nulls last.
-
-    The same table results from applying extracts as upserts in any order,
-    since the winner depends only on the rows, never on their arrival.
-    """
-    rest = [c for c in batch.columns if c not in ("userId", "extracted_at")]
-    keyed = batch.withColumn("__neg_at", -F.unix_micros(F.col("extracted_at")))
-    return cleaning.first_per_user(keyed, order_by=["__neg_at", *rest]).drop("__neg_at")
-
-
 def latest_user_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each weekly extract, in week order, as an upsert into the current-state table."""
     ensure_utc(spark)

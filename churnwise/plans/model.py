@@ -215,10 +215,6 @@ def churn_model_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(ranked, "feature STRING, importance DOUBLE, rank INT")
 
 
-def score_users(bundle: training.Bundle, users: DataFrame) -> DataFrame:
-    return training.predict_proba(bundle, users)
-
-
 def auc_of(bundle: training.Bundle, rows: DataFrame) -> float | None:
     scored = training.predict_proba(bundle, rows)
     return roc_auc(scored, "churn", "churn_prob").first()["roc_auc"]

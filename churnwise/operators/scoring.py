@@ -39,11 +39,11 @@ def parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
 
 def feature_value(v: Column, name: str) -> Column:
     """A JSON number gives its value, a trimmed decimal string its number, anything else 0."""
-    path = f"$.{name}"
-    item = F.try_variant_get(v, path, "variant")
+    item = F.try_variant_get(v, f"$.{name}", "variant")
     item_type = F.schema_of_variant(item)
-    text = strip_ws(F.try_variant_get(v, path, "string"))
-    number = F.try_variant_get(v, path, "double")
+    # Read the value from the extracted item, not by walking the whole body again.
+    text = strip_ws(F.try_variant_get(item, "$", "string"))
+    number = F.try_variant_get(item, "$", "double")
     return (
         F.when(item_type.rlike(_NUMERIC_TYPES), number)
         .when((item_type == F.lit("STRING")) & text.rlike(_DECIMAL_TEXT), text.cast("double"))

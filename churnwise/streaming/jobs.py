@@ -112,10 +112,10 @@ def _clean_source(spark: SparkSession, clean_sink: str, max_files: int | None =
 
 def activity_totals_stream(
     spark: SparkSession, clean_sink: str, table_path: str, checkpoint: str, song_page: str = "NextSong",
-    available_now: bool = True,
+    available_now: bool = True, max_files: int | None = None,
 ) -> tuple[StreamingQuery, KeyedTable]:
-    """Running per-user totals over the clean stream, upserted into a keyed table (newest batch wins)."""
-    events = _clean_source(spark, clean_sink)
+    """Running per-user totals over the clean stream, upserted into a keyed table (largest totals win)."""
+    events = _clean_source(spark, clean_sink, max_files)
     is_song = F.col("page") == F.lit(song_page)
     totals = events.groupBy("userId").agg(
         F.count(F.lit(1)).alias("n_events"),
@@ -131,10 +131,10 @@ def activity_totals_stream(
 
 def hourly_page_counts_stream(
     spark: SparkSession, clean_sink: str, table_path: str, checkpoint: str, lateness: str = "10 days",
-    available_now: bool = True,
+    available_now: bool = True, max_files: int | None = None,
 ) -> tuple[StreamingQuery, KeyedTable]:
     """Events per page in hourly event-time windows; rows up to ``lateness`` behind still count."""
-    events = _clean_source(spark, clean_sink).filter(F.col("ts").isNotNull())
+    events = _clean_source(spark, clean_sink, max_files).filter(F.col("ts").isNotNull())
     timed = events.withColumn("event_time", instant_from_ms("ts")).withWatermark("event_time", lateness)
     counts = timed.groupBy(F.window("event_time", "1 hour").alias("w"), "page").agg(F.count(F.lit(1)).alias("n_events"))
     out = counts.select(F.col("w.start").alias("window_start"), "page", "n_events", (-F.col("n_events")).alias("__order"))
@@ -143,10 +143,11 @@ def hourly_page_counts_stream(
 
 
 def last_seen_stream(
-    spark: SparkSession, clean_sink: str, table_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, clean_sink: str, table_path: str, checkpoint: str, available_now: bool = True,
+    max_files: int | None = None,
 ) -> tuple[StreamingQuery, KeyedTable]:
     """Latest event time per user, kept in a keyed table."""
-    events = _clean_source(spark, clean_sink).filter(F.col("ts").isNotNull())
+    events = _clean_source(spark, clean_sink, max_files).filter(F.col("ts").isNotNull())
     last = events.groupBy("userId").agg(F.max("ts").alias("last_ts")).withColumn("__order", -F.col("last_ts"))
     table = KeyedTable(spark, table_path, ["userId"], ["__order"])
     return _keyed_sink(last, table, checkpoint, available_now=available_now), table

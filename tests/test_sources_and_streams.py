@@ -130,3 +130,48 @@ def test_single_pass_split_keeps_rejected_repeats(spark):
     assert sorted((r["userId"] is None, r["level"], r["page"]) for r in rejected) == [
         (False, None, "Home"), (False, None, "Home"), (True, None, None)
     ]
+
+
+def test_streams_over_many_micro_batches(spark, sf0001):
+    """Totals, hourly counts and request de-duplication equal batch results when input arrives file by file."""
+    from churnwise.plans import stages
+    from churnwise.streaming import jobs
+
+    clean = stages.clean_events(spark, sf0001)
+    folder = tempfile.mkdtemp(prefix="churnwise-batches-")
+    sink = f"{folder}/events"
+    # Arrange the rows for the test as eight files in event-time order (about 7.6 days each), with
+    # one row in twenty held back to the next file: late, but within the 10-day allowed lateness.
+    lo, hi = clean.agg(F.min("ts"), F.max("ts")).first()
+    span = F.least(F.floor((F.col("ts") - F.lit(lo)) * 8 / F.lit(hi - lo + 1)), F.lit(7))
+    late = F.pmod(F.xxhash64("ts", "userId", "page", "itemInSession"), F.lit(20)) == 0
+    bucket = F.when(F.col("ts").isNull(), F.lit(0)).otherwise(F.least(span + F.when(late, 1).otherwise(0), F.lit(7)))
+    arranged = clean.withColumn("__b", bucket).withColumn("__kind", F.lit("clean")).persist()
+    for b in range(8):
+        part = arranged.filter(F.col("__b") == b).drop("__b").coalesce(1)
+        part.write.mode("append").partitionBy("__kind").parquet(sink)
+
+    query, table = jobs.activity_totals_stream(spark, sink, f"{folder}/totals", f"{folder}/ck/totals", max_files=1)
+    query.awaitTermination()
+    got = {r["userId"]: (r["n_events"], r["first_ts"], r["last_ts"]) for r in table.read().collect()}
+    want = {
+        r["userId"]: (r["n"], r["lo"], r["hi"])
+        for r in clean.groupBy("userId").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()
+    }
+    assert got == want and table.current_version() >= 1
+
+    query, hourly = jobs.hourly_page_counts_stream(spark, sink, f"{folder}/hourly", f"{folder}/ck/hourly", max_files=1)
+    query.awaitTermination()
+    want_h = clean.filter(F.col("ts").isNotNull()).groupBy(
+        F.date_trunc("hour", F.timestamp_millis("ts")).alias("window_start"), "page"
+    ).agg(F.count(F.lit(1)).alias("n_events"))
+    got_h = hourly.read().drop("__order")
+    assert got_h.exceptAll(want_h).count() == 0 and want_h.exceptAll(got_h).count() == 0
+
+    requests = readers.read_score_requests(spark, stages.Inputs.of(sf0001).score_requests)
+    requests.repartition(5).write.parquet(f"{folder}/requests")
+    query, dedup = jobs.request_dedup_stream(spark, f"{folder}/requests", f"{folder}/dedup", f"{folder}/ck/dedup", max_files=1)
+    query.awaitTermination()
+    got_d = {r["request_id"]: r["received_at"] for r in dedup.read().collect()}
+    want_d = {r["request_id"]: r["t"] for r in requests.groupBy("request_id").agg(F.min("received_at").alias("t")).collect()}
+    assert got_d == want_d and dedup.current_version() >= 1

@@ -14,14 +14,17 @@ space adds up what the blocks counted and answers all of them.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from churnwise.llm.components import materialized
-from churnwise.llm.words import SPACED, mix, word_hashes
+from churnwise.llm.words import SPACED, mix, text_slices, word_hashes
 
 #: Text of one block.
 BLOCK_BYTES = 8 << 20
@@ -32,11 +35,20 @@ END = np.uint64(0xE4D0_5EA1_ED70_4E4D)
 BUCKETS, BINS = 24, 48  # context frequencies by powers of two; probabilities by quarters of a decade
 
 
+def _compressed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts are shuffled twice; compressed one by one they take two thirds of the space."""
+    compress = zstandard.ZstdCompressor(level=1).compress
+    for batch in text_slices(batches, "text"):
+        packed = pa.array([compress(x.encode()) for x in batch.column("text").to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([packed if c == "text" else batch.column(c) for c in batch.schema.names], batch.schema.names)
+
+
 class Tokens:
-    """All tokens of a block of texts, with its distinct words and pairs in order of their hash."""
+    """All tokens of a block of compressed texts, with its distinct words and pairs in order of their hash."""
 
     def __init__(self, texts: pa.ChunkedArray):
-        words, first = word_hashes(texts, SPACED)
+        restore = zstandard.ZstdDecompressor().decompress
+        words, first = word_hashes(pa.array([restore(x) for x in texts.to_pylist()], pa.large_binary()).cast(pa.large_string()), SPACED)
         self.first = first + np.arange(len(first))  # one end after each text
         tokens = np.full(self.first[-1], END)
         tokens[np.delete(np.arange(len(tokens)), self.first[1:] - 1)] = words
@@ -184,6 +196,8 @@ def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text:
     blocks = int((texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes) + 1
     ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // 8)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
+    kind = texts.schema["id"].dataType
+    texts = texts.mapInArrow(_compressed, f"id {kind.simpleString()}, text binary, learned boolean, block int")
 
     counted = texts.groupBy("block").applyInArrow(lambda table: _count_block(table, ranges), COUNTS)
     answers = materialized(counted.groupBy("part").applyInArrow(lambda table: _add_up(table), ANSWERS))
@@ -195,7 +209,6 @@ def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text:
     seen = held[0].cogroup(held[1]).applyInArrow(lambda a, b: _held_out_counts(a, b, total), "kind int, n long").groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
     weights = learn_weights(seen.kind.to_numpy(np.int64), seen.n.to_numpy(float), types)
 
-    kind = texts.schema["id"].dataType
     schema = pa.schema([("id", to_arrow_type(kind)), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         lambda a, b: _score(a, b, weights, types, total, schema),

@@ -20,6 +20,7 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,7 @@ from churnwise.llm.words import text_slices
 #: Split pattern of the .tiktoken rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces and token pairs that a task remembers; a full memory is emptied.
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 class BytePairEncoder:
@@ -45,6 +46,7 @@ class BytePairEncoder:
         #: For each token the longest token that is a proper beginning of it.
         self.shorter = {rank: next((ranks[token[:k]] for k in range(len(token) - 1, 0, -1) if token[:k] in ranks), None) for token, rank in ranks.items()}
         self.pieces: dict[str, bytes] = {}
+        self.flat: np.ndarray | None = None
 
     def merged(self, piece: bytes) -> list[int]:
         """The tokens of a short piece by repeated merging of the pair of lowest rank."""
@@ -67,8 +69,12 @@ class BytePairEncoder:
             return [self.ranks[piece]]
         string, size = piece.decode("latin-1"), len(piece)
         longest, known, shorter, lengths = self.automaton.iter_long, self.compatible.get, self.shorter, self.lengths
-        done, at, dead, left = [], 0, set(), None
-        token = next(longest(string))[1]
+        done, at, dead, left = [], 0, (), None
+        # one pass finds the longest matches that follow each other; others are looked up when needed
+        matches = {}
+        for end, token in longest(string):
+            matches[end + 1 - lengths[token]] = token
+        token = matches[0]
         while True:
             end = at + lengths[token]
             if left is None:
@@ -82,11 +88,11 @@ class BytePairEncoder:
                 if end == size:
                     return done
                 at, left = end, token
-                token = next(longest(string, at))[1]
+                token = matches[at] if at in matches else next(longest(string, at))[1]
                 continue
             token = shorter[token]
             while token is None:  # nothing fits here: leave this place for good and shorten the token before it
-                dead.add(at)
+                dead = {at, *dead}
                 token = done.pop()
                 at -= lengths[token]
                 token, left = shorter[token], done[-1] if done else None
@@ -124,8 +130,15 @@ class BytePairEncoder:
             out.append(ids)
         return b"".join(out)
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of all tokens end to end, and where each token begins (one more entry than tokens)."""
+        if self.flat is None:
+            size = max(self.tokens) + 1
+            self.flat = np.frombuffer(b"".join(self.tokens.get(k, b"") for k in range(size)), np.uint8)
+            self.begins = np.cumsum([0, *(self.lengths.get(k, 0) for k in range(size))])
+        begins = np.concatenate([[0], np.cumsum(self.begins[ids + 1] - self.begins[ids])])
+        at = np.repeat(self.begins[ids] - begins[:-1], np.diff(begins))
+        return self.flat[at + np.arange(len(at))], begins
 
 
 def read_ranks(path: str) -> bytes:
@@ -156,10 +169,13 @@ def _encode(batches: Iterable[pa.RecordBatch], text: str, ranks) -> Iterator[pa.
 def _decode(batches: Iterable[pa.RecordBatch], ids: str, ranks) -> Iterator[pa.RecordBatch]:
     own = encoder(ranks.value)
     for batch in batches:
-        for k in range(0, batch.num_rows, 200):
-            part = batch.slice(k, 200)
-            texts = pa.array([own.decode(x or ()) for x in part.column(ids).to_pylist()], pa.binary())
-            yield pa.RecordBatch.from_arrays([*part.columns, texts], [*part.schema.names, "decoded"])
+        for k in range(0, batch.num_rows, 100):
+            part = batch.slice(k, 100)
+            column = part.column(ids)
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(column), 0).to_pylist()])
+            data, begins = own.decode(column.flatten().to_numpy())
+            texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(column), [None, pa.py_buffer(begins[ends].astype(np.int64)), pa.py_buffer(data)])
+            yield pa.RecordBatch.from_arrays([*part.columns, texts.cast(pa.binary())], [*part.schema.names, "decoded"])
 
 
 def encode_texts(docs: DataFrame, text: str = "text", ranks_path: str | None = None) -> DataFrame:

@@ -92,7 +92,7 @@ class ModelConfig:
     display_threshold: float = 0.5  # verdict shown to people: churned when probability >= 0.5
     seed: int = 42
     max_bins: int = 32
-    fit_partitions: int = 8  # fixed layout of the fitting rows, so a seed gives one forest
+    fit_rows_per_task: int = 100_000  # the layout follows from the rows, so a seed gives one forest
 
 
 @dataclass(frozen=True)

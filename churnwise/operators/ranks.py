@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnwise.session import written_once
+
+
 def order_statistics(
     df: DataFrame,
     col: str,
@@ -140,7 +143,8 @@ def interpolated_quantiles_us(df: DataFrame, ms_col: str, tenths_list: list[int]
 
 
 def _range_bounds(df: DataFrame, group_cols: list[str], order_col: str, ranges: int) -> DataFrame:
-    probs = [i / ranges for i in range(1, ranges)]
+    """Upper ends of each group's ranges; the last is the group's largest value."""
+    probs = [i / ranges for i in range(1, ranges + 1)]
     return df.groupBy(*group_cols).agg(
         F.percentile_approx(F.col(order_col), probs, 10 * ranges).alias("__bounds")
     )
@@ -152,42 +156,26 @@ def running_totals(
     order_col: str,
     sum_cols: list[str],
     ranges: int | None = None,
-    max_groups: int = 10_000,
     rows_per_range: int = 10_000_000,
-    max_ranges: int = 256,
 ) -> DataFrame:
     """Inclusive running sums of ``sum_cols`` in ascending ``order_col`` within each group.
 
     ``df`` must have one row per (group, order value); the result adds
     ``cum_<c>`` for each summed column. The order key is cut into quantile
     ranges per group, as many as keep a range near ``rows_per_range`` rows in
-    the largest group (at least 16, at most ``max_ranges``, or ``ranges`` when
-    given); the per-range totals (at most groups x ranges rows, checked
-    before broadcasting) give each range its offset, and the window runs
-    inside (group, range) only.
+    the largest group (or ``ranges`` when given); the per-range totals give
+    each range its offset, and the window runs inside (group, range) only.
     """
     if not group_cols:
-        one = running_totals(
-            df.withColumn("__all", F.lit(0)), ["__all"], order_col, sum_cols, ranges, max_groups, rows_per_range, max_ranges
-        )
+        one = running_totals(df.withColumn("__all", F.lit(0)), ["__all"], order_col, sum_cols, ranges, rows_per_range)
         return one.drop("__all")
     # The input feeds the sizing, bounds, range totals and window jobs: compute it once.
-    df = df.persist()
+    df = written_once(df)
     if ranges is None:
-        sizes = df.groupBy(*group_cols).count().agg(F.count(F.lit(1)).alias("g"), F.max("count").alias("m")).first()
-        if sizes["g"] > max_groups:
-            raise ValueError(f"too many groups for running totals: {sizes['g']}")
-        largest = sizes["m"] or 0
-        if largest <= rows_per_range:
-            # Every group fits one window task (at most rows_per_range rows): no ranges needed.
-            upto = Window.partitionBy(*group_cols).orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-            return df.select(*df.columns, *[F.sum(c).over(upto).alias(f"cum_{c}") for c in sum_cols])
-        ranges = int(min(max_ranges, max(16, -(-largest // rows_per_range))))
-    bounds = _range_bounds(df, group_cols, order_col, ranges).persist()
-    n_bounds = bounds.count()
-    if n_bounds > max_groups:
-        raise ValueError(f"too many groups for running totals: {n_bounds}")
-    keyed = _join_groups(df, F.broadcast(bounds), group_cols).withColumn(
+        largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+        ranges = max(1, -(-largest // rows_per_range))
+    bounds = _range_bounds(df, group_cols, order_col, ranges)
+    keyed = _join_groups(df, bounds, group_cols).withColumn(
         "__range",
         F.size(F.filter(F.array_distinct(F.col("__bounds")), lambda b: b < F.col(order_col))),
     ).drop("__bounds")
@@ -199,7 +187,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"__tot_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
     )
     within = Window.partitionBy(*group_cols, "__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    joined = _join_groups(keyed, F.broadcast(offsets), [*group_cols, "__range"])
+    joined = _join_groups(keyed, offsets, [*group_cols, "__range"])
     return joined.select(
         *df.columns,
         *[(F.col(f"__off_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sum_cols],

@@ -19,6 +19,9 @@ _NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
 
+_END = "end of body"
+
+
 def enable_duplicate_keys(spark) -> None:
     """JSON objects with a repeated key keep the last value, as a JSON reader would."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -27,8 +30,10 @@ def enable_duplicate_keys(spark) -> None:
 def parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
     """Add ``__v`` (the parsed body, null when malformed) and ``__kind`` ('object', 'not_object', 'malformed')."""
     enable_duplicate_keys(df.sparkSession)
-    v = F.try_parse_json(F.col(payload))
-    with_v = df.withColumn("__v", v)
+    # The parser ignores what follows a value. As the first of two array items, a body must end where its value ends.
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f',"{_END}"]')))
+    alone = F.try_variant_get(pair, "$[1]", "string") == F.lit(_END)
+    with_v = df.withColumn("__v", F.when(alone, F.try_parse_json(F.col(payload))))
     kind = (
         F.when(F.col("__v").isNull(), F.lit("malformed"))
         .when(F.schema_of_variant(F.col("__v")).startswith("OBJECT<"), F.lit("object"))

@@ -145,6 +145,11 @@ class Bundle:
         return None if self.one_class else self.pipeline.stages[-1]
 
 
+def fit_tasks(rows: int, cfg: ModelConfig = DEFAULT_MODEL) -> int:
+    """Tasks that the forest is fitted in: at least eight, and more as the rows grow."""
+    return max(8, -(-rows // cfg.fit_rows_per_task))
+
+
 def fit_bundle(rows: DataFrame, features: list[str], cfg: ModelConfig = DEFAULT_MODEL, label: str = "churn") -> Bundle:
     """Fit scaler and class weights on ``rows``, then the forest (skipped when one class)."""
     stats, weights = scaler_and_class_stats(rows, features, label)
@@ -158,7 +163,7 @@ def fit_bundle(rows: DataFrame, features: list[str], cfg: ModelConfig = DEFAULT_
     prepared = (
         with_weights(rows, weights, label)
         .withColumn("__label", F.col(label).cast("double"))
-        .repartition(cfg.fit_partitions, *(["userId"] if "userId" in rows.columns else []))
+        .repartition(fit_tasks(sum(n for n, _ in weights.values()), cfg), *(["userId"] if "userId" in rows.columns else []))
         .sortWithinPartitions(*([c for c in ["userId"] if c in rows.columns] + list(features) + [label]))
     )
     forest = RandomForestClassifier(
@@ -216,7 +221,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
 
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     manifest = json.loads(storage.read_text(spark, f"{path}/manifest.json"))
-    pipeline = PipelineModel.load(f"{path}/pipeline")
+    pipeline = PipelineModel.read().session(spark).load(f"{path}/pipeline")
     return Bundle(pipeline, manifest["features"], manifest["one_class"], manifest["settings"], path)
 
 
@@ -254,14 +259,6 @@ class ModelRegistry:
             raise ValueError(f"not a complete bundle: {path}")
         storage.write_text(self.spark, f"{self.root}/_LIVE", path)
 
-    def mark_trained(self, path: str) -> None:
-        """Remember the bundle of the latest training run (live or not)."""
-        storage.write_text(self.spark, f"{self.root}/_TRAINED", path)
-
-    def trained_path(self) -> str | None:
-        text = storage.read_text(self.spark, f"{self.root}/_TRAINED")
-        return text.strip() if text else None
-
     def live(self) -> Bundle | None:
         path = self.live_path()
         return None if path is None else load_bundle(self.spark, path)

@@ -58,7 +58,7 @@ def run_training(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/cv_metrics")
     summary = spark.read.parquet(f"{path}/cv_metrics").transform(training.summarize_folds).first()
     reg.promote(path)
-    reg.mark_trained(path)
+    storage.write_text(spark, ws.trained_model, path)
     _LOADED[path] = final
     importances = spark.createDataFrame(training.feature_importance(final), "feature STRING, importance DOUBLE")
     writers.write_table(importances.coalesce(1), ws.path("feature_importance"))
@@ -84,7 +84,7 @@ def run_training(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_
         ],
         RUN_LOG_SCHEMA,
     )
-    writers.append_table(record.coalesce(1), ws.path("training_runs"))
+    writers.append_table(record.coalesce(1), ws.training_runs)
     for df in (folded, scored):
         df.unpersist()
     return path
@@ -102,9 +102,8 @@ def live_bundle(spark: SparkSession, data_dir: str) -> training.Bundle:
 
 
 def trained_bundle(spark: SparkSession, data_dir: str) -> training.Bundle:
-    """The bundle of the latest training run (a later promotion may have replaced it as live)."""
-    reg = registry(spark, data_dir)
-    path = reg.trained_path()
+    """The bundle of the latest training run on the folder's logs (another one may be live by now)."""
+    path = storage.read_text(spark, stages.Workspace.of(spark, data_dir).trained_model)
     if path is None:
         path = run_training(spark, data_dir)
     if path not in _LOADED:
@@ -150,10 +149,10 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only run table (a run is trained first when the table is empty)."""
     ws = stages.Workspace.of(spark, data_dir)
-    log = readers.read_optional(spark, ws.path("training_runs"))
+    log = readers.read_optional(spark, ws.training_runs)
     if log is None:
         run_training(spark, data_dir)
-    return spark.read.schema(RUN_LOG_SCHEMA).parquet(ws.path("training_runs"))
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(ws.training_runs)
 
 
 def standardize_user_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Batch scoring of the request log with the live churn model."""
+"""Batch scoring of the request log with the churn model of the latest training run."""
 
 from __future__ import annotations
 
@@ -30,8 +30,8 @@ def invalid_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scored_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid request scored with the live bundle (loaded once); invalid ones set aside."""
-    bundle = model.live_bundle(spark, data_dir)
+    """Every valid request scored with the trained bundle (loaded once); invalid ones set aside."""
+    bundle = model.trained_bundle(spark, data_dir)
     invalid_score_requests(spark, data_dir)
     return scoring.score(bundle, align_score_requests(spark, data_dir))
 

@@ -38,9 +38,6 @@ def _code_digest() -> str:
 
 LAYOUT = f"v1-{_code_digest()}"
 
-# Input fingerprints per (application, data folder): listing a large input once is enough.
-_SIGNATURES: dict[tuple[str, str], str] = {}
-
 
 @dataclass(frozen=True)
 class Inputs:
@@ -63,18 +60,20 @@ class Inputs:
 
 @dataclass(frozen=True)
 class Workspace:
-    """Output locations for one data folder (keyed by a fingerprint of the logs)."""
+    """Output locations for one data folder.
+
+    Derived tables lie under ``root``, which names a fingerprint of the logs, so that changed logs
+    never meet old results. Models and logs lie under ``home``, which stays the same.
+    """
 
     root: str
+    home: str
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> Workspace:
-        """The workspace of a data folder; its input fingerprint is taken once per process."""
-        key = (spark.sparkContext.applicationId, data_dir.rstrip("/"))
-        if key not in _SIGNATURES:
-            inputs = Inputs.of(data_dir)
-            _SIGNATURES[key] = storage.signature(spark, [inputs.full_log, inputs.mini_log])
-        return cls(f"{dataset_workspace(spark, data_dir)}/{LAYOUT}-{_SIGNATURES[key]}")
+        """The workspace of a data folder as its logs are now."""
+        inputs, home = Inputs.of(data_dir), dataset_workspace(spark, data_dir)
+        return cls(f"{home}/{LAYOUT}-{storage.signature(spark, [inputs.full_log, inputs.mini_log])}", home)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -110,7 +109,24 @@ class Workspace:
 
     @property
     def models(self) -> str:
-        return self.path("models")
+        return f"{self.home}/models"
+
+    @property
+    def training_runs(self) -> str:
+        return f"{self.home}/training_runs"
+
+    @property
+    def monitor_decisions(self) -> str:
+        return f"{self.home}/monitor_decisions"
+
+    @property
+    def trained_model(self) -> str:
+        """Names the model of the latest training run on these logs."""
+        return self.path("trained_model")
+
+    @property
+    def candidate_model(self) -> str:
+        return self.path("candidate_model")
 
 
 def merged_logs(spark: SparkSession, inputs: Inputs, with_source: bool = False) -> DataFrame:

@@ -70,7 +70,7 @@ def stream_request_dedup(spark: SparkSession, data_dir: str, run_dir: str | None
 
 
 def _score_stream_into(spark: SparkSession, data_dir: str, run: str) -> str:
-    bundle = model.live_bundle(spark, data_dir)
+    bundle = model.trained_bundle(spark, data_dir)
     jobs.run_to_end(
         *jobs.score_request_stream(
             spark, bundle, stages.Inputs.of(data_dir).score_requests, f"{run}/scores", f"{run}/invalid", f"{run}/ckpt"
@@ -80,7 +80,7 @@ def _score_stream_into(spark: SparkSession, data_dir: str, run: str) -> str:
 
 
 def score_request_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Requests scored as a stream with the live model; the sink holds each scored row once."""
+    """Requests scored as a stream with the trained model; the sink holds each scored row once."""
     run = _run_dir(spark, data_dir, "score_requests", run_dir)
     sink = _score_stream_into(spark, data_dir, run)
     return spark.read.parquet(sink).select("request_id", "received_at", "churn_pred", "churn_prob")

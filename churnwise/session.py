@@ -14,7 +14,7 @@ import hashlib
 import re
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.churnwise.workspace"
 
@@ -45,6 +45,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or local
 
 
+def written_once(df: DataFrame) -> DataFrame:
+    """The same rows, written once to the checkpoint directory and read back from there by every later job."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def workspace_root(spark: SparkSession) -> str:
     configured = spark.conf.get(WORKSPACE_CONF, None)
     if configured:

@@ -56,18 +56,17 @@ def read_optional(
     schema: T.StructType | None = None,
     fmt: str = "parquet",
 ) -> DataFrame | None:
-    """Read a table that may not exist yet: a missing path gives ``None``.
+    """Read a table that may not exist yet: a missing path or a folder without files gives ``None``.
 
-    Only a missing path is a skip; any other failure, such as a corrupt file,
-    is raised.
+    Any other failure, such as a corrupt file, is raised.
     """
     try:
         df = read_table(spark, path, schema, fmt)
         # Resolve the file listing now, so that a missing path surfaces here.
-        df.inputFiles()
-        return df
+        return df if df.inputFiles() else None
     except AnalysisException as exc:
-        if exc.getCondition() == "PATH_NOT_FOUND":
+        # Without a schema to check, Spark fails on a folder that holds no files.
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
 

@@ -6,9 +6,16 @@ so that the same code works on local disk, HDFS or object stores.
 
 from __future__ import annotations
 
+import hashlib
+import re
+
 from pyspark.sql import SparkSession
 
 
+#: A complete new text that has not yet taken the old one's place.
+_SIDE = ".new"
+
+
 def _fs_and_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -27,24 +34,32 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it; the write goes to a side file first."""
+    """Write a small text file, replacing it.
+
+    The text becomes a complete side file before the old one goes. If the write stops in between,
+    the side file counts (see ``read_text``), so there is always an old or a new text.
+    """
     fs, jpath = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    side, part = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path + end) for end in (_SIDE, ".part"))
+    if fs.exists(side) and not fs.exists(jpath):
+        fs.rename(side, jpath)
+    out = fs.create(part, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-    fs.rename(tmp, jpath)
+    fs.delete(side, False)
+    fs.rename(part, side)
+    fs.delete(jpath, False)
+    fs.rename(side, jpath)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
     fs, jpath = _fs_and_path(spark, path)
     if not fs.exists(jpath):
-        return None
+        _, jpath = _fs_and_path(spark, path + _SIDE)  # a write stopped before its last step
+        if not fs.exists(jpath):
+            return None
     jvm = spark.sparkContext._jvm
     stream = fs.open(jpath)
     try:
@@ -73,18 +88,15 @@ def signature(spark: SparkSession, paths: list[str]) -> str:
     Stage outputs derived from the inputs are stored under it, so changed
     inputs never meet outputs of older ones.
     """
-    import hashlib
-
     parts = []
     for p in paths:
         fs, jpath = _fs_and_path(spark, p)
         if not fs.exists(jpath):
             parts.append(f"{p}:missing")
             continue
-        it = fs.listFiles(jpath, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        # One call lists all files; a partition folder's own time changes with its files.
+        listed = spark.sparkContext._jvm.scala.runtime.ScalaRunTime.stringOf(fs.listStatus(jpath))
+        parts.append(re.sub(r"access_time=\d+", "", listed))
     return hashlib.sha1("\n".join(sorted(parts)).encode("utf-8")).hexdigest()[:12]
 
 

@@ -11,7 +11,7 @@ continuously with any other trigger.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -166,13 +166,18 @@ def silent_users(last_seen: DataFrame, quiet_ms: int = 7 * MS_PER_DAY) -> DataFr
 
 # ---------------------------------------------------------------- scoring request streams
 
+def _nulls_last(*columns: str) -> Column:
+    """A struct of the columns that sorts missing values last, as the keyed tables do."""
+    return F.struct(*(part for c in columns for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
+
+
 def request_dedup_stream(
     spark: SparkSession, requests: str, table_path: str, checkpoint: str, max_files: int | None = None,
     available_now: bool = True,
 ) -> tuple[StreamingQuery, KeyedTable]:
     """One row per request id: the earliest delivery (whatever the arrival order)."""
     stream = _source(spark, requests, SCORE_REQUEST_SCHEMA, max_files)
-    first = stream.groupBy("request_id").agg(F.min(F.struct("received_at", "user_id", "payload")).alias("r"))
+    first = stream.groupBy("request_id").agg(F.min(_nulls_last("received_at", "user_id", "payload")).alias("r"))
     out = first.select("request_id", "r.received_at", "r.user_id", "r.payload")
     table = KeyedTable(spark, table_path, ["request_id"], ["received_at", "user_id", "payload"])
     return _keyed_sink(out, table, checkpoint, available_now=available_now), table

@@ -4,7 +4,7 @@ A text is split by the vocabulary's pattern. In each piece an Aho-Corasick autom
 longest token that starts at each byte (bytes are mapped to the 256 characters of Latin-1, because
 the automaton takes strings). The encoder walks from longest match to longest match. It accepts a
 token only if it is compatible with the token before it: merging the two tokens' bytes must give
-the same two tokens. If no token fits, it takes one step back. A sequence whose neighbours are all
+the same two tokens, which the merges that made them tell. If no token fits, it takes one step back. A sequence whose neighbours are all
 compatible is the one that BPE merges give, so the result equals that of merging by rank.
 Compatibility is remembered for each pair of tokens, and the result for each frequent piece.
 """
@@ -45,24 +45,43 @@ class BytePairEncoder:
         self.compatible: dict[int, bool] = {}
         #: For each token the longest token that is a proper beginning of it.
         self.shorter = {rank: next((ranks[token[:k]] for k in range(len(token) - 1, 0, -1) if token[:k] in ranks), None) for token, rank in ranks.items()}
+        self.halves: dict[int, tuple[int, int]] = {}
+        self.whole: dict[int, int] = {}
+        self._last_merges()
         self.pieces: dict[str, bytes] = {}
         self.flat: np.ndarray | None = None
 
-    def merged(self, piece: bytes) -> list[int]:
-        """The tokens of a short piece by repeated merging of the pair of lowest rank."""
-        parts = [piece[k : k + 1] for k in range(len(piece))]
-        while len(parts) > 1:
-            rank, k = min((self.ranks.get(a + b, len(self.ranks) * 2), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank >= len(self.ranks) * 2:
-                break
-            parts[k : k + 2] = [parts[k] + parts[k + 1]]
-        return [self.ranks[p] for p in parts]
+    def _last_merges(self) -> None:
+        """Find the two tokens whose merge makes each token, in the order of ranks."""
+        for token, rank in sorted(self.ranks.items(), key=lambda x: x[1]):
+            left = self.shorter[rank]
+            while left is not None:
+                right = self.ranks.get(token[self.lengths[left] :], rank)
+                if left < rank and right < rank and self._fits(left, right):
+                    self.halves[rank], self.whole[left << 32 | right] = (left, right), rank
+                    break
+                left = self.shorter[left]
 
     def _fits(self, left: int, right: int) -> bool:
-        if len(self.compatible) >= REMEMBERED:
-            self.compatible.clear()
-        fits = self.compatible[left << 32 | right] = self.merged(self.tokens[left] + self.tokens[right]) == [left, right]
-        return fits
+        """Whether merging by rank leaves a border between two tokens.
+
+        Takes back the merges beside the border, the latest first. The border would have gone if the
+        tokens then beside it make a token of lower rank than the merge taken back. Of equal ranks the
+        merge further left comes first.
+        """
+        halves, whole = self.halves, self.whole
+        if left not in halves and self.lengths[left] > 1 or right not in halves and self.lengths[right] > 1:
+            return False  # no merges lead to such a token; it only stands for a whole piece
+        limit = len(self.ranks) * 2
+        while True:
+            if whole.get(left << 32 | right, limit) < limit:
+                return False
+            if right in halves and (right >= left or left not in halves):
+                limit, right = right + 1, halves[right][0]
+            elif left in halves:
+                limit, left = left, halves[left][1]
+            else:
+                return True
 
     def encode_piece(self, piece: bytes) -> list[int]:
         if piece in self.ranks:
@@ -82,7 +101,9 @@ class BytePairEncoder:
             else:
                 fits = known(left << 32 | token)
                 if fits is None:
-                    fits = self._fits(left, token)
+                    if len(self.compatible) >= REMEMBERED:
+                        self.compatible.clear()
+                    fits = self.compatible[left << 32 | token] = self._fits(left, token)
             if fits and end not in dead:
                 done.append(token)
                 if end == size:

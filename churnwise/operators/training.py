@@ -319,11 +319,7 @@ def fold_metrics(scored: DataFrame, threshold: float) -> DataFrame:
 
 
 def summarize_folds(metrics: DataFrame) -> DataFrame:
-    """Mean of each metric over folds; AUC over the folds where it is defined (null if none)."""
-    return metrics.agg(
-        F.avg("accuracy").alias("accuracy"),
-        F.avg("roc_auc").alias("roc_auc"),
-        F.avg("f1_score").alias("f1_score"),
-        F.avg("precision").alias("precision"),
-        F.avg("recall").alias("recall"),
-    )
+    """Mean of each metric over folds, and its population standard deviation as ``<metric>_std``;
+    AUC over the folds where it is defined (null if none)."""
+    names = ["accuracy", "roc_auc", "f1_score", "precision", "recall"]
+    return metrics.agg(*(F.avg(m).alias(m) for m in names), *(F.stddev_pop(m).alias(f"{m}_std") for m in names))

@@ -8,6 +8,9 @@ the tests compare both.
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +19,7 @@ from churnwise.operators import cleaning
 from churnwise.operators.features import split_sizes, with_event_time
 from churnwise.plans import stages
 from churnwise.session import ensure_utc
-from churnwise.sources import readers, writers
+from churnwise.sources import readers, storage, writers
 from churnwise.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 _COLS = ", ".join(EVENT_COLUMNS)
@@ -314,35 +317,41 @@ def approx_distinct_clean_users(spark: SparkSession, data_dir: str, rsd: float =
     )
 
 
-def merge_export(spark: SparkSession, table: str, rejects: str, ledger: str, export: DataFrame, export_id: str) -> None:
+def merge_export(spark: SparkSession, table: str, rejects: str, export: DataFrame, export_id: str) -> None:
     """Merge a new log export (as read from its files) into a written clean table in place.
 
     The export is read once and split into clean and rejected rows. Clean rows
-    the table lacks are appended once; the export's rejects are appended once
-    per export (a ledger of merged exports guards a repeated or resumed merge,
-    and the table comparison makes the clean part idempotent).
+    the table lacks are appended. The export's rejects go to a new folder below
+    ``rejects``, which counts only once a list there names it. So a repeated
+    merge, or one resumed after a stop, adds neither clean rows nor rejects.
     """
-    from churnwise.sources import storage
-
     split = cleaning.split_clean_and_rejected(cleaning.union_logs(cleaning.with_row_key(export))).persist()
     try:
         kept = split.filter(F.col("__kind") == "clean").drop("__kind")
         existing = readers.read_table(spark, table, EVENT_SCHEMA)
         cleaning.new_clean_rows(kept, existing).write.mode("append").parquet(table)
-        done = (storage.read_text(spark, ledger) or "").split()
-        if export_id not in done:
-            split.filter(F.col("__kind") == "rejected").drop("__kind").write.mode("append").parquet(rejects)
-            storage.write_text(spark, ledger, "\n".join([*done, export_id]))
+        merged = _merged_exports(spark, rejects)
+        if export_id not in merged:
+            merged[export_id] = uuid.uuid4().hex
+            split.filter(F.col("__kind") == "rejected").drop("__kind").write.parquet(f"{rejects}/{merged[export_id]}")
+            storage.write_text(spark, f"{rejects}/merged.json", json.dumps(merged))
     finally:
         split.unpersist()
 
 
-def merge_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a clean table from the full export alone, then merge the small export into it."""
-    import uuid
+def _merged_exports(spark: SparkSession, rejects: str) -> dict[str, str]:
+    """The folder with the rejects of each merged export."""
+    return json.loads(storage.read_text(spark, f"{rejects}/merged.json") or "{}")
 
-    from churnwise.sources import storage
 
+def merged_rejects(spark: SparkSession, rejects: str) -> DataFrame:
+    """The rejected rows of all exports that ``merge_export`` has merged."""
+    folders = [f"{rejects}/{name}" for name in _merged_exports(spark, rejects).values()]
+    return spark.read.schema(EVENT_SCHEMA).parquet(*folders) if folders else spark.createDataFrame([], EVENT_SCHEMA)
+
+
+def merge_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a clean table from the full export alone, then merge the small export into it."""
     inputs = stages.Inputs.of(data_dir)
     base = stages.Workspace.of(spark, data_dir).path(f"merged_clean/{uuid.uuid4().hex[:10]}")
     events_path = f"{base}/events"
@@ -350,7 +359,7 @@ def merge_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaning.split_clean_and_rejected(cleaning.union_logs(full)).write.mode("overwrite").partitionBy("__kind").parquet(
         events_path
     )
-    table, rejects = f"{events_path}/__kind=clean", f"{events_path}/__kind=rejected"
+    table = f"{events_path}/__kind=clean"
     mini = readers.read_mini_log(spark, inputs.mini_log)
-    merge_export(spark, table, rejects, f"{base}/merged_exports.txt", mini, storage.signature(spark, [inputs.mini_log]))
+    merge_export(spark, table, f"{base}/merged_rejects", mini, storage.signature(spark, [inputs.mini_log]))
     return readers.read_table(spark, table, EVENT_SCHEMA)

@@ -56,7 +56,9 @@ def run_training(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_
     reg = registry(spark, data_dir)
     path = reg.add(final)
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/cv_metrics")
-    summary = spark.read.parquet(f"{path}/cv_metrics").transform(training.summarize_folds).first()
+    folds = spark.read.parquet(f"{path}/cv_metrics")
+    folds.transform(training.summarize_folds).write.mode("overwrite").parquet(f"{path}/cv_summary")
+    summary = spark.read.parquet(f"{path}/cv_summary").first()
     reg.promote(path)
     storage.write_text(spark, ws.trained_model, path)
     _LOADED[path] = final

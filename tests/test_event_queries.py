@@ -45,22 +45,28 @@ def test_clean_laws(spark, odd):
     assert merged == kept_plus_rejected
 
 
-def test_merge_log_export(spark, odd):
+def test_merge_log_export(spark, odd, monkeypatch):
     from churnwise.plans import stages
 
     merged = q.merge_log_export(spark, odd)
     assert_matches_sql(merged, q.MERGE_LOG_EXPORT_SQL, odd)
-    # merging the same export again adds nothing
+    # merging the same export again adds nothing, also after a stop before the last step
     table = merged.inputFiles()[0].rsplit("/", 1)[0]
-    rejects = table.replace("__kind=clean", "__kind=rejected")
-    ledger = table.rsplit("/", 2)[0] + "/test-ledger.txt"
+    rejects = table.rsplit("/", 2)[0] + "/test-rejects"
     mini = q.readers.read_mini_log(spark, stages.Inputs.of(odd).mini_log)
-    before = q.readers.read_table(spark, rejects).count()
-    q.merge_export(spark, table, rejects, ledger, mini, "same-export")
-    q.merge_export(spark, table, rejects, ledger, mini, "same-export")
+    assert q.merged_rejects(spark, rejects).count() == 0
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(q.storage, "write_text", stop)
+        q.merge_export(spark, table, rejects, mini, "same-export")
+    q.merge_export(spark, table, rejects, mini, "same-export")
+    q.merge_export(spark, table, rejects, mini, "same-export")
     assert q.readers.read_table(spark, table).count() == merged.count()
     blank = mini.filter("userId IS NULL").count()
-    assert q.readers.read_table(spark, rejects).count() == before + blank
+    assert q.merged_rejects(spark, rejects).count() == blank > 0
 
 
 def test_approx_distinct_bounds(spark, sf001):

@@ -55,6 +55,17 @@ def test_stratified_folds_balance(spark):
     assert [a[f"u{i}"] for i in range(12)] != [i % 3 for i in range(12)]
 
 
+def test_fold_summary_has_means_and_deviations(spark):
+    from churnwise.operators.training import summarize_folds
+
+    rows = [(0.5, None, 0.2, 1.0, 0.0), (0.7, 0.6, 0.2, 1.0, 1.0), (0.9, 0.8, 0.2, 1.0, 0.5)]
+    folds = spark.createDataFrame(rows, "accuracy DOUBLE, roc_auc DOUBLE, f1_score DOUBLE, precision DOUBLE, recall DOUBLE")
+    got = summarize_folds(folds).first()
+    assert got["accuracy"] == pytest.approx(0.7) and got["accuracy_std"] == pytest.approx((0.08 / 3) ** 0.5)
+    assert got["roc_auc"] == pytest.approx(0.7) and got["roc_auc_std"] == pytest.approx(0.1)
+    assert got["f1_score_std"] == pytest.approx(0)
+
+
 def test_planted_signal_and_importances(spark):
     import random
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnwise.config import EVENT_DEFAULTS
-from churnwise.functions.columns import is_blank_id, strip_ws
+from churnwise.functions.columns import MS_PER_DAY, is_blank_id, strip_ws
 from churnwise.sources.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 
@@ -130,36 +130,40 @@ def anti_join_all_columns(new: DataFrame, existing: DataFrame) -> DataFrame:
     return new.join(renamed, cond, "left_anti")
 
 
+def with_day(events: DataFrame) -> DataFrame:
+    """Add ``__day``, the number of the event's UTC day since 1970 (null without a time)."""
+    return events.withColumn("__day", F.floor(F.col("ts") / F.lit(MS_PER_DAY)))
+
+
 def new_clean_rows(cleaned: DataFrame, existing: DataFrame) -> DataFrame:
     """Distinct clean rows of a new export that the clean table does not hold yet.
 
-    Only table rows in the export's event-time range (or without a time) can
-    match, so the comparison reads just that slice of the table.
+    Both have a ``__day``, by which the table is partitioned: only the export's
+    days are read. Of these rows, only those with a user and time of the export
+    are compared in full, so a small export does not shuffle the table.
     """
-    span = cleaned.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    if span["lo"] is None:
-        candidates = existing.filter(F.col("ts").isNull())
-    else:
-        candidates = existing.filter(F.col("ts").isNull() | F.col("ts").between(span["lo"], span["hi"]))
-    return anti_join_all_columns(cleaned, candidates.select(*cleaned.columns))
+    days = [day for (day,) in cleaned.select("__day").distinct().collect()]
+    in_days = F.col("__day").isin([day for day in days if day is not None])
+    same_days = existing.filter(in_days | F.col("__day").isNull() if None in days else in_days)
+    keys = cleaned.select(F.col("userId").alias("__user"), F.col("ts").alias("__ts")).distinct()
+    at_key = (F.col("userId") == F.col("__user")) & F.col("ts").eqNullSafe(F.col("__ts"))
+    return anti_join_all_columns(cleaned, same_days.join(keys, at_key, "left_semi").select(*cleaned.columns))
 
 
 def with_row_key(df: DataFrame) -> DataFrame:
-    """Tag each row of a file-based export with a stable key: its file and row position.
+    """Tag each row of a file-based export, of any format, with a key: its file and row number.
 
-    The key survives task retries (it comes from the file, not from the task),
-    so it can keep repeated rejected rows apart while everything else is
+    A retried task reads the same rows in the same order and so gives the same
+    keys. They keep repeated rejected rows apart while everything else is
     de-duplicated in the same shuffle.
     """
-    return df.withColumn("__row", F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    return df.withColumn("__row", F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id().alias("n")))
 
 
-def split_clean_and_rejected(merged: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:
-    """One pass and one shuffle: ``__kind`` 'clean' (distinct cleaned rows) or 'rejected' (raw rows, repeats kept).
+def tag_kind(merged: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:
+    """Event columns with ``__kind``: 'rejected' rows as they came, 'clean' ones stripped and filled.
 
-    ``merged`` carries the ``__row`` key of ``with_row_key``. Rejected rows
-    keep their raw values and their row key, so no two of them are merged;
-    kept rows are stripped and filled and lose the key, so equal ones are.
+    Extra columns of ``merged`` stay.
     """
     defaults = defaults or EVENT_DEFAULTS
     rejected = is_blank_id("userId")
@@ -172,9 +176,17 @@ def split_clean_and_rejected(merged: DataFrame, defaults: dict[str, str] | None
         else:
             cleaned = F.col(c)
         cols.append(F.when(rejected, F.col(c)).otherwise(cleaned).alias(c))
-    tagged = merged.select(
-        *cols,
-        F.when(rejected, F.lit("rejected")).otherwise(F.lit("clean")).alias("__kind"),
-        F.when(rejected, F.col("__row")).alias("__row"),
-    )
-    return tagged.dropDuplicates().drop("__row")
+    extra = [c for c in merged.columns if c not in EVENT_COLUMNS]
+    return merged.select(*cols, F.when(rejected, F.lit("rejected")).otherwise(F.lit("clean")).alias("__kind"), *extra)
+
+
+def split_clean_and_rejected(merged: DataFrame, defaults: dict[str, str] | None = None) -> DataFrame:
+    """One pass and one shuffle: ``__kind`` 'clean' (distinct cleaned rows) or 'rejected' (raw rows, repeats kept).
+
+    ``merged`` carries the ``__row`` key of ``with_row_key``. Rejected rows
+    keep their row key, so no two of them are merged; kept rows lose it, so
+    equal ones are.
+    """
+    tagged = tag_kind(merged, defaults)
+    keyed = tagged.withColumn("__row", F.when(F.col("__kind") == "rejected", F.col("__row")))
+    return keyed.dropDuplicates().drop("__row")

@@ -175,7 +175,7 @@ def running_totals(
         largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
         ranges = max(1, -(-largest // rows_per_range))
     bounds = _range_bounds(df, group_cols, order_col, ranges)
-    keyed = _join_groups(df, bounds, group_cols).withColumn(
+    keyed = join_groups(df, bounds, group_cols).withColumn(
         "__range",
         F.size(F.filter(F.array_distinct(F.col("__bounds")), lambda b: b < F.col(order_col))),
     ).drop("__bounds")
@@ -187,14 +187,14 @@ def running_totals(
         *[F.coalesce(F.sum(f"__tot_{c}").over(before), F.lit(0)).alias(f"__off_{c}") for c in sum_cols],
     )
     within = Window.partitionBy(*group_cols, "__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
-    joined = _join_groups(keyed, offsets, [*group_cols, "__range"])
+    joined = join_groups(keyed, offsets, [*group_cols, "__range"])
     return joined.select(
         *df.columns,
         *[(F.col(f"__off_{c}") + F.sum(c).over(within)).alias(f"cum_{c}") for c in sum_cols],
     )
 
 
-def _join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+def join_groups(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Left join on keys where null equals null (a null group is a group too)."""
     r = right.select(*[F.col(k).alias(f"__r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = None

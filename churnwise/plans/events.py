@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from churnwise.functions.columns import instant_from_ms, strip_ws
 from churnwise.operators import cleaning
@@ -163,7 +164,7 @@ MERGE_LOG_EXPORT_SQL = CLEAN_EVENT_LOGS_SQL
 
 def union_event_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exports stacked by column name, ids as text, tagged with their source."""
-    return stages.merged_logs(spark, stages.Inputs.of(data_dir), with_source=True)
+    return stages.merged_logs(spark, stages.Inputs.of(spark, data_dir), with_source=True)
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +214,7 @@ def export_clean_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_event_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events delivered more than once (after normalisation), with their copy count."""
-    normalized = cleaning.normalized_events(stages.merged_logs(spark, stages.Inputs.of(data_dir)))
+    normalized = cleaning.normalized_events(stages.merged_logs(spark, stages.Inputs.of(spark, data_dir)))
     groups = cleaning.duplicate_groups(normalized).filter(F.col("copies") > 1)
     return groups.select("userId", "ts", "sessionId", "page", F.col("copies").cast("long"))
 
@@ -317,8 +318,17 @@ def approx_distinct_clean_users(spark: SparkSession, data_dir: str, rsd: float =
     )
 
 
+#: Clean events in a table partitioned by day.
+DAY_TABLE_SCHEMA = T.StructType([*EVENT_SCHEMA.fields, T.StructField("__day", T.LongType())])
+
+
+def write_by_day(events: DataFrame, table: str) -> None:
+    """Append events with their ``__day`` to a table partitioned by it; large days are split over tasks."""
+    events.hint("rebalance", F.col("__day")).write.mode("append").partitionBy("__day").parquet(table)
+
+
 def merge_export(spark: SparkSession, table: str, rejects: str, export: DataFrame, export_id: str) -> None:
-    """Merge a new log export (as read from its files) into a written clean table in place.
+    """Merge a new log export (as read from its files) into a clean table written by ``write_by_day``.
 
     The export is read once and split into clean and rejected rows. Clean rows
     the table lacks are appended. The export's rejects go to a new folder below
@@ -327,9 +337,9 @@ def merge_export(spark: SparkSession, table: str, rejects: str, export: DataFram
     """
     split = cleaning.split_clean_and_rejected(cleaning.union_logs(cleaning.with_row_key(export))).persist()
     try:
-        kept = split.filter(F.col("__kind") == "clean").drop("__kind")
-        existing = readers.read_table(spark, table, EVENT_SCHEMA)
-        cleaning.new_clean_rows(kept, existing).write.mode("append").parquet(table)
+        kept = cleaning.with_day(split.filter(F.col("__kind") == "clean").drop("__kind"))
+        existing = readers.read_table(spark, table, DAY_TABLE_SCHEMA)
+        write_by_day(cleaning.new_clean_rows(kept, existing), table)
         merged = _merged_exports(spark, rejects)
         if export_id not in merged:
             merged[export_id] = uuid.uuid4().hex
@@ -352,14 +362,10 @@ def merged_rejects(spark: SparkSession, rejects: str) -> DataFrame:
 
 def merge_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a clean table from the full export alone, then merge the small export into it."""
-    inputs = stages.Inputs.of(data_dir)
+    inputs = stages.Inputs.of(spark, data_dir)
     base = stages.Workspace.of(spark, data_dir).path(f"merged_clean/{uuid.uuid4().hex[:10]}")
-    events_path = f"{base}/events"
-    full = cleaning.with_row_key(readers.read_full_log(spark, inputs.full_log))
-    cleaning.split_clean_and_rejected(cleaning.union_logs(full)).write.mode("overwrite").partitionBy("__kind").parquet(
-        events_path
-    )
-    table = f"{events_path}/__kind=clean"
+    table = f"{base}/events"
+    write_by_day(cleaning.with_day(cleaning.clean_events(readers.read_full_log(spark, inputs.full_log))), table)
     mini = readers.read_mini_log(spark, inputs.mini_log)
     merge_export(spark, table, f"{base}/merged_rejects", mini, storage.signature(spark, [inputs.mini_log]))
-    return readers.read_table(spark, table, EVENT_SCHEMA)
+    return readers.read_table(spark, table, DAY_TABLE_SCHEMA).drop("__day")

@@ -82,7 +82,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 
 def _batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readers.read_user_batch(spark, stages.Inputs.of(data_dir).user_batch)
+    return readers.read_user_batch(spark, stages.Inputs.of(spark, data_dir).user_batch)
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,10 @@ def latest_user_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed = batch.withColumn("__neg_at", -F.unix_micros(F.col("extracted_at")))
     path = stages.Workspace.of(spark, data_dir).path(f"current_user_extract-{uuid.uuid4().hex[:8]}")
     table = KeyedTable(spark, path, ["userId"], ["__neg_at", *rest])
-    weeks = [r["w"] for r in batch.select(monday_of(F.col("extracted_at")).alias("w")).distinct().orderBy("w").collect()]
-    for w in weeks:
-        table.upsert(keyed.filter(monday_of(F.col("extracted_at")) == F.lit(w)))
+    monday = monday_of(F.col("extracted_at"))
+    for (week,) in batch.select(monday.alias("week")).distinct().orderBy(F.asc_nulls_first("week")).collect():
+        # A plain range on the column, so that the scan skips the other weeks' row groups.
+        start, end = F.lit(week).cast("timestamp"), F.date_add(F.lit(week), 7).cast("timestamp")
+        at = F.col("extracted_at")
+        table.upsert(keyed.filter(at.isNull() if week is None else (at >= start) & (at < end)))
     return table.read().drop("__neg_at")

@@ -14,7 +14,7 @@ _KEEP = ["request_id", "received_at", "user_id"]
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readers.read_score_requests(spark, stages.Inputs.of(data_dir).score_requests)
+    return readers.read_score_requests(spark, stages.Inputs.of(spark, data_dir).score_requests)
 
 
 def align_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,12 +49,12 @@ class Inputs:
     score_requests: str
 
     @classmethod
-    def of(cls, data_dir: str) -> Inputs:
+    def of(cls, spark: SparkSession, data_dir: str) -> Inputs:
         return cls(
-            full_log=readers.table_path(data_dir, "listen_log"),
-            mini_log=readers.table_path(data_dir, "listen_log_mini"),
-            user_batch=readers.table_path(data_dir, "user_batch"),
-            score_requests=readers.table_path(data_dir, "score_requests"),
+            full_log=readers.table_path(spark, data_dir, "listen_log"),
+            mini_log=readers.table_path(spark, data_dir, "listen_log_mini"),
+            user_batch=readers.table_path(spark, data_dir, "user_batch"),
+            score_requests=readers.table_path(spark, data_dir, "score_requests"),
         )
 
 
@@ -72,7 +72,7 @@ class Workspace:
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> Workspace:
         """The workspace of a data folder as its logs are now."""
-        inputs, home = Inputs.of(data_dir), dataset_workspace(spark, data_dir)
+        inputs, home = Inputs.of(spark, data_dir), dataset_workspace(spark, data_dir)
         return cls(f"{home}/{LAYOUT}-{storage.signature(spark, [inputs.full_log, inputs.mini_log])}", home)
 
     def path(self, name: str) -> str:
@@ -144,7 +144,7 @@ def run_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     clean row counts.
     """
     ensure_utc(spark)
-    inputs = Inputs.of(data_dir)
+    inputs = Inputs.of(spark, data_dir)
     ws = Workspace.of(spark, data_dir)
     full = cleaning.with_row_key(readers.read_full_log(spark, inputs.full_log))
     mini = cleaning.with_row_key(readers.read_mini_log(spark, inputs.mini_log))

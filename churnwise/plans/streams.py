@@ -21,7 +21,7 @@ def _run_dir(spark: SparkSession, data_dir: str, name: str, run_dir: str | None)
 
 
 def _clean_stream_into(spark: SparkSession, data_dir: str, run: str, max_files: int | None = None) -> str:
-    inputs = stages.Inputs.of(data_dir)
+    inputs = stages.Inputs.of(spark, data_dir)
     jobs.run_to_end(
         jobs.clean_event_stream(spark, inputs.full_log, inputs.mini_log, f"{run}/events", f"{run}/ckpt/events", max_files)
     )
@@ -63,7 +63,7 @@ def stream_silent_users(spark: SparkSession, data_dir: str, run_dir: str | None
 def stream_request_dedup(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     run = _run_dir(spark, data_dir, "request_dedup", run_dir)
     query, table = jobs.request_dedup_stream(
-        spark, stages.Inputs.of(data_dir).score_requests, f"{run}/requests", f"{run}/ckpt/requests"
+        spark, stages.Inputs.of(spark, data_dir).score_requests, f"{run}/requests", f"{run}/ckpt/requests"
     )
     jobs.run_to_end(query)
     return table.read()
@@ -73,7 +73,7 @@ def _score_stream_into(spark: SparkSession, data_dir: str, run: str) -> str:
     bundle = model.trained_bundle(spark, data_dir)
     jobs.run_to_end(
         *jobs.score_request_stream(
-            spark, bundle, stages.Inputs.of(data_dir).score_requests, f"{run}/scores", f"{run}/invalid", f"{run}/ckpt"
+            spark, bundle, stages.Inputs.of(spark, data_dir).score_requests, f"{run}/scores", f"{run}/invalid", f"{run}/ckpt"
         )
     )
     return f"{run}/scores"

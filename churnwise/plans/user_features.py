@@ -353,7 +353,7 @@ def churn_share_by_snapshot_quantile(spark: SparkSession, data_dir: str, tenths:
 def model_feature_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model inputs in table order: user-table columns other than the id, label and non-inputs."""
     users = stages.user_table(spark, data_dir)
-    batch_cols = set(readers.read_table(spark, stages.Inputs.of(data_dir).user_batch).columns)
+    batch_cols = set(readers.read_table(spark, stages.Inputs.of(spark, data_dir).user_batch).columns)
     names = [c for c in users.columns if c not in NON_INPUT_COLUMNS]
     rows = [(i + 1, name, name in batch_cols) for i, name in enumerate(names)]
     return spark.createDataFrame(rows, "position INT, feature STRING, in_batch BOOLEAN")

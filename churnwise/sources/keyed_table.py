@@ -1,15 +1,22 @@
-"""A keyed table kept current by upserts, stored as immutable Parquet versions.
+"""A keyed table kept current by upserts, stored as a few immutable Parquet runs.
 
-Each upsert writes a complete new version folder and then moves a small
-pointer file to it, so readers never see a half-written table and a version
-that crashed before the pointer moved is simply written again. Upserts may
-carry an explicit version number (a streaming batch id): replaying a version
-that is already current changes nothing, which makes micro-batch upserts
+Each upsert writes its own rows as a new run and joins it with the newest older
+runs while those are not much larger. Run sizes so at least double from newest to
+oldest: there are few of them to read, and a large table is rewritten only after
+about as much new data has come in. Readers merge the runs by key.
+
+A small pointer file then names the version and its runs, so readers never see a
+half-written table, and an upsert that stopped before is simply done again.
+Upserts may carry an explicit version number (a streaming batch id): replaying a
+version that is already current changes nothing, which makes micro-batch upserts
 idempotent across restarts.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from churnwise.operators.cleaning import first_per_key
@@ -19,33 +26,70 @@ _POINTER = "_CURRENT"
 
 
 class KeyedTable:
-    """One row per key; on conflict the row with the smallest ``order_by`` values wins (nulls last)."""
+    """One row per key; on conflict the row with the smallest ``order_by`` values wins (nulls last).
+
+    A table has one writer at a time. It deletes runs that it wrote itself one upsert after they
+    were replaced, so a result of ``read`` is good until the second upsert after it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, keys: list[str], order_by: list[str]):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = keys
         self.order_by = order_by
+        self._written: set[str] = set()
+        self._replaced: list[str] = []
 
-    def current_version(self) -> int | None:
+    def _state(self) -> dict:
         text = storage.read_text(self.spark, f"{self.path}/{_POINTER}")
-        return int(text) if text else None
+        return json.loads(text) if text else {"version": None, "runs": []}
 
-    def _version_path(self, v: int) -> str:
-        return f"{self.path}/v{v:012d}"
+    def current_version(self) -> int | None:
+        return self._state()["version"]
+
+    def runs(self) -> list[tuple[str, int]]:
+        """Folder name and bytes of each run, oldest first."""
+        return [tuple(run) for run in self._state()["runs"]]
+
+    def _merged(self, names: list[str]) -> DataFrame:
+        rows = self.spark.read.parquet(*(f"{self.path}/{name}" for name in names))
+        return rows if len(names) == 1 else first_per_key(rows, self.keys, self.order_by)
 
     def read(self) -> DataFrame | None:
-        v = self.current_version()
-        return None if v is None else self.spark.read.parquet(self._version_path(v))
+        runs = self.runs()
+        return self._merged([name for name, _ in runs]) if runs else None
+
+    def _write_run(self, rows: DataFrame) -> tuple[str, int]:
+        name = f"run-{uuid.uuid4().hex}"
+        self._written.add(name)
+        rows.write.parquet(f"{self.path}/{name}")
+        return name, storage.size(self.spark, f"{self.path}/{name}")
+
+    def _delete(self, names: list[str]) -> None:
+        for name in self._written.intersection(names):
+            storage.delete_folder(self.spark, f"{self.path}/{name}")
+            self._written.remove(name)
 
     def upsert(self, updates: DataFrame, version: int | None = None) -> int:
         """Merge ``updates`` into the table; returns the version now current."""
-        current = self.current_version()
+        state = self._state()
+        current = state["version"]
         if version is not None and current is not None and version <= current:
             return current
         target = version if version is not None else (0 if current is None else current + 1)
-        existing = self.read()
-        merged = updates if existing is None else existing.unionByName(updates.select(*existing.columns))
-        first_per_key(merged, self.keys, self.order_by).write.mode("overwrite").parquet(self._version_path(target))
-        storage.write_text(self.spark, f"{self.path}/{_POINTER}", str(target))
+        older = state["runs"]
+        newest = self._write_run(first_per_key(updates, self.keys, self.order_by))
+        small, total = [], newest[1]
+        while older and older[-1][1] <= 2 * total:
+            small.insert(0, older.pop())
+            total += small[0][1]
+        replaced = [name for name, _ in small]
+        if small:
+            batch = newest[0]
+            newest = self._write_run(self._merged([*replaced, batch]))
+            self._delete([batch])
+        text = json.dumps({"version": target, "runs": [*older, newest]})
+        storage.write_text(self.spark, f"{self.path}/{_POINTER}", text)
+        self._delete(self._replaced)
+        self._replaced = replaced
         return target

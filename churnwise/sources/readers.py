@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from churnwise.sources import storage
 from churnwise.sources.writers import CSV_READ_BACK
 from churnwise.sources.schemas import (
     EVENT_SCHEMA,
@@ -19,30 +21,49 @@ from churnwise.sources.schemas import (
 )
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Location of one table of a data folder laid out as ``<dir>/<name>.parquet``."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+#: Format of a table by the ending of its path; any other ending means Parquet.
+FORMATS = {"parquet": "parquet", "json": "json", "jsonl": "json", "csv": "csv"}
+
+
+def format_of(path: str) -> str:
+    return FORMATS.get(path.rstrip("/").rsplit(".", 1)[-1], "parquet")
+
+
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of one table of a data folder: ``<dir>/<name>.parquet``, else ``.json``, ``.jsonl`` or ``.csv``."""
+    paths = [f"{data_dir.rstrip('/')}/{name}.{ending}" for ending in FORMATS]
+    return next((path for path in paths if storage.exists(spark, path)), paths[0])
+
+
+def typed(rows: DataFrame, schema: T.StructType) -> DataFrame:
+    """Cast the columns that ``schema`` names to its types; others stay."""
+    types = {f.name: f.dataType for f in schema.fields}
+    return rows.select(*(F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in rows.columns))
 
 
 def read_table(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    fmt: str = "parquet",
+    fmt: str | None = None,
     **options: str,
 ) -> DataFrame:
-    """Read a table in Parquet (default), CSV with a header, or JSON lines.
+    """Read a table in Parquet, CSV with a header, or JSON lines (by default, as its path ends).
 
     With a schema, columns bind by name and missing columns read as null;
     CSV keeps text as text (no ``None``/``NaN`` strings become null).
     """
+    fmt = fmt or format_of(path)
+    if fmt == "csv":
+        # Given a schema, the CSV reader would bind columns by position.
+        rows = spark.read.options(**(CSV_READ_BACK | options)).csv(path)
+        if schema is None:
+            return rows
+        absent = [F.lit(None).alias(f.name) for f in schema.fields if f.name not in rows.columns]
+        return typed(rows.select("*", *absent), schema).select(schema.names)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    if fmt == "csv":
-        opts = dict(CSV_READ_BACK)
-        opts.update(options)
-        return reader.options(**opts).csv(path)
     if fmt == "json":
         opts = {"mode": "FAILFAST"}
         opts.update(options)
@@ -54,7 +75,7 @@ def read_optional(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    fmt: str = "parquet",
+    fmt: str | None = None,
 ) -> DataFrame | None:
     """Read a table that may not exist yet: a missing path or a folder without files gives ``None``.
 
@@ -71,19 +92,19 @@ def read_optional(
         raise
 
 
-def read_full_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_full_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The full event log export, ids as text."""
     return read_table(spark, path, EVENT_SCHEMA, fmt)
 
 
-def read_mini_log(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_mini_log(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """The small event log export, numeric ids and no ``last_auth``."""
     return read_table(spark, path, MINI_EVENT_SCHEMA, fmt)
 
 
-def read_user_batch(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_user_batch(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, path, USER_BATCH_SCHEMA, fmt)
 
 
-def read_score_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_score_requests(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     return read_table(spark, path, SCORE_REQUEST_SCHEMA, fmt)

@@ -82,6 +82,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(jpath) if st.isDirectory())
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """Bytes of all files below ``path``."""
+    fs, jpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder with all it holds; only for folders that the caller has made itself."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
+
+
 def signature(spark: SparkSession, paths: list[str]) -> str:
     """A short fingerprint of input files (names, sizes, modification times).
 

@@ -18,20 +18,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from churnwise.functions.columns import MS_PER_DAY, instant_from_ms
 from churnwise.operators import cleaning, scoring, training
-from churnwise.sources import storage
+from churnwise.sources import readers, storage
 from churnwise.sources.keyed_table import KeyedTable
 from churnwise.sources.schemas import EVENT_SCHEMA, MINI_EVENT_SCHEMA, SCORE_REQUEST_SCHEMA
 
 
 def _source(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
-    """A Parquet stream over a folder, or over one file (its folder, filtered to that name)."""
-    reader = spark.readStream.schema(schema)
+    """A stream of Parquet or JSON lines over a folder, or over one file (its folder, filtered to that name)."""
+    reader = spark.readStream.schema(schema).format(readers.format_of(path))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if storage.is_file(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", name).load(folder)
+    return reader.load(path)
 
 
 def run_to_end(*queries: StreamingQuery) -> None:
@@ -77,15 +77,16 @@ def clean_event_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream both exports into one sink partitioned by ``__kind``: each distinct clean event once, and
-    every rejected row (repeats kept, keyed by file and row position).
+    every rejected row (repeats kept).
 
-    One query reads each export once. De-duplication keeps every clean event
-    seen so far in the state store (no watermark), so late copies are still
-    recognised; use a RocksDB state store for large state.
+    De-duplication keeps every clean event seen so far in the state store (no
+    watermark), so late copies are still recognised; use a RocksDB state store
+    for large state. Rejected rows go past it straight to the sink.
     """
-    full = cleaning.with_row_key(_source(spark, full_log, EVENT_SCHEMA, max_files))
-    mini = cleaning.with_row_key(_source(spark, mini_log, MINI_EVENT_SCHEMA, max_files))
-    split = cleaning.split_clean_and_rejected(cleaning.union_logs(full, mini))
+    full = _source(spark, full_log, EVENT_SCHEMA, max_files)
+    mini = _source(spark, mini_log, MINI_EVENT_SCHEMA, max_files)
+    tagged = cleaning.tag_kind(cleaning.union_logs(full, mini))
+    split = tagged.filter("__kind = 'clean'").dropDuplicates().unionByName(tagged.filter("__kind = 'rejected'"))
     writer = (
         split.writeStream.format("parquet")
         .outputMode("append")

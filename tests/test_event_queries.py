@@ -51,9 +51,9 @@ def test_merge_log_export(spark, odd, monkeypatch):
     merged = q.merge_log_export(spark, odd)
     assert_matches_sql(merged, q.MERGE_LOG_EXPORT_SQL, odd)
     # merging the same export again adds nothing, also after a stop before the last step
-    table = merged.inputFiles()[0].rsplit("/", 1)[0]
-    rejects = table.rsplit("/", 2)[0] + "/test-rejects"
-    mini = q.readers.read_mini_log(spark, stages.Inputs.of(odd).mini_log)
+    table = merged.inputFiles()[0].rsplit("/", 2)[0]
+    rejects = table.rsplit("/", 1)[0] + "/test-rejects"
+    mini = q.readers.read_mini_log(spark, stages.Inputs.of(spark, odd).mini_log)
     assert q.merged_rejects(spark, rejects).count() == 0
 
     def stop(*args):
@@ -69,6 +69,20 @@ def test_merge_log_export(spark, odd, monkeypatch):
     assert q.merged_rejects(spark, rejects).count() == blank > 0
 
 
+def test_merge_reads_only_the_days_of_the_export(spark, tmp_path):
+    """Made-up events: one a day over ten days; the export repeats one of them and adds one."""
+    ms = 86_400_000
+    rows = spark.range(10).selectExpr(f"id * {ms} ts", "CAST(id % 3 AS STRING) userId", "'Home' page")
+    stored = q.cleaning.with_day(q.cleaning.conform_events(rows))
+    q.write_by_day(stored, str(tmp_path / "t"))
+    export = stored.filter("ts = 4 * 86400000")
+    export = export.unionByName(export.selectExpr("* EXCEPT (ts)", "ts + 1 AS ts"))
+    new = q.cleaning.new_clean_rows(export, q.readers.read_table(spark, str(tmp_path / "t"), q.DAY_TABLE_SCHEMA))
+    assert [r.ts for r in new.collect()] == [4 * ms + 1]
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(__day" in plan and "= 4)" in plan
+
+
 def test_approx_distinct_bounds(spark, sf001):
     from tests.conftest import duckdb_rows
 

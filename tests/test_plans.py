@@ -25,7 +25,7 @@ def test_user_table_scan_is_pruned_and_join_free(spark, sf001):
 
 
 def test_cleaning_is_one_scan_and_one_shuffle(spark, sf001):
-    inputs = stages.Inputs.of(sf001)
+    inputs = stages.Inputs.of(spark, sf001)
     full = cleaning.with_row_key(readers.read_full_log(spark, inputs.full_log))
     mini = cleaning.with_row_key(readers.read_mini_log(spark, inputs.mini_log))
     plan = _plan(cleaning.split_clean_and_rejected(cleaning.union_logs(full, mini)))

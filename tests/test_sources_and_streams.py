@@ -106,7 +106,7 @@ def test_stream_aggregates_equal_batch(spark, sf0001):
 def test_request_dedup_keeps_earliest(spark, sf0001):
     from churnwise.plans import stages, streams
 
-    raw = readers.read_score_requests(spark, stages.Inputs.of(sf0001).score_requests)
+    raw = readers.read_score_requests(spark, stages.Inputs.of(spark, sf0001).score_requests)
     got = {r["request_id"]: r["received_at"] for r in streams.stream_request_dedup(spark, sf0001).collect()}
     want = {r["request_id"]: r["t"] for r in raw.groupBy("request_id").agg(F.min("received_at").alias("t")).collect()}
     assert got == want
@@ -168,10 +168,26 @@ def test_streams_over_many_micro_batches(spark, sf0001):
     got_h = hourly.read().drop("__order")
     assert got_h.exceptAll(want_h).count() == 0 and want_h.exceptAll(got_h).count() == 0
 
-    requests = readers.read_score_requests(spark, stages.Inputs.of(sf0001).score_requests)
+    requests = readers.read_score_requests(spark, stages.Inputs.of(spark, sf0001).score_requests)
     requests.repartition(5).write.parquet(f"{folder}/requests")
     query, dedup = jobs.request_dedup_stream(spark, f"{folder}/requests", f"{folder}/dedup", f"{folder}/ck/dedup", max_files=1)
     query.awaitTermination()
     got_d = {r["request_id"]: r["received_at"] for r in dedup.read().collect()}
     want_d = {r["request_id"]: r["t"] for r in requests.groupBy("request_id").agg(F.min("received_at").alias("t")).collect()}
     assert got_d == want_d and dedup.current_version() >= 1
+
+
+def test_logs_as_json_lines_give_the_same_tables(spark, sf0001, tmp_path):
+    from churnwise.plans import stages, streams
+
+    for name in ("listen_log", "listen_log_mini"):
+        writers.write_table(spark.read.parquet(f"{sf0001}/{name}.parquet"), f"{tmp_path}/{name}.json", fmt="json")
+    folder = str(tmp_path)
+    streamed = streams.stream_clean_events(spark, folder)
+    rejects = spark.read.schema(EVENT_SCHEMA).parquet(streamed.inputFiles()[0].rsplit("/", 2)[0] + "/__kind=rejected")
+    for want, got in (
+        (stages.clean_events(spark, sf0001), [stages.clean_events(spark, folder), streamed]),
+        (stages.rejected_events(spark, sf0001), [stages.rejected_events(spark, folder), rejects]),
+    ):
+        for rows in got:
+            assert not want.isEmpty() and rows.exceptAll(want).isEmpty() and want.exceptAll(rows).isEmpty()

@@ -9,7 +9,7 @@ from churnwise.operators import scoring, training
 from churnwise.operators.ranks import running_totals
 from churnwise.plans import events, model, monitoring
 from churnwise.plans import scoring as score_plans
-from churnwise.sources import readers
+from churnwise.sources import readers, writers
 from churnwise.sources.keyed_table import KeyedTable
 
 
@@ -25,6 +25,21 @@ def test_stopped_upsert_keeps_earlier_rows(spark, tmp_path, stop_before):
     assert {r.k for r in table.read().collect()} == {1, 2}
 
 
+def test_upserts_write_by_the_size_of_the_batch(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/t", ["k"], ["o"])
+    table.upsert(spark.range(200_000).selectExpr("id k", "id o"))
+    (large,) = table.runs()
+    for version in range(1, 8):
+        table.upsert(spark.createDataFrame([(5, -version), (-version, 0), (-version, None)], "k long, o long"), version)
+    runs = table.runs()
+    assert runs[0] == large and len(runs) <= 4 and sum(size for _, size in runs[1:]) < large[1] / 10
+    assert table.upsert(spark.createDataFrame([(5, -99)], "k long, o long"), 7) == 7
+    assert table.read().where("k <= 5").orderBy("k").collect()[-6:] == [(k, k) for k in range(5)] + [(5, -7)]
+    assert table.read().count() == 200_007
+    # what the newest runs replaced is gone, but for the last upsert's
+    assert len(list((tmp_path / "t").glob("run-*"))) <= len(runs) + 2
+
+
 def test_running_totals_over_many_groups(spark):
     rows = spark.range(30_003).select((F.col("id") % 10_001).alias("g"), F.col("id").alias("s"), F.lit(1).alias("n"))
     got = running_totals(rows, ["g"], "s", ["n"]).groupBy("g").agg(F.max("cum_n").alias("m"), F.sum("cum_n").alias("t"))
@@ -74,3 +89,14 @@ def test_models_and_logs_outlive_changed_inputs_and_scores_outlive_promotions(sp
 def test_candidate_wins_ties():
     assert monitoring._candidate_wins(0.7, 0.7) and monitoring._candidate_wins(None, 0.5)
     assert not monitoring._candidate_wins(0.7, 0.6) and not monitoring._candidate_wins(0.7, None)
+
+
+def test_weekly_extract_as_csv_or_parquet(spark, sf0001, tmp_path):
+    batch = monitoring.new_batch(spark, f"{sf0001}/user_batch.parquet")
+    shuffled = batch.select(*reversed(batch.columns))
+    writers.write_table(shuffled, f"{tmp_path}/user_batch.csv", fmt="csv")
+    as_csv = monitoring.new_batch(spark, f"{tmp_path}/user_batch.csv")
+    assert sorted(as_csv.dtypes) == sorted(batch.dtypes)
+    for rows in (as_csv, readers.read_user_batch(spark, f"{tmp_path}/user_batch.csv")):
+        rows = rows.select(*batch.columns)
+        assert rows.exceptAll(batch).isEmpty() and batch.exceptAll(rows).isEmpty()

@@ -23,6 +23,9 @@ MARKS = re.compile(r"[ \t]{0,3}((?:>[ \t]?)+)")
 #: A line that introduces a quote.
 INTRODUCTION = re.compile(r"(?i)\s*(?:on\b.*\bwrote|.*\b(?:writes|said)):\s*")
 
+#: Turns of a conversation that one task follows up at a time, at most.
+BLOCK_TURNS = 10_000
+
 
 def passages(text: str) -> list[tuple[int, str]]:
     """Runs of lines of one quote level (0: the message's own), with that level."""
@@ -62,20 +65,47 @@ def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["conversation", "turn", "role", "body", "own", "quotes"])
 
 
-def _threads(replies: DataFrame) -> DataFrame:
-    """For each reply the message that began its thread, and its distance; each pass doubles the reach."""
-    reached = materialized(replies.select("conversation", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")))
-    while True:
-        above = reached.select("conversation", F.col("turn").alias("thread"), F.col("thread").alias("above"), F.col("depth").alias("more"))
-        longer = reached.join(above, ["conversation", "thread"], "left")
-        reached = materialized(
-            longer.select("conversation", "turn", F.coalesce("above", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("moved"))
-        )
-        if reached.where("moved").isEmpty():
-            return reached.drop("moved")
+def _climb(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each reply the first message above it that is outside its block or answers nothing, and its distance.
+
+    Rows come sorted by conversation, block and turn, so what a reply answers has been seen before it.
+    """
+    block, above = None, {}
+    for batch in batches:
+        threads, depths = [], []
+        for conversation, number, turn, reply_to in zip(*(batch.column(c).to_pylist() for c in ("conversation", "block", "turn", "reply_to"))):
+            if (conversation, number) != block:
+                block, above = (conversation, number), {}
+            thread, depth = above.get(reply_to, (reply_to, 0))
+            above[turn] = (thread, depth + 1)
+            threads.append(thread)
+            depths.append(depth + 1)
+        columns = [batch.column("conversation"), batch.column("turn"), pa.array(threads, pa.int64()), pa.array(depths, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["conversation", "turn", "thread", "depth"])
+
+
+def _threads(replies: DataFrame, block_turns: int) -> DataFrame:
+    """For each reply the message that began its thread, and its distance.
+
+    Most replies answer a message shortly before them, so blocks of ``block_turns`` turns are
+    followed up first. What is left are the messages that other blocks answer: they alone are
+    joined with each other, and each pass doubles their reach.
+    """
+    blocks = replies.withColumn("block", F.floor(F.col("turn") / block_turns))
+    group = ["conversation", "block"]
+    reached = materialized(blocks.repartition(*group).sortWithinPartitions(*group, "turn").mapInArrow(_climb, "conversation string, turn long, thread long, depth long"))
+    answered = reached.select("conversation", F.col("thread").alias("turn")).distinct()
+    gates = materialized(reached.join(answered, ["conversation", "turn"]).withColumn("moved", F.lit(True)))
+    above = lambda: gates.select("conversation", F.col("turn").alias("thread"), F.col("thread").alias("above"), F.col("depth").alias("more"))
+    further = lambda rows: rows.join(above(), ["conversation", "thread"], "left").select(
+        "conversation", "turn", F.coalesce("above", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("above").isNotNull().alias("moved")
+    )
+    while not gates.where("moved").isEmpty():
+        gates = materialized(further(gates))
+    return further(reached).drop("moved")
 
 
-def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
+def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text", block_turns: int = BLOCK_TURNS) -> DataFrame:
     """One row per message, without its quotes: the conversation, ``thread``, ``depth``, ``turn``, ``role``,
     ``text``, ``reply_to`` and ``n_quotes``. Ordered by the first four columns, every message comes
     after the one that it answers.
@@ -99,7 +129,7 @@ def link_quotations(messages: DataFrame, conversation: str = "conv_id", turn: st
     replies = found.groupBy("conversation", "turn").agg(best.alias("best")).select("conversation", "turn", (-F.col("best.original")).alias("reply_to"))
     replies = materialized(replies)
 
-    placed = parsed.join(replies.join(_threads(replies), ["conversation", "turn"]), ["conversation", "turn"], "left")
+    placed = parsed.join(replies.join(_threads(replies, block_turns), ["conversation", "turn"]), ["conversation", "turn"], "left")
     return placed.select(
         F.col("conversation").cast(kind).alias(conversation),
         F.coalesce("thread", "turn").alias("thread"),

@@ -5,8 +5,9 @@ from churnwise.llm.quotations import link_quotations, passages
 SCHEMA = "conv_id long, turn long, role string, text string, thread string"  # a clashing column
 
 
-def linked(spark, rows):
-    return {(r.conv_id, r.turn): r for r in link_quotations(spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)).collect()}
+def linked(spark, rows, **options):
+    messages = spark.createDataFrame([(*r, "x") for r in rows], SCHEMA)
+    return {(r.conv_id, r.turn): r for r in link_quotations(messages, **options).collect()}
 
 
 def test_nested_levels():
@@ -35,6 +36,20 @@ def test_reply_order(spark):
 
 def test_long_chain_and_empty_table(spark):
     rows = [(7, k, "user", f"> message {k - 1}\nmessage {k}" if k else "message 0") for k in range(40)]
-    got = linked(spark, rows)
-    assert all((r.thread, r.depth) == (0, turn) for (_, turn), r in got.items())
+    for block_turns in (4, 100):
+        got = linked(spark, rows, block_turns=block_turns)
+        assert all((r.thread, r.depth) == (0, turn) for (_, turn), r in got.items())
     assert linked(spark, []) == {}
+
+
+def test_threads_across_blocks(spark):
+    """Each message answers an arbitrary earlier one, or nothing."""
+    answers = {k: (k * k + 3) % k if k % 7 else None for k in range(1, 60)} | {0: None}
+    rows = [(1, k, "user", f"message {k}" if up is None else f"> message {up}\nmessage {k}") for k, up in answers.items()]
+    got = linked(spark, rows, block_turns=5)
+    for turn, above in answers.items():
+        thread, depth = turn, 0
+        while answers[thread] is not None:
+            thread, depth = answers[thread], depth + 1
+        row = got[1, turn]
+        assert (row.thread, row.depth, row.reply_to) == (thread, depth, above)

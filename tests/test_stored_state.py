@@ -9,8 +9,10 @@ from churnwise.operators import scoring, training
 from churnwise.operators.ranks import running_totals
 from churnwise.plans import events, model, monitoring
 from churnwise.plans import scoring as score_plans
+from churnwise.plans import stages as plan_stages
 from churnwise.sources import readers, writers
 from churnwise.sources.keyed_table import KeyedTable
+from churnwise.streaming import jobs
 
 
 @pytest.mark.parametrize("stop_before", ["delete", "rename"])
@@ -100,3 +102,29 @@ def test_weekly_extract_as_csv_or_parquet(spark, sf0001, tmp_path):
     for rows in (as_csv, readers.read_user_batch(spark, f"{tmp_path}/user_batch.csv")):
         rows = rows.select(*batch.columns)
         assert rows.exceptAll(batch).isEmpty() and batch.exceptAll(rows).isEmpty()
+
+
+def test_model_loads_in_a_new_session(spark, sf0001):
+    path = model.trained_bundle(spark, sf0001).path
+    other = spark.newSession()
+    users = other.read.parquet(f"{sf0001}/user_batch.parquet").limit(5)
+    scored = scoring.score(training.load_bundle(other, path), monitoring.aligned_rows(users))
+    assert scored.sparkSession is other and scored.where("churn_prob between 0 and 1").count() == 5
+
+
+def test_month_without_timed_events_is_empty(spark, sf0001, monkeypatch):
+    october = plan_stages.clean_events(spark, sf0001).where(F.col("ts") < monitoring.PERIOD_SPLIT_MS)
+    monkeypatch.setattr(monitoring.stages, "clean_events", lambda *args: october)
+    assert {r.status for r in monitoring.feature_drift_between_periods(spark, sf0001).collect()} == {"empty"}
+
+
+def test_repeated_requests_keep_the_same_row_in_any_batches(spark, tmp_path):
+    """Two made-up deliveries at the same time, one without a user, in one file or in two."""
+    rows = spark.sql("SELECT 1L request_id, TIMESTAMP '2026-12-01 00:00:00' received_at, user_id, '{}' payload FROM VALUES (NULL), ('u1') AS t(user_id)")
+    for files in (1, 2):
+        source = f"{tmp_path}/{files}"
+        for part in [rows] if files == 1 else [rows.where("user_id IS NULL"), rows.where("user_id = 'u1'")]:
+            part.coalesce(1).write.mode("append").parquet(source)
+        query, table = jobs.request_dedup_stream(spark, source, f"{source}-table", f"{source}-checkpoint", max_files=1)
+        jobs.run_to_end(query)
+        assert [r.user_id for r in table.read().collect()] == ["u1"]

@@ -1,17 +1,18 @@
-"""Shards of equal size that keep linked documents together, by balanced label propagation."""
+"""Shards of equal size that keep linked documents together.
+
+Only the sizes of the groups matter for where they find room, so the layout is worked out from the
+number of groups of each size, and every row then finds its place by its rank in order of group.
+"""
 
 from __future__ import annotations
 
+from heapq import heapify, heappop, heappush
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.llm.components import materialized
 
-#: Passes over the linked documents at most; later passes move only what had no room before.
-TURNS = 5
-#: A group of links larger than this part of a shard is cut into several.
-LARGEST_PART = 0.25
-
 
 def _ranked(rows: DataFrame, *order: str) -> DataFrame:
     """``rank`` from 0, without gaps, over all rows: sorted ranges, then each range's first rank."""
@@ -23,63 +24,62 @@ def _ranked(rows: DataFrame, *order: str) -> DataFrame:
     return sorted_rows.withColumn("part", part).join(before, "part").withColumn("rank", F.col("before") + F.col("at").bitwiseAND((1 << 33) - 1)).drop("at", "part", "before")
 
 
-def _propagate(linked: DataFrame, shards: int, capacity: int, turn: int) -> DataFrame:
-    """Move documents to the shard that holds most of their neighbours, as far as it has room."""
-    placed = linked.groupBy("community", "shard").agg(F.count("*").alias("n"))
-    room = placed.groupBy("shard").agg((F.lit(capacity) - F.sum("n")).alias("room"))
-    # a shard without linked documents has no row here and is nobody's neighbour
-    wanted = placed.join(room.where("room > 0"), "shard").groupBy("community").agg(F.max(F.struct("n", -F.col("shard"))).alias("best"))
-    wanted = wanted.select("community", F.col("best.n").alias("best_n"), (-F.col("best.col2")).alias("target"))
-    moves = placed.join(wanted, "community").where("target != shard and (n < best_n or n = best_n and target < shard)")
-    asked = moves.groupBy("target").agg(F.sum("n").alias("asked")).join(room.withColumnRenamed("shard", "target"), "target")
-    moves = moves.join(asked, "target")
-    # what asks for a place beyond the quota is turned away at random, by a fixed hash
-    draw = F.pmod(F.xxhash64("community", "shard", F.lit(turn)), F.lit(1_000_003)) / 1_000_003
-    moves = moves.where(draw * F.col("asked") < F.col("room")).select("community", "shard", "target")
-    return linked.join(moves, ["community", "shard"], "left").withColumn("shard", F.coalesce("target", "shard")).drop("target")
+def _layout(rows: dict[int, int], size: list[int]) -> list[tuple[int, int, int, int]]:
+    """First rank, end, shard and first slot of each stretch of rows that lie together.
 
+    ``rows`` says how many rows are in groups of each size; ranks go by size, then by group. Large
+    groups come first, each on the first shard with room for all of it. If there is none, the
+    emptiest shard is filled and the rest of the group is placed like a smaller one. That fills a
+    shard each time, so there are fewer cuts than shards.
+    """
+    room, stretches, waiting, first = list(size), [], [], 0
+    for copies, n in sorted(rows.items()):
+        waiting.append((-copies, first, n // copies))
+        first += n
+
+    def put(shard: int, first: int, n: int) -> None:
+        stretches.append((first, first + n, shard, size[shard] - room[shard]))
+        room[shard] -= n
 
-def _at(values: list[int], index: Column) -> Column:
-    return F.element_at(F.array(*map(F.lit, values)), index.cast("int") + 1)
+    heapify(waiting)
+    while waiting:
+        copies, first, groups = heappop(waiting)
+        copies = -copies
+        for shard, free in enumerate(room):
+            if whole := min(groups, free // copies):
+                put(shard, first, whole * copies)
+                first, groups = first + whole * copies, groups - whole
+        if groups:
+            shard = max(range(len(room)), key=room.__getitem__)
+            part = room[shard]
+            put(shard, first, part)
+            heappush(waiting, (part - copies, first + part, 1))
+            if groups > 1:
+                heappush(waiting, (-copies, first + copies, groups - 1))
+    return stretches
 
 
-def balanced_shards(docs: DataFrame, link: Column, shards: int, order: str, turns: int = TURNS) -> DataFrame:
+def balanced_shards(docs: DataFrame, link: Column, shards: int, order: str) -> DataFrame:
     """All rows and columns of ``docs`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, its place in
     the shard, from 0 without gaps. Shards differ by one row at most.
 
-    Rows with equal ``link`` (not null) are neighbours. They start on shards given by a hash and
-    then move, pass by pass, to the shard that holds most of their neighbours. A shard accepts no
-    more linked rows than its capacity. A group that no shard can hold is cut into parts first.
-    Rows without neighbours fill what room is left, so that sizes come out even. ``order`` is an
-    integer column that settles ties; null comes first, and rows that repeat it are told apart
-    arbitrarily but once. An empty table gives an empty table.
+    Rows with equal ``link`` (not null) form a group and lie side by side on one shard. A group is cut
+    only if no shard has room for all of it when its turn comes, the largest first. Rows without a
+    group fill what room is left. ``order`` is an integer column that settles ties; null comes first,
+    and rows that repeat it are told apart arbitrarily but once. An empty table gives an empty table.
     """
     rows = materialized(docs.withColumn("link", link))
-    total = rows.count()
-    capacity = -(-total // shards) or 1
     groups = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("copies")).where("copies > 1")
-    part = F.pmod(F.xxhash64(order, F.lit("part")), F.ceil(F.col("copies") / max(1, int(capacity * LARGEST_PART))))
-    known = rows.join(groups, "link", "left").withColumn("community", F.when(F.col("copies").isNotNull(), F.xxhash64("link", part))).drop("link", "copies")
-    known = materialized(known.withColumn("shard", F.when(F.col("community").isNotNull(), F.pmod(F.xxhash64(order), F.lit(shards)).cast("int"))))
-    linked, alone = known.where("community is not null"), known.where("community is null").withColumn("shard", F.lit(shards))
-    for turn in range(turns):
-        linked = materialized(_propagate(linked, shards, capacity, turn))
-
-    # exact sizes: linked rows beyond a shard's size and all others fill the shards with room, in order of rank
-    ranked = materialized(_ranked(linked.unionByName(alone), "shard", "community", order))
-    count = {r.shard: r.n for r in ranked.groupBy("shard").agg(F.count("*").alias("n")).collect()}
-    size = [total // shards + (s < total % shards) for s in range(shards)]
-    held = [count.get(s, 0) for s in range(shards)]
-    first, spare_before, room_before = [0], [0], [0]
-    for s in range(shards):
-        first.append(first[-1] + held[s])
-        spare_before.append(spare_before[-1] + max(0, held[s] - size[s]))
-        room_before.append(room_before[-1] + max(0, size[s] - held[s]))
-    place = F.col("rank") - _at(first, F.col("shard"))
-    limit = _at([*size, 0], F.col("shard"))
-    spare = place - limit + _at(spare_before, F.col("shard"))
-    ranked = ranked.withColumns({"place": place, "spare": F.when(place >= limit, spare)})
-    to = F.size(F.filter(F.array(*map(F.lit, room_before[1:])), lambda end: end <= F.col("spare")))
-    ranked = ranked.withColumn("to", F.when(F.col("spare").isNotNull(), to))
-    filled = _at([min(h, n) for h, n in zip(held, size)], F.col("to")) + F.col("spare") - _at(room_before, F.col("to"))
-    return ranked.withColumns({"slot": F.coalesce(filled, "place").cast("long"), "shard": F.coalesce("to", "shard").cast("int")}).drop("rank", "place", "spare", "to", "community")
+    known = rows.join(groups, "link", "left").withColumns({"link": F.when(F.col("copies").isNotNull(), F.col("link")), "copies": F.coalesce("copies", F.lit(1))})
+    ranked = _ranked(known, "copies", "link", order)
+    count = {r.copies: r.n for r in ranked.groupBy("copies").agg(F.count("*").alias("n")).collect()}
+    total = sum(count.values())
+    stretches = _layout(count, [total // shards + (s < total % shards) for s in range(shards)])
+
+    # a row looks only at the stretches that touch its block of ranks
+    width = total // shards + 1
+    touched = [(block, *stretch) for stretch in stretches for block in range(stretch[0] // width, (stretch[1] - 1) // width + 1)]
+    places = docs.sparkSession.createDataFrame(touched, "block long, first long, end long, shard int, first_slot long")
+    ranked = ranked.withColumn("block", F.floor(F.col("rank") / width))
+    placed = ranked.join(F.broadcast(places), "block").where("rank >= first and rank < end")
+    return placed.withColumn("slot", F.col("first_slot") + F.col("rank") - F.col("first")).select(*docs.columns, "shard", "slot")

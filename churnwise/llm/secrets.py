@@ -2,10 +2,10 @@
 
 Assignments to password-like names, cloud access keys and long hexadecimal strings are reported
 wherever they stand. A credential often comes in several parts, each of which looks harmless: an
-identifier (user name, client or account id), a secret (a random-looking string) and an endpoint
-(a URL or host setting). Each text is cut into scopes at blank lines, and a scope's parts are joined
-by distance. A weak secret is reported if an identifier or endpoint lies within reach, and then those
-parts are reported with it.
+identifier (user name, client or account id), a secret (a random-looking string, or the value of a
+name like DB_PASS) and an endpoint (a URL or host setting). Each text is cut into scopes at blank
+lines, and a scope's parts are joined by distance. A weak secret is reported if an identifier or
+endpoint lies within reach, and then those parts are reported with it.
 """
 
 from __future__ import annotations
@@ -31,9 +31,11 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 
 #: Parts of a credential that mean little alone.
-IDENTIFIER = re.compile(r"""(?ai:\b(?:user(?:name)?|login|client_?id|account(?:_?id)?)["']?\x20*[:=]\x20*["']?[\w.@+-]{2,})""")
-ENDPOINT = re.compile(r"""(?ai:\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+|\b(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.-]{3,})""")
-WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+IDENTIFIER = re.compile(r"""(?ai:(?<![A-Z0-9])(?:user(?:name)?|login|client_?id|account(?:_?id)?)["']?\x20*[:=]\x20*["']?[\w.@+-]{2,})""")
+ENDPOINT = re.compile(r"""(?ai:\b(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s"'<>]+|(?<![A-Z0-9])(?:host|endpoint|server)["']?\x20*[:=]\x20*["']?[\w.-]{3,})""")
+WEAK_SECRET = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+#: A key-like name, if it is one, and the value that it or a password-like name has. References to variables don't count.
+NAMED_SECRET = re.compile(r"""(?ai:(?<![A-Z0-9])(?:pass(?:word|wd|phrase|code)?|pwd|(secret|token|(?:access|account|private|secret)?_?key))["']?\x20*[:=]\x20*["']?(?!\$[{(]|\{\{)([^\s"'<>,;&]{3,}))""")
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 
 Span = tuple[str, int, int]
@@ -63,6 +65,11 @@ def linked_spans(text: str, certain: list[Span], reach: int = REACH) -> list[Spa
     taken = sorted((a, b) for _, a, b in certain)
     free = lambda a, b: not any(x < b and a < y for x, y in taken[max(0, bisect_left(taken, (a, a)) - 1) : bisect_left(taken, (b, b))])
     weak = [m.span() for m in WEAK_SECRET.finditer(text) if free(*m.span()) and _random_looking(m[0])]
+    lower = text.lower()
+    if any(x in lower for x in ("pass", "pwd", "secret", "token", "key")):
+        taken = sorted(taken + weak)
+        # keys and tokens have a digit, unlike the words that often follow such names
+        weak += [m.span(2) for m in NAMED_SECRET.finditer(text) if free(*m.span(2)) and (not m[1] or re.search("[0-9]", m[2]))]
     if not weak:
         return []
     parts = sorted((*m.span(), kind) for kind, p in (("identifier", IDENTIFIER), ("endpoint", ENDPOINT)) for m in p.finditer(text))

@@ -3,8 +3,8 @@
 The probability of a token is a mixture of three estimates: how often it followed the token before
 it, how often it occurs, and one share for each known type. The mixture's weights depend on how often
 the token before was seen (one bucket for each power of two). They are learned by expectation-
-maximisation on held-out counts: for a fixed eighth of the corpus, each token is judged by the
-counts of everything but itself.
+maximisation on held-out counts: each token of the training documents is judged by the counts of
+everything but itself.
 
 Counts come from all training documents. A token table would have one row for each word of the
 corpus, so the shuffles move sorted arrays instead: documents fall into blocks of bounded size by a
@@ -28,8 +28,6 @@ from churnwise.llm.words import SPACED, mix, text_slices, word_hashes
 
 #: Text of one block.
 BLOCK_BYTES = 8 << 20
-#: Every so many blocks one is held out for the weights.
-HELD_OUT = 8
 #: The token at the end of each text; also the context of the next text's first word.
 END = np.uint64(0xE4D0_5EA1_ED70_4E4D)
 BUCKETS, BINS = 24, 48  # context frequencies by powers of two; probabilities by quarters of a decade
@@ -181,6 +179,18 @@ def _score(texts: pa.Table, answers: pa.Table, weights: np.ndarray, types: int,
     return pa.table([texts.column("id"), pa.array(np.diff(tokens.first)), pa.array(add(own > 0).astype(np.int64)), pa.array([total] * texts.num_rows, pa.int64()), pa.array(base), pa.array(add(np.log10(p)))], schema)
 
 
+def _stored_by_block(rows: DataFrame, partitions: int) -> DataFrame:
+    """The same rows, written so that grouping them by block needs no further shuffle. Adaptive plans
+    don't tell how their rows are dealt, so this one is made without."""
+    conf, name = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
+    adaptive = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return materialized(rows.repartition(partitions, "block"))
+    finally:
+        conf.set(name, adaptive)
+
+
 def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row per row of ``docs``: the id, ``n_tokens``, ``n_known`` (tokens that the training texts have),
     ``train_tokens`` (all tokens of the training texts), ``base_score`` and ``score``.
@@ -194,23 +204,24 @@ def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text:
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
     blocks = int((texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes) + 1
-    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // 8)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranges = max(partitions, blocks // 8)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
     kind = texts.schema["id"].dataType
-    texts = texts.mapInArrow(_compressed, f"id {kind.simpleString()}, text binary, learned boolean, block int")
+    texts = _stored_by_block(texts.mapInArrow(_compressed, f"id {kind.simpleString()}, text binary, learned boolean, block int"), partitions)
 
     counted = texts.groupBy("block").applyInArrow(lambda table: _count_block(table, ranges), COUNTS)
-    answers = materialized(counted.groupBy("part").applyInArrow(lambda table: _add_up(table), ANSWERS))
+    answers = _stored_by_block(counted.groupBy("part").applyInArrow(lambda table: _add_up(table), ANSWERS), partitions)
     corpus = answers.where("block < 0").agg(F.sum("types"), F.sum("tokens")).first()
     types, total = corpus[0] or 0, corpus[1] or 0
     answers = answers.where("block >= 0").select("block", "part", "word_n", "pair_n")
 
-    held = [x.where(F.col("block") % HELD_OUT == 0).groupBy("block") for x in (texts, answers)]
-    seen = held[0].cogroup(held[1]).applyInArrow(lambda a, b: _held_out_counts(a, b, total), "kind int, n long").groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
+    blocks_and_answers = texts.groupBy("block").cogroup(answers.groupBy("block"))
+    seen = blocks_and_answers.applyInArrow(lambda a, b: _held_out_counts(a, b, total), "kind int, n long").groupBy("kind").agg(F.sum("n").alias("n")).toPandas()
     weights = learn_weights(seen.kind.to_numpy(np.int64), seen.n.to_numpy(float), types)
 
     schema = pa.schema([("id", to_arrow_type(kind)), ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("train_tokens", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64())])
-    scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
+    scored = blocks_and_answers.applyInArrow(
         lambda a, b: _score(a, b, weights, types, total, schema),
         f"id {kind.simpleString()}, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )

@@ -1,6 +1,6 @@
 """Licence notices in texts, found by their rarest words.
 
-For each notice in NOTICES an index holds its rarest words, as counted over all documents, with their
+For each notice an index holds its rarest words, as counted over all documents, with their
 positions. Where such words stand in a document, the difference between the two positions says where
 the whole notice would start. Places on which several rare words agree are checked: the notice's
 mandatory phrase must stand there word for word.
@@ -8,7 +8,7 @@ mandatory phrase must stand there word for word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,17 +18,33 @@ from pyspark.sql import functions as F
 from churnwise.llm.components import schema_with
 from churnwise.llm.words import ALNUM, owners, text_slices, word_hashes
 
-#: Label, notice and its mandatory phrase, in lower-case words.
-NOTICES = (
+#: Label, notice and its mandatory phrase, which is part of it, in lower-case words.
+Notice = tuple[str, str, str]
+NOTICES: tuple[Notice, ...] = (
+    ("0bsd", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted the software is provided as is", "with or without fee is hereby granted the software is provided"),
+    ("agpl", "you can redistribute it and or modify it under the terms of the gnu affero general public license", "gnu affero general public license"),
     ("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted", "redistribution and use in source and binary forms"),
+    ("bsl-1.0", "distributed under the boost software license version 1 0", "boost software license"),
+    ("cc0", "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work", "waived all copyright and related or neighboring rights"),
+    ("cc0", "released under cc0 1 0 universal", "cc0 1 0"),
     ("cc-by", "this work is licensed under a creative commons attribution 4 0 international license", "creative commons attribution"),
     ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
+    ("cc-by-nc", "this work is licensed under a creative commons attribution noncommercial 4 0 international license", "creative commons attribution noncommercial"),
+    ("cc-by-nd", "this work is licensed under a creative commons attribution noderivatives 4 0 international license", "creative commons attribution noderivatives"),
+    ("cc-by-nd", "licensed under cc by nd 4 0", "cc by nd"),
+    ("cc-by-sa", "this work is licensed under a creative commons attribution sharealike 4 0 international license", "creative commons attribution sharealike"),
+    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
+    ("epl", "this program and the accompanying materials are made available under the terms of the eclipse public license", "eclipse public license"),
     ("gpl-3.0", "this work is licensed under the gnu general public license version 3", "gnu general public license version 3"),
     ("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license", "terms of the gnu general public license"),
+    ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice", "with or without fee is hereby granted provided that the above copyright notice"),
+    ("lgpl", "you can redistribute it and or modify it under the terms of the gnu lesser general public license", "gnu lesser general public license"),
     ("mit", "released under the mit license", "mit license"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software", "permission is hereby granted free of charge"),
     ("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0", "mozilla public license"),
+    ("unlicense", "this is free and unencumbered software released into the public domain", "free and unencumbered software released into the public domain"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages", "in no event will the authors be held liable for any damages"),
 )
 #: Phrases that count wherever they stand.
 PHRASES = (("cc-by", "cc by"), ("gpl", "general public license"), ("reserved", "all rights reserved"))
@@ -50,9 +66,10 @@ def _stands(words: np.ndarray, phrase: np.ndarray, at: np.ndarray) -> np.ndarray
 
 
 class NoticeIndex:
-    def __init__(self, documents: dict[int, int]):
+    def __init__(self, documents: dict[int, int], notices: Sequence[Notice]):
         """``documents``: in how many documents each word (by its hash) occurs."""
-        self.notices, self.mandatory = _hashes(n for _, n, _ in NOTICES), _hashes(p for *_, p in NOTICES)
+        self.labels = [label for label, *_ in notices]
+        self.notices, self.mandatory = _hashes(n for _, n, _ in notices), _hashes(p for *_, p in notices)
         self.offset = [next(k for k in range(len(n)) if _stands(n, p, np.array([k]))[0]) for n, p in zip(self.notices, self.mandatory)]
         self.phrases = _hashes(p for _, p in PHRASES)
         postings = []
@@ -107,9 +124,9 @@ class NoticeIndex:
         return text[order], number[order], start[order]
 
 
-def _count_words(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
+def _count_words(batches: Iterable[pa.RecordBatch], text: str, notices: Sequence[Notice]) -> Iterator[pa.RecordBatch]:
     """In how many texts of the partition each word of the notices occurs."""
-    wanted = np.unique(np.concatenate(_hashes(n for _, n, _ in NOTICES)))
+    wanted = np.unique(np.concatenate(_hashes(n for _, n, _ in notices)))
     maybe = np.zeros(1 << 16, bool)
     maybe[wanted >> np.uint64(48)] = True
     count = np.zeros(len(wanted), np.int64)
@@ -133,7 +150,7 @@ def _find(batches: Iterable[pa.RecordBatch], text: str, index: NoticeIndex) -> I
             phrases.setdefault(t, []).append({"label": PHRASES[number][0], "word": start})
         notices: dict[int, dict] = {}
         for t, number, share in zip(*(x.tolist() for x in index.notices_in(words, first))):
-            own, label = notices.setdefault(t, {}), NOTICES[number][0]
+            own, label = notices.setdefault(t, {}), index.labels[number]
             own[label] = max(share, own.get(label, 0))
         rows = range(batch.num_rows)
         added = [
@@ -144,16 +161,16 @@ def _find(batches: Iterable[pa.RecordBatch], text: str, index: NoticeIndex) -> I
         yield pa.RecordBatch.from_arrays([*batch.columns, pa.StructArray.from_arrays(added, ["n_words", "phrases", "notices"])], [*batch.schema.names, "licenses"])
 
 
-def find_licenses(docs: DataFrame, text: str = "text") -> DataFrame:
+def find_licenses(docs: DataFrame, text: str = "text", notices: Sequence[Notice] = NOTICES) -> DataFrame:
     """All rows and columns with ``licenses``: ``n_words``, ``phrases`` (label and word position of every
-    place where one of PHRASES stands) and ``notices`` (label of each notice found, and the largest
+    place where one of PHRASES stands) and ``notices`` (label of each of ``notices`` found, and the largest
     share of its words that stand at their place).
 
     Words are compared in lower case (A-Z only). Null and empty texts have no words. A column named
     ``licenses`` must not exist yet.
     """
-    counts = docs.select(text).mapInArrow(lambda batches: _count_words(batches, text), "word long, n long")
+    counts = docs.select(text).mapInArrow(lambda batches: _count_words(batches, text, notices), "word long, n long")
     documents = {r.word % 2**64: r.n for r in counts.groupBy("word").agg(F.sum("n").alias("n")).collect()}
-    index = NoticeIndex(documents)
+    index = NoticeIndex(documents, notices)
     kind = "struct<n_words:long,phrases:array<struct<label:string,word:long>>,notices:array<struct<label:string,share:double>>>"
     return docs.mapInArrow(lambda batches: _find(batches, text, index), schema_with(docs, "licenses", kind))

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from churnwise.llm.alignment import align_tokenizers, count_links
 from churnwise.llm.bpe import decode_tokens, encode_texts
 from churnwise.llm.decontamination import find_benchmark_passages
 from churnwise.llm.exact_dedup import exact_duplicates, normal_text
 from churnwise.llm.language_model import score_texts
 from churnwise.llm.licenses import find_licenses
 from churnwise.llm.near_dedup import near_duplicates
+from churnwise.llm.quality import judge_quality, learn_ngrams
 from churnwise.llm.secrets import find_secrets
 from churnwise.llm.sharding import balanced_shards
 from churnwise.llm.toxicity import score_toxicity, train_toxicity
@@ -18,6 +20,8 @@ from churnwise.llm.toxicity import score_toxicity, train_toxicity
 #: Share of a document's words, as one in so many, from which on benchmark passages count as contamination.
 CONTAMINATED_ONE_IN = 20
 SHARDS = 40
+#: Documents labelled as good that the quality model learns from.
+TRUSTED_ROWS = 20_000
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,3 +119,20 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = score_texts(documents(spark, data_dir), fold("doc_id", 7) != 2)
     held_out = (fold("doc_id", 7) == 2).alias("held_out")
     return scored.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document how the tokens of two tokenizers match, and how usual its links are in the corpus."""
+    aligned = align_tokenizers(documents(spark, data_dir).select("doc_id", "text")).select("doc_id", "alignment.*")
+    digest = F.when(F.length("groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = count_links(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest.alias("groups_sha256"), "links"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "link_counts.*", "groups_sha256")
+
+
+def text_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality measures of every document, and whether it stays by rules and by n-grams of trusted documents."""
+    docs, labels = documents(spark, data_dir).select("doc_id", "text"), spark.read.parquet(f"{data_dir}/labels.parquet")
+    # a bounded number of ids, so it can go to every task
+    good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_ROWS)
+    marked = docs.join(F.broadcast(good.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    return judge_quality(docs, learn_ngrams(marked, F.col("trusted")))

@@ -98,6 +98,23 @@ def duplicate_count(normalized: DataFrame) -> DataFrame:
     )
 
 
+def presence_of_events(normalized: DataFrame, columns: list[str], left: str, right: str) -> DataFrame:
+    """Compare two exports event by event: ``presence, n_events, n_clean_rows, n_users``.
+
+    ``normalized`` has a column ``source`` naming the export. An event is a distinct combination of
+    ``columns``, nulls equal; its presence is 'both', '<left>_only' or '<right>_only'. Repeated rows
+    change nothing. The rows are dealt once, by when and where an event happened, and both groupings
+    use that.
+    """
+    dealt = normalized.repartition("userId", "ts", "sessionId", "itemInSession")
+    in_export = lambda name: F.max(F.col("source") == name)
+    rows = dealt.groupBy(*[c for c in normalized.columns if c != "source"]).agg(in_export(left).alias("in_left"), in_export(right).alias("in_right"))
+    events = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"), F.max("in_left").alias("in_left"), F.max("in_right").alias("in_right"))
+    presence = F.when(F.col("in_left") & F.col("in_right"), "both").when(F.col("in_left"), f"{left}_only").otherwise(f"{right}_only")
+    per_user = events.groupBy(presence.alias("presence"), "userId").agg(F.count(F.lit(1)).alias("n"), F.sum("n_rows").alias("n_rows"))
+    return per_user.groupBy("presence").agg(F.sum("n").alias("n_events"), F.sum("n_rows").alias("n_clean_rows"), F.count(F.lit(1)).alias("n_users"))
+
+
 def first_per_key(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
     """Per key, the row with the smallest values of ``order_by`` (ascending, nulls last).
 

@@ -33,7 +33,7 @@ def parsed(df: DataFrame, payload: str = "payload") -> DataFrame:
     # The parser ignores what follows a value. As the first of two array items, a body must end where its value ends.
     pair = F.try_parse_json(F.concat(F.lit("["), F.col(payload), F.lit(f',"{_END}"]')))
     alone = F.try_variant_get(pair, "$[1]", "string") == F.lit(_END)
-    with_v = df.withColumn("__v", F.when(alone, F.try_parse_json(F.col(payload))))
+    with_v = df.withColumn("__v", F.when(alone, F.try_variant_get(pair, "$[0]", "variant")))
     kind = (
         F.when(F.col("__v").isNull(), F.lit("malformed"))
         .when(F.schema_of_variant(F.col("__v")).startswith("OBJECT<"), F.lit("object"))

@@ -7,17 +7,15 @@ ranking quality and calibration; they also feed the current-state table.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.functions.columns import monday_of
+from churnwise.operators.cleaning import first_per_key
 from churnwise.operators.evaluation import apply_threshold, binary_metrics, roc_auc
 from churnwise.plans import stages
 from churnwise.session import ensure_utc
 from churnwise.sources import readers
-from churnwise.sources.keyed_table import KeyedTable
 
 SCORED_ROWS_SQL = "SELECT * FROM user_batch WHERE churn_score IS NOT NULL AND churn IS NOT NULL"
 
@@ -123,17 +121,11 @@ def score_calibration_by_decile(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def latest_user_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply each weekly extract, in week order, as an upsert into the current-state table."""
-    ensure_utc(spark)
+    """The most recent extract of each user; of equally recent ones, that with the smallest values.
+
+    Each user's rows are reduced before the shuffle, so this costs one pass whatever the number of weeks.
+    """
     batch = _batch(spark, data_dir)
     rest = [c for c in batch.columns if c not in ("userId", "extracted_at")]
-    keyed = batch.withColumn("__neg_at", -F.unix_micros(F.col("extracted_at")))
-    path = stages.Workspace.of(spark, data_dir).path(f"current_user_extract-{uuid.uuid4().hex[:8]}")
-    table = KeyedTable(spark, path, ["userId"], ["__neg_at", *rest])
-    monday = monday_of(F.col("extracted_at"))
-    for (week,) in batch.select(monday.alias("week")).distinct().orderBy(F.asc_nulls_first("week")).collect():
-        # A plain range on the column, so that the scan skips the other weeks' row groups.
-        start, end = F.lit(week).cast("timestamp"), F.date_add(F.lit(week), 7).cast("timestamp")
-        at = F.col("extracted_at")
-        table.upsert(keyed.filter(at.isNull() if week is None else (at >= start) & (at < end)))
-    return table.read().drop("__neg_at")
+    latest_first = batch.withColumn("__at", -F.unix_micros(F.col("extracted_at")))
+    return first_per_key(latest_first, ["userId"], ["__at", *rest]).drop("__at")

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from churnwise.config import FEATURES
 from churnwise.operators import scoring
+from churnwise.operators.asof import join_next
+from churnwise.operators.evaluation import binary_metrics, roc_auc
 from churnwise.plans import model, stages
+from churnwise.session import ensure_utc
 from churnwise.sources import readers, writers
 
 _KEEP = ["request_id", "received_at", "user_id"]
@@ -45,6 +48,32 @@ def churn_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.with_verdict(scored_requests(spark, data_dir)).select("request_id", "churn_prob", "verdict", "pct")
 
 
+def served_score_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day, how well the scores given to signed-in users foretold what the next extract says of them.
+
+    A request's outcome is the label in the user's first extract after it, so it counts once however many
+    extracts follow. Requests of users without a later extract are counted but not judged.
+    """
+    ensure_utc(spark)
+    scored = scored_requests(spark, data_dir).filter(F.col("user_id").isNotNull())
+    extracts = readers.read_user_batch(spark, stages.Inputs.of(spark, data_dir).user_batch).filter(F.col("churn").isNotNull())
+    labels = extracts.groupBy("userId", "extracted_at").agg(F.max("churn").alias("churn"))
+    return daily_outcomes(join_next(scored.select("user_id", "received_at", "churn_pred", "churn_prob"), labels, ("user_id", "userId"), ("received_at", "extracted_at")))
+
+
+def daily_outcomes(matched: DataFrame) -> DataFrame:
+    """Per UTC date of ``received_at``: requests, those with an outcome (``next.churn``), and how good the scores were."""
+    rows = matched.select(F.to_date("received_at").alias("day"), "churn_pred", "churn_prob", F.col("next.churn").alias("churn"))
+    known = rows.filter(F.col("churn").isNotNull())
+    sizes = rows.groupBy("day").agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count("churn").alias("n_labelled"), F.count_if(F.col("churn") == 1).alias("n_churned")
+    )
+    rates = binary_metrics(known, "churn", "churn_pred", by=["day"]).select("day", "precision", "recall")
+    auc = roc_auc(known, "churn", "churn_prob", by=["day"]).select("day", "roc_auc")
+    joined = sizes.join(rates, "day", "left").join(auc, "day", "left")
+    return joined.na.fill(0.0, ["precision", "recall"]).select("day", "n_scored", "n_labelled", "n_churned", "precision", "recall", "roc_auc")
+
+
 def latest_scores(scored: DataFrame) -> DataFrame:
     """One score per signed-in user: latest received_at, then the larger request id."""
     from churnwise.operators.cleaning import first_per_key

@@ -10,9 +10,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from churnwise.config import FEATURES
+from churnwise.operators import drift
 from churnwise.plans import model, stages
 from churnwise.session import ensure_utc
+from churnwise.sources.batches import BatchTable
 from churnwise.streaming import jobs
 
 
@@ -40,7 +44,7 @@ def stream_user_activity_totals(spark: SparkSession, data_dir: str, run_dir: str
     sink = _clean_stream_into(spark, data_dir, run)
     query, table = jobs.activity_totals_stream(spark, sink, f"{run}/totals", f"{run}/ckpt/totals")
     jobs.run_to_end(query)
-    return table.read().drop("__order")
+    return table.read()
 
 
 def stream_hourly_page_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -49,7 +53,7 @@ def stream_hourly_page_counts(spark: SparkSession, data_dir: str, run_dir: str |
     sink = _clean_stream_into(spark, data_dir, run)
     query, table = jobs.hourly_page_counts_stream(spark, sink, f"{run}/hourly", f"{run}/ckpt/hourly")
     jobs.run_to_end(query)
-    return table.read().drop("__order")
+    return table.read()
 
 
 def stream_silent_users(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -57,7 +61,7 @@ def stream_silent_users(spark: SparkSession, data_dir: str, run_dir: str | None
     sink = _clean_stream_into(spark, data_dir, run)
     query, table = jobs.last_seen_stream(spark, sink, f"{run}/last_seen", f"{run}/ckpt/last_seen")
     jobs.run_to_end(query)
-    return jobs.silent_users(table.read().drop("__order"))
+    return jobs.silent_users(table.read())
 
 
 def stream_request_dedup(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
@@ -93,3 +97,24 @@ def upsert_latest_user_scores(spark: SparkSession, data_dir: str, run_dir: str |
     query, table = jobs.latest_score_upserts(spark, sink, f"{run}/latest", f"{run}/ckpt/latest")
     jobs.run_to_end(query)
     return table.read().select("user_id", "request_id", "received_at", "churn_pred", "churn_prob")
+
+
+def score_drift(spark: SparkSession, data_dir: str, table: BatchTable) -> DataFrame:
+    """Drift of each hour's requests so far against the training users; callable while the stream runs."""
+    ensure_utc(spark)
+    counts = table.all_rows()
+    if counts is None:
+        counts = spark.createDataFrame([], "hour TIMESTAMP, feature STRING, value DOUBLE, n BIGINT")
+    counts = counts.groupBy("hour", "feature", "value").agg(F.sum("n").alias("c_new"))
+    report = drift.drift_of_counts(stages.user_table(spark, data_dir), counts, list(FEATURES), ["hour"])
+    return report.select("hour", "feature", "n_old", "n_new", "statistic", "p_value", "drifted")
+
+
+def stream_score_drift(spark: SparkSession, data_dir: str, run_dir: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Drift of the features in streamed scoring requests, for each hour of arrival."""
+    ensure_utc(spark)
+    run = _run_dir(spark, data_dir, "score_drift", run_dir)
+    requests = stages.Inputs.of(spark, data_dir).score_requests
+    query, table = jobs.request_values_stream(spark, requests, f"{run}/values", f"{run}/ckpt/values", max_files)
+    jobs.run_to_end(query)
+    return score_drift(spark, data_dir, table)

@@ -3,8 +3,8 @@ de-duplication, quiet users and request scoring.
 
 Every job takes its source paths, a sink and a checkpoint folder. File sinks
 are exactly-once through the checkpoint; keyed results are kept in a
-``KeyedTable`` whose versions are numbered by micro-batch id, so a replayed
-batch after a restart changes nothing. ``run_to_end`` drives a job over all
+``BatchTable`` with a partition for each micro-batch, so a replayed batch
+after a restart changes nothing. ``run_to_end`` drives a job over all
 available input (``availableNow``) and returns; the same job definitions run
 continuously with any other trigger.
 """
@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from churnwise.functions.columns import MS_PER_DAY, instant_from_ms
 from churnwise.operators import cleaning, scoring, training
 from churnwise.sources import readers, storage
-from churnwise.sources.keyed_table import KeyedTable
+from churnwise.sources.batches import BatchTable
 from churnwise.sources.schemas import EVENT_SCHEMA, MINI_EVENT_SCHEMA, SCORE_REQUEST_SCHEMA
 
 
@@ -51,12 +51,9 @@ def _file_sink(df: DataFrame, sink: str, checkpoint: str, available_now: bool =
 
 
 def _keyed_sink(
-    df: DataFrame, table: KeyedTable, checkpoint: str, output_mode: str = "update", available_now: bool = True
+    df: DataFrame, table: BatchTable, checkpoint: str, output_mode: str = "update", available_now: bool = True
 ) -> StreamingQuery:
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, version=batch_id)
-
-    writer = df.writeStream.outputMode(output_mode).foreachBatch(upsert).option("checkpointLocation", checkpoint)
+    writer = df.writeStream.outputMode(output_mode).foreachBatch(table.add).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -114,8 +111,8 @@ def _clean_source(spark: SparkSession, clean_sink: str, max_files: int | None =
 def activity_totals_stream(
     spark: SparkSession, clean_sink: str, table_path: str, checkpoint: str, song_page: str = "NextSong",
     available_now: bool = True, max_files: int | None = None,
-) -> tuple[StreamingQuery, KeyedTable]:
-    """Running per-user totals over the clean stream, upserted into a keyed table (largest totals win)."""
+) -> tuple[StreamingQuery, BatchTable]:
+    """Running per-user totals over the clean stream, upserted into a table (a user's latest totals count)."""
     events = _clean_source(spark, clean_sink, max_files)
     is_song = F.col("page") == F.lit(song_page)
     totals = events.groupBy("userId").agg(
@@ -125,32 +122,31 @@ def activity_totals_stream(
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
-    table = KeyedTable(spark, table_path, ["userId"], ["__order"])
-    stamped = totals.withColumn("__order", -F.col("n_events"))
-    return _keyed_sink(stamped, table, checkpoint, available_now=available_now), table
+    table = BatchTable(spark, table_path, ("userId",))
+    return _keyed_sink(totals, table, checkpoint, available_now=available_now), table
 
 
 def hourly_page_counts_stream(
     spark: SparkSession, clean_sink: str, table_path: str, checkpoint: str, lateness: str = "10 days",
     available_now: bool = True, max_files: int | None = None,
-) -> tuple[StreamingQuery, KeyedTable]:
+) -> tuple[StreamingQuery, BatchTable]:
     """Events per page in hourly event-time windows; rows up to ``lateness`` behind still count."""
     events = _clean_source(spark, clean_sink, max_files).filter(F.col("ts").isNotNull())
     timed = events.withColumn("event_time", instant_from_ms("ts")).withWatermark("event_time", lateness)
     counts = timed.groupBy(F.window("event_time", "1 hour").alias("w"), "page").agg(F.count(F.lit(1)).alias("n_events"))
-    out = counts.select(F.col("w.start").alias("window_start"), "page", "n_events", (-F.col("n_events")).alias("__order"))
-    table = KeyedTable(spark, table_path, ["window_start", "page"], ["__order"])
+    out = counts.select(F.col("w.start").alias("window_start"), "page", "n_events")
+    table = BatchTable(spark, table_path, ("window_start", "page"))
     return _keyed_sink(out, table, checkpoint, available_now=available_now), table
 
 
 def last_seen_stream(
     spark: SparkSession, clean_sink: str, table_path: str, checkpoint: str, available_now: bool = True,
     max_files: int | None = None,
-) -> tuple[StreamingQuery, KeyedTable]:
+) -> tuple[StreamingQuery, BatchTable]:
     """Latest event time per user, kept in a keyed table."""
     events = _clean_source(spark, clean_sink, max_files).filter(F.col("ts").isNotNull())
-    last = events.groupBy("userId").agg(F.max("ts").alias("last_ts")).withColumn("__order", -F.col("last_ts"))
-    table = KeyedTable(spark, table_path, ["userId"], ["__order"])
+    last = events.groupBy("userId").agg(F.max("ts").alias("last_ts"))
+    table = BatchTable(spark, table_path, ("userId",))
     return _keyed_sink(last, table, checkpoint, available_now=available_now), table
 
 
@@ -168,19 +164,19 @@ def silent_users(last_seen: DataFrame, quiet_ms: int = 7 * MS_PER_DAY) -> DataFr
 # ---------------------------------------------------------------- scoring request streams
 
 def _nulls_last(*columns: str) -> Column:
-    """A struct of the columns that sorts missing values last, as the keyed tables do."""
+    """A struct of the columns that sorts missing values last."""
     return F.struct(*(part for c in columns for part in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))))
 
 
 def request_dedup_stream(
     spark: SparkSession, requests: str, table_path: str, checkpoint: str, max_files: int | None = None,
     available_now: bool = True,
-) -> tuple[StreamingQuery, KeyedTable]:
+) -> tuple[StreamingQuery, BatchTable]:
     """One row per request id: the earliest delivery (whatever the arrival order)."""
     stream = _source(spark, requests, SCORE_REQUEST_SCHEMA, max_files)
     first = stream.groupBy("request_id").agg(F.min(_nulls_last("received_at", "user_id", "payload")).alias("r"))
     out = first.select("request_id", "r.received_at", "r.user_id", "r.payload")
-    table = KeyedTable(spark, table_path, ["request_id"], ["received_at", "user_id", "payload"])
+    table = BatchTable(spark, table_path, ("request_id",))
     return _keyed_sink(out, table, checkpoint, available_now=available_now), table
 
 
@@ -211,7 +207,7 @@ def score_request_stream(
 
 def latest_score_upserts(
     spark: SparkSession, scores_sink: str, table_path: str, checkpoint: str, available_now: bool = True
-) -> tuple[StreamingQuery, KeyedTable]:
+) -> tuple[StreamingQuery, BatchTable]:
     """Keep one current score per signed-in user: latest received_at, then larger request_id."""
     schema = "request_id LONG, received_at TIMESTAMP, user_id STRING, churn_pred INT, churn_prob DOUBLE"
     scores = spark.readStream.schema(schema).parquet(scores_sink).filter(F.col("user_id").isNotNull())
@@ -219,7 +215,26 @@ def latest_score_upserts(
         "user_id", "request_id", "received_at", "churn_pred", "churn_prob",
         (-F.unix_micros("received_at")).alias("__t"), (-F.col("request_id")).alias("__r"),
     )
-    table = KeyedTable(spark, table_path, ["user_id"], ["__t", "__r"])
-    writer = keyed.writeStream.foreachBatch(lambda b, i: table.upsert(b, version=i)).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start(), table
+    table = BatchTable(spark, table_path, ("user_id",), ("__t", "__r"))
+    return _keyed_sink(keyed, table, checkpoint, "append", available_now), table
+
+
+def request_values_stream(
+    spark: SparkSession, requests: str, table_path: str, checkpoint: str, max_files: int | None = None,
+    available_now: bool = True,
+) -> tuple[StreamingQuery, BatchTable]:
+    """How often each feature has each value in the requests of an hour, as the model gets them.
+
+    Every batch adds its own counts, so a late request counts in its own hour and nothing has to stay
+    in the stream's state. The counts of all batches add up to those of all requests.
+    """
+    stream = _source(spark, requests, SCORE_REQUEST_SCHEMA, max_files).withColumn("hour", F.date_trunc("hour", "received_at"))
+    aligned = scoring.align_features(stream, keep=["hour"])
+    table = BatchTable(spark, table_path, ("hour", "feature", "value"))
+
+    def add_counts(batch: DataFrame, batch_id: int) -> None:
+        values = batch.unpivot(["hour"], [c for c in batch.columns if c != "hour"], "feature", "value")
+        table.add(values.groupBy("hour", "feature", "value").agg(F.count(F.lit(1)).alias("n")), batch_id)
+
+    writer = aligned.writeStream.foreachBatch(add_counts).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start(), table

@@ -158,14 +158,14 @@ def test_streams_over_many_micro_batches(spark, sf0001):
         r["userId"]: (r["n"], r["lo"], r["hi"])
         for r in clean.groupBy("userId").agg(F.count(F.lit(1)).alias("n"), F.min("ts").alias("lo"), F.max("ts").alias("hi")).collect()
     }
-    assert got == want and table.current_version() >= 1
+    assert got == want and len(table.batches()) > 1
 
     query, hourly = jobs.hourly_page_counts_stream(spark, sink, f"{folder}/hourly", f"{folder}/ck/hourly", max_files=1)
     query.awaitTermination()
     want_h = clean.filter(F.col("ts").isNotNull()).groupBy(
         F.date_trunc("hour", F.timestamp_millis("ts")).alias("window_start"), "page"
     ).agg(F.count(F.lit(1)).alias("n_events"))
-    got_h = hourly.read().drop("__order")
+    got_h = hourly.read()
     assert got_h.exceptAll(want_h).count() == 0 and want_h.exceptAll(got_h).count() == 0
 
     requests = readers.read_score_requests(spark, stages.Inputs.of(spark, sf0001).score_requests)
@@ -174,7 +174,7 @@ def test_streams_over_many_micro_batches(spark, sf0001):
     query.awaitTermination()
     got_d = {r["request_id"]: r["received_at"] for r in dedup.read().collect()}
     want_d = {r["request_id"]: r["t"] for r in requests.groupBy("request_id").agg(F.min("received_at").alias("t")).collect()}
-    assert got_d == want_d and dedup.current_version() >= 1
+    assert got_d == want_d and len(dedup.batches()) > 1
 
 
 def test_logs_as_json_lines_give_the_same_tables(spark, sf0001, tmp_path):

@@ -11,35 +11,33 @@ from churnwise.plans import events, model, monitoring
 from churnwise.plans import scoring as score_plans
 from churnwise.plans import stages as plan_stages
 from churnwise.sources import readers, writers
-from churnwise.sources.keyed_table import KeyedTable
+from churnwise.sources.batches import BatchTable
 from churnwise.streaming import jobs
 
 
-@pytest.mark.parametrize("stop_before", ["delete", "rename"])
-def test_stopped_upsert_keeps_earlier_rows(spark, tmp_path, stop_before):
-    table = KeyedTable(spark, f"{tmp_path}/t", ["k"], ["o"])
-    table.upsert(spark.createDataFrame([(1, 1)], "k int, o int"))
-    if stop_before == "rename":  # the old pointer is gone, the complete new one not yet in place
-        (tmp_path / "t/_CURRENT").rename(tmp_path / "t/_CURRENT.new")
-    else:  # the new pointer is half written
-        (tmp_path / "t/_CURRENT.part").write_text("")
-    table.upsert(spark.createDataFrame([(2, 1)], "k int, o int"))
-    assert {r.k for r in table.read().collect()} == {1, 2}
-
-
-def test_upserts_write_by_the_size_of_the_batch(spark, tmp_path):
-    table = KeyedTable(spark, f"{tmp_path}/t", ["k"], ["o"])
-    table.upsert(spark.range(200_000).selectExpr("id k", "id o"))
-    (large,) = table.runs()
-    for version in range(1, 8):
-        table.upsert(spark.createDataFrame([(5, -version), (-version, 0), (-version, None)], "k long, o long"), version)
-    runs = table.runs()
-    assert runs[0] == large and len(runs) <= 4 and sum(size for _, size in runs[1:]) < large[1] / 10
-    assert table.upsert(spark.createDataFrame([(5, -99)], "k long, o long"), 7) == 7
-    assert table.read().where("k <= 5").orderBy("k").collect()[-6:] == [(k, k) for k in range(5)] + [(5, -7)]
-    assert table.read().count() == 200_007
-    # what the newest runs replaced is gone, but for the last upsert's
-    assert len(list((tmp_path / "t").glob("run-*"))) <= len(runs) + 2
+def test_batches_count_once_and_unfinished_ones_not_at_all(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/t", ("k",))
+    assert table.read() is None
+    rows = lambda *pairs: spark.createDataFrame(pairs, "k int, v int")
+    table.add(rows((1, 1), (2, 1)), 0)
+    table.add(rows((1, 2)), 1)
+    table.add(rows((1, 9)), 1)  # repeated after a restart
+    table.add(rows((2, 3)), 2)
+    (tmp_path / "t/batch=2/_SUCCESS").unlink()  # stopped while it was written
+    current = lambda t: {r.k: r.v for r in t.read().collect()}
+    assert current(table) == {1: 2, 2: 1} and table.all_rows().count() == 3
+    table.add(rows((2, 4)), 2)
+    assert current(table) == {1: 2, 2: 4}
+    smaller = table.compact(f"{tmp_path}/next")
+    smaller.add(rows((3, 5)), 3)
+    assert smaller.batches() == [2, 3] and current(smaller) == {1: 2, 2: 4, 3: 5}
+
+
+def test_order_decides_before_the_batch(spark, tmp_path):
+    table = BatchTable(spark, f"{tmp_path}/t", ("k",), ("o",))
+    for batch, order in enumerate((5, 3, None, 4)):
+        table.add(spark.createDataFrame([(1, order)], "k int, o int"), batch)
+    assert table.read().collect() == [(1, 3)]
 
 
 def test_running_totals_over_many_groups(spark):

@@ -92,6 +92,8 @@ class ModelConfig:
     display_threshold: float = 0.5  # verdict shown to people: churned when probability >= 0.5
     seed: int = 42
     max_bins: int = 32
+    boosting_rounds: int = 20  # trees of a gradient-boosted model, and how much each one adds
+    boosting_step: float = 0.1
     fit_rows_per_task: int = 100_000  # the layout follows from the rows, so a seed gives one forest
 
 

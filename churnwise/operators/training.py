@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -150,6 +150,24 @@ def fit_tasks(rows: int, cfg: ModelConfig = DEFAULT_MODEL) -> int:
     return max(8, -(-rows // cfg.fit_rows_per_task))
 
 
+def classifier(cfg: ModelConfig) -> RandomForestClassifier | GBTClassifier:
+    """The untrained trees of a configuration."""
+    shared = dict(
+        featuresCol="__features",
+        labelCol="__label",
+        weightCol="__weight",
+        maxDepth=cfg.max_depth,
+        minInstancesPerNode=cfg.min_samples_leaf,
+        maxBins=cfg.max_bins,
+        seed=cfg.seed,
+    )
+    if cfg.model_type == "GradientBoosting":
+        return GBTClassifier(maxIter=cfg.boosting_rounds, stepSize=cfg.boosting_step, **shared)
+    return RandomForestClassifier(
+        numTrees=cfg.n_estimators, featureSubsetStrategy=str(cfg.max_features), impurity="gini", bootstrap=True, **shared
+    )
+
+
 def fit_bundle(rows: DataFrame, features: list[str], cfg: ModelConfig = DEFAULT_MODEL, label: str = "churn") -> Bundle:
     """Fit scaler and class weights on ``rows``, then the forest (skipped when one class)."""
     stats, weights = scaler_and_class_stats(rows, features, label)
@@ -166,23 +184,10 @@ def fit_bundle(rows: DataFrame, features: list[str], cfg: ModelConfig = DEFAULT_
         .repartition(fit_tasks(sum(n for n, _ in weights.values()), cfg), *(["userId"] if "userId" in rows.columns else []))
         .sortWithinPartitions(*([c for c in ["userId"] if c in rows.columns] + list(features) + [label]))
     )
-    forest = RandomForestClassifier(
-        featuresCol="__features",
-        labelCol="__label",
-        weightCol="__weight",
-        numTrees=cfg.n_estimators,
-        maxDepth=cfg.max_depth,
-        minInstancesPerNode=cfg.min_samples_leaf,
-        featureSubsetStrategy=str(cfg.max_features),
-        impurity="gini",
-        bootstrap=True,
-        maxBins=cfg.max_bins,
-        seed=cfg.seed,
-    )
     # The forest reads its input several times (split candidates, bagging); keep the prepared rows.
     prepared = prepared.persist()
     try:
-        model = Pipeline(stages=[scaler, assembler, forest]).fit(prepared)
+        model = Pipeline(stages=[scaler, assembler, classifier(cfg)]).fit(prepared)
     finally:
         prepared.unpersist()
     return Bundle(model, list(features), False, settings)
@@ -267,31 +272,31 @@ class ModelRegistry:
 # ---------------------------------------------------------------- cross-validation
 
 def cross_validate(users: DataFrame, features: list[str], cfg: ModelConfig = DEFAULT_MODEL, parallelism: int = 4):
-    """Per-fold held-out metrics, the held-out scores, and the final bundle fitted on all rows.
+    """Per-fold held-out metrics, the final bundle fitted on all rows, and the cached tables to release.
 
     Folds are fitted concurrently (independent Spark jobs on one cached table).
     """
     folded = stratified_folds(users, cfg.cv_folds, cfg.seed).persist()
     folded.count()
 
-    def fit_fold(k: int):
-        train = folded.filter(F.col("fold") != k).drop("fold")
-        test = folded.filter(F.col("fold") == k)
-        bundle = fit_bundle(train, features, cfg)
-        return predict_proba(bundle, test).select("userId", "fold", "churn", "churn_prob")
-
     def fit_all():
         return fit_bundle(folded.drop("fold"), features, cfg)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         final_future = pool.submit(fit_all)
-        scored_parts = list(pool.map(lambda k: _materialize(fit_fold(k)), range(cfg.cv_folds)))
+        scored_parts = list(pool.map(lambda k: _materialize(score_fold(folded, k, features, cfg)), range(cfg.cv_folds)))
         final = final_future.result()
     scored = scored_parts[0]
     for p in scored_parts[1:]:
         scored = scored.unionByName(p)
     metrics = fold_metrics(scored, cfg.threshold)
-    return metrics, scored, final, folded
+    return metrics, final, [folded, *scored_parts]
+
+
+def score_fold(folded: DataFrame, k: int, features: list[str], cfg: ModelConfig) -> DataFrame:
+    """Scores of fold ``k`` under a model fitted on the others: ``userId, fold, churn, churn_prob``."""
+    bundle = fit_bundle(folded.filter(F.col("fold") != k).drop("fold"), features, cfg)
+    return predict_proba(bundle, folded.filter(F.col("fold") == k)).select("userId", "fold", "churn", "churn_prob")
 
 
 def _materialize(df: DataFrame) -> DataFrame:

@@ -369,3 +369,18 @@ def merge_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
     mini = readers.read_mini_log(spark, inputs.mini_log)
     merge_export(spark, table, f"{base}/merged_rejects", mini, storage.signature(spark, [inputs.mini_log]))
     return readers.read_table(spark, table, DAY_TABLE_SCHEMA).drop("__day")
+
+
+def clean_json_exports(spark: SparkSession, full_log: str, mini_log: str, target: str) -> DataFrame:
+    """Clean two exports that come as JSON-lines files into tables below ``target``; returns the clean events.
+
+    ``events`` holds the clean events and, unchanged, the rows without a user. Lines that are no JSON
+    object with the columns' types go to ``malformed`` with the name of their file, and end nothing.
+    """
+    logs = [readers.read_json_lines(spark, path, EVENT_SCHEMA) for path in (full_log, mini_log)]
+    malformed = logs[0][1].unionByName(logs[1][1])
+    malformed.write.mode("overwrite").parquet(f"{target}/malformed")
+    merged = cleaning.union_logs(*(cleaning.with_row_key(rows).drop("_metadata") for rows, _ in logs))
+    cleaning.split_clean_and_rejected(merged).write.mode("overwrite").partitionBy("__kind").parquet(f"{target}/events")
+    clean = readers.read_optional(spark, f"{target}/events/__kind=clean", EVENT_SCHEMA)
+    return spark.createDataFrame([], EVENT_SCHEMA) if clean is None else clean

@@ -52,7 +52,7 @@ def run_training(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_
     """
     ws = stages.Workspace.of(spark, data_dir)
     users = stages.user_table(spark, data_dir)
-    metrics, scored, final, folded = training.cross_validate(users, list(FEATURES), cfg)
+    metrics, final, cached = training.cross_validate(users, list(FEATURES), cfg)
     reg = registry(spark, data_dir)
     path = reg.add(final)
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/cv_metrics")
@@ -87,7 +87,7 @@ def run_training(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_
         RUN_LOG_SCHEMA,
     )
     writers.append_table(record.coalesce(1), ws.training_runs)
-    for df in (folded, scored):
+    for df in cached:
         df.unpersist()
     return path
 
@@ -141,6 +141,13 @@ def cross_validate_churn_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{bundle.path}/cv_metrics")
 
 
+def cross_validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population standard deviation over the folds of each metric, where it is defined."""
+    metrics = ["accuracy", "roc_auc", "f1_score", "precision", "recall"]
+    values = cross_validate_churn_model(spark, data_dir).unpivot(["fold"], metrics, "metric", "value")
+    return values.groupBy("metric").agg(F.count("value").alias("n_folds"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gini importances of the forest of the latest training run, largest first."""
     bundle = trained_bundle(spark, data_dir)
@@ -179,8 +186,8 @@ def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rank_users_by_churn_risk(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The k users most likely to churn under the live model (ties by userId)."""
-    bundle = live_bundle(spark, data_dir)
+    """The k users most likely to churn under the model of the latest training run (ties by userId)."""
+    bundle = trained_bundle(spark, data_dir)
     users = stages.user_table(spark, data_dir)
     scored = training.predict_proba(bundle, users).select("userId", "churn_prob", "churn")
     top = scored.orderBy(F.desc("churn_prob"), F.asc("userId")).limit(k)

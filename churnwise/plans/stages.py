@@ -124,9 +124,9 @@ class Workspace:
         """Names the model of the latest training run on these logs."""
         return self.path("trained_model")
 
-    @property
-    def candidate_model(self) -> str:
-        return self.path("candidate_model")
+    def candidate_model(self, spark: SparkSession, batch: str) -> str:
+        """Names the model that was last fitted on the user table and this batch, as both are now."""
+        return self.path(f"candidate_model-{storage.signature(spark, [batch])}")
 
 
 def merged_logs(spark: SparkSession, inputs: Inputs, with_source: bool = False) -> DataFrame:

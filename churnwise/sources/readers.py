@@ -6,6 +6,10 @@ never used for ids or times.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,6 +45,42 @@ def typed(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows.select(*(F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in rows.columns))
 
 
+def _read_csv(spark: SparkSession, path: str, options: dict[str, str]) -> DataFrame:
+    """CSV files as text columns, each file's columns found by its own header line.
+
+    Spark takes one header for all files that it reads together, so files are read together only if
+    their headers are equal. A column that a file lacks is null there.
+    """
+    listed = spark.read.options(**options).csv(path)
+    files = [unquote(name) for name in listed.inputFiles()]
+    if len(files) < 2:
+        return listed
+    reader = lambda: spark.read.options(**options).option("basePath", path)
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda name: tuple(reader().csv(name).columns), files))
+    alike: dict[tuple[str, ...], list[str]] = {}
+    for header, name in zip(headers, files):
+        alike.setdefault(header, []).append(name)
+    # folders named like "week=..." give a column too, whose type follows from all folders
+    parts = [typed(reader().csv(names), listed.schema) for header, names in alike.items() if header]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts) if parts else listed
+
+
+def read_json_lines(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
+    """Rows of JSON-lines files with their ``_metadata``, and the lines (``file, line``) that are no such rows.
+
+    Columns bind by name; a text column takes a number as it is written. A line is malformed if it is no
+    JSON object, or if a value does not fit its column's type. Blank lines are passed over.
+    """
+    bad = "__malformed"
+    declared = T.StructType([*schema.fields, T.StructField(bad, T.StringType())])
+    lines = spark.read.text(path).filter(F.trim("value") != "").select("value", "_metadata")
+    parsed = lines.withColumn("row", F.from_json("value", declared, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": bad}))
+    malformed = F.col("row").isNull() | F.col(f"row.{bad}").isNotNull()
+    rows = parsed.filter(~malformed).select("row.*", "_metadata").drop(bad)
+    return rows, parsed.filter(malformed).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+
+
 def read_table(
     spark: SparkSession,
     path: str,
@@ -51,12 +91,13 @@ def read_table(
     """Read a table in Parquet, CSV with a header, or JSON lines (by default, as its path ends).
 
     With a schema, columns bind by name and missing columns read as null;
-    CSV keeps text as text (no ``None``/``NaN`` strings become null).
+    CSV keeps text as text (no ``None``/``NaN`` strings become null), and each
+    file may order its columns differently.
     """
     fmt = fmt or format_of(path)
     if fmt == "csv":
         # Given a schema, the CSV reader would bind columns by position.
-        rows = spark.read.options(**(CSV_READ_BACK | options)).csv(path)
+        rows = _read_csv(spark, path, CSV_READ_BACK | options)
         if schema is None:
             return rows
         absent = [F.lit(None).alias(f.name) for f in schema.fields if f.name not in rows.columns]

@@ -22,6 +22,20 @@ def schema_with(df: DataFrame, name: str, kind: str) -> StructType:
     return StructType(df.schema.fields + StructType.fromDDL(f"{name} {kind}").fields)
 
 
+def likely_rows(rows: DataFrame, wanted: DataFrame, key: str, bits: int = 1 << 26) -> DataFrame:
+    """The rows of ``rows`` whose ``key`` is in ``wanted``, and a few others; for use before a join that shuffles.
+
+    Each wanted key sets one of ``bits`` bits by its hash, 64 bits a row. This table's size is bounded,
+    so it goes to every task, and rows whose bit is not set stay where they are.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(bits))
+    word, bit = F.shiftright(place, 6), F.pmod(place, F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    words = wanted.select(word.alias("__word"), mask.alias("__mask")).groupBy("__word").agg(F.bit_or("__mask").alias("__bits"))
+    found = rows.select(F.struct("*").alias("__row"), word.alias("__word"), mask.alias("__mask")).join(F.broadcast(words), "__word")
+    return found.where(F.col("__bits").bitwiseAND(F.col("__mask")) != 0).select("__row.*")
+
+
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     """Columns ``node`` and ``component`` (the smallest node reachable) for every node of an edge list.
 

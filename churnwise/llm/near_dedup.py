@@ -4,10 +4,14 @@
    round, each shingle is thrown into one bin of the sketch, and a bin keeps its smallest value of
    the earliest round that reached it. Large sets fill the sketch in one or two rounds; after as
    many rounds as bins, each further round fills one given bin, so no coordinate stays empty.
-2. Documents that agree on all coordinates of a band are candidates. With the default 25 bands of
-   5, a pair at the default similarity of 0.85 is missed with a chance below one in a million.
-3. Candidate groups are compared exactly, on full shingle sets. A large group is cut into blocks,
-   and every pair of blocks is compared in a task of its own, so memory stays bounded.
+2. Documents that agree on all coordinates of a band share a bucket and are candidates. With the
+   default 40 bands of 7, a pair at the default similarity of 0.80 is missed with a chance of about
+   one in ten thousand, and a pair at 0.33 shares a bucket in one case of sixty.
+3. Candidates are compared exactly, on full shingle sets: first each document with the smallest id
+   that it shares a bucket with. This connects most families of copies. Then, in buckets that still
+   hold several classes, the documents outside the largest class are compared with all others. So
+   the work follows the buckets, however many documents are connected through them. Large buckets are
+   cut into blocks, and each pair of blocks is compared in a task of its own, so memory stays bounded.
 
 Documents with equal shingle sets are represented by one of them until the last step, so copies
 cost nothing beyond their sketch.
@@ -22,11 +26,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnwise.llm.components import connected_components, materialized
+from churnwise.llm.components import connected_components, likely_rows, materialized
 from churnwise.llm.words import SPACED, mix, shingle_hashes, text_slices, word_hashes
 
-BANDS, ROWS = 25, 5
-#: Shingles of a group that one block holds at most (8 bytes each), unless one document has more.
+BANDS, ROWS = 40, 7
+#: Shingles of a bucket that one block holds at most (8 bytes each), unless one document has more.
 BLOCK_SHINGLES = 1_000_000
 
 
@@ -91,21 +95,22 @@ def _signatures(batches: Iterable[pa.RecordBatch], size: int, bands: int, rows:
 def _full_sets(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         sets = pa.array([x.tobytes() for x in shingle_sets(batch.column("text"), size)], pa.binary())
-        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "candidates", "part", "parts")), sets], ["id", "candidates", "part", "parts", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("places"), sets], ["id", "places", "shingles"])
 
 
-def linked_pairs(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs that connect whatever is similar enough: at most one fewer than there are sets.
+def linked_pairs(ids: np.ndarray, parts: np.ndarray, classes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Pairs that connect whatever is similar enough: at most one fewer than there are classes.
 
-    ``parts``: if there are two values, only sets of different parts are compared.
+    ``classes``: sets of equal value are connected already. ``parts``: if there are two values, only
+    sets of different parts are compared.
     """
     sizes = np.array([len(x) for x in sets])
     order = np.argsort(sizes, kind="stable")
-    ids, parts, sizes, sets = ids[order], parts[order], sizes[order], [sets[k] for k in order]
+    ids, parts, classes, sizes, sets = ids[order], parts[order], classes[order], sizes[order], [sets[k] for k in order]
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     _, words = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(words.max() + 1, bool)
-    group = np.arange(len(ids))
+    group = classes.copy()
     across = parts.min() != parts.max()
     pairs = []
     for u in range(len(ids) - 1):
@@ -128,23 +133,46 @@ def linked_pairs(ids: np.ndarray, parts: np.ndarray, sets: list[np.ndarray], per
 
 
 def _compare(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by group; each group is compared once its last row is in."""
+    """Rows come sorted by pair of blocks; each pair is compared once its last row is in."""
     key, rows = None, []
 
     def links() -> pa.RecordBatch:
-        pairs = linked_pairs(np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), [np.frombuffer(r[2], np.uint64) for r in rows], percent) if len(rows) > 1 else []
+        pairs = linked_pairs(*(np.array([r[k] for r in rows]) for k in range(3)), [np.frombuffer(r[3], np.uint64) for r in rows], percent) if len(rows) > 1 else []
         return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     for batch in batches:
-        columns = [batch.column(c).to_pylist() for c in ("candidates", "block_a", "block_b", "id", "part", "shingles")]
-        for *group, row_id, part, shingles in zip(*columns):
+        columns = [batch.column(c).to_pylist() for c in ("bucket", "block_a", "block_b", "id", "part", "class", "shingles")]
+        for *group, row_id, part, known, shingles in zip(*columns):
             if group != key:
                 yield links()
                 key, rows = group, []
-            rows.append((row_id, part, shingles))
+            rows.append((row_id, part, known, shingles))
     yield links()
 
 
+def _confirmed(given: DataFrame, members: DataFrame, size: int, percent: int, block_shingles: int) -> DataFrame:
+    """Links (a, b) between members of a bucket, confirmed on full sets.
+
+    ``members`` has ``bucket, id, n_shingles, class`` and ``few``: members for which it is true are
+    compared with all others of the bucket, the rest only with them.
+    """
+    blocks = lambda few: F.ceil(F.coalesce(F.sum(F.when(F.col("few") == few, F.col("n_shingles"))), F.lit(0)) / block_shingles).cast("int")
+    cut = members.groupBy("bucket").agg(blocks(True).alias("n_few"), blocks(False).alias("n_rest"))
+    hashed = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    placed = members.join(cut, "bucket")
+    part = F.when(F.col("few"), hashed(F.col("n_few"))).otherwise(F.col("n_few") + hashed(F.col("n_rest")))
+    met = F.when(F.col("few"), F.col("n_few") + F.col("n_rest")).otherwise(F.col("n_few"))
+    places = placed.groupBy("id").agg(F.collect_list(F.struct("bucket", "class", part.alias("part"), met.alias("met"))).alias("places"))
+    # a document's text is read once, whatever the number of its buckets
+    texts = likely_rows(given, places, "id").join(places, "id")
+    kinds = "id long, places array<struct<bucket: long, class: long, part: int, met: int>>, shingles binary"
+    sets = texts.mapInArrow(lambda batches: _full_sets(batches, size), kinds).select("id", "shingles", F.inline("places"))
+    pairs = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1)))
+    pairs = pairs.withColumns({"block_a": F.least("part", "other"), "block_b": F.greatest("part", "other")}).drop("other", "met")
+    group = ["bucket", "block_a", "block_b"]
+    return pairs.repartition(*group).sortWithinPartitions(*group).mapInArrow(lambda batches: _compare(batches, percent), "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -171,19 +199,25 @@ def near_duplicates(
     classes = named.groupBy(*same).agg(F.min(F.struct("id", "bands")).alias("first")).select(*same, F.col("first.id").alias("id"), F.col("first.bands").alias("bands"))
     classes = materialized(classes)
 
-    in_bucket = classes.select("id", F.explode("bands").alias("bucket"))
-    lowest = in_bucket.groupBy("bucket").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest")
-    candidates = connected_components(in_bucket.join(lowest, "bucket").select("id", "lowest"), "id", "lowest")
-
-    # every candidate group is compared whole, in blocks of bounded size
-    members = classes.select("id", "n_shingles").join(candidates.withColumnRenamed("node", "id"), "id")
-    parts = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / block_shingles).cast("int").alias("parts"))
-    members = members.join(parts, "component").select("id", F.col("component").alias("candidates"), F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), "parts")
-    sets = given.join(members, "id").mapInArrow(lambda batches: _full_sets(batches, shingle_words), "id long, candidates long, part int, parts int, shingles binary")
-    other = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    blocks = other.withColumns({"block_a": F.least("part", "other"), "block_b": F.greatest("part", "other")}).drop("other", "parts")
-    group = ["candidates", "block_a", "block_b"]
-    links = blocks.repartition(*group).sortWithinPartitions(*group).mapInArrow(lambda batches: _compare(batches, percent), "a long, b long")
+    in_bucket = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    shared = in_bucket.groupBy("bucket").agg(F.min("id").alias("lowest"), F.max("id").alias("highest")).where("lowest < highest")
+    in_bucket = materialized(in_bucket.join(shared.drop("highest"), "bucket"))
+
+    # each document and the smallest one that it shares a bucket with
+    stars = in_bucket.groupBy("id", "n_shingles").agg(F.min("lowest").alias("bucket")).where("bucket < id")
+    centres = in_bucket.join(stars.select(F.col("bucket").alias("id")).distinct(), "id", "left_semi").select("id", "n_shingles").distinct()
+    stars = stars.select("bucket", "id", "n_shingles", F.lit(False).alias("few")).union(centres.select("id", "id", "n_shingles", F.lit(True)))
+    confirm = lambda members: materialized(_confirmed(given, members, shingle_words, percent, block_shingles))
+    links = confirm(stars.withColumn("class", F.col("id")))
+
+    # buckets that hold several classes still; those with the same documents count once
+    known = connected_components(links, "a", "b").select(F.col("node").alias("id"), "component")
+    labelled = in_bucket.join(known, "id", "left").select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("class"))
+    sizes = labelled.groupBy("bucket", "class").agg(F.count("*").alias("n"), F.sum(F.xxhash64("id").cast("decimal(38,0)")).alias("ids"))
+    buckets = sizes.groupBy("bucket").agg(F.count("*").alias("classes"), F.sum("n").alias("n"), F.sum("ids").alias("ids"), F.max(F.struct("n", "class"))["class"].alias("largest"))
+    buckets = buckets.where("classes > 1").groupBy("n", "ids").agg(F.min(F.struct("bucket", "largest")).alias("one")).select("one.*")
+    mixed = labelled.join(buckets, "bucket").select("bucket", "id", "n_shingles", "class", (F.col("class") != F.col("largest")).alias("few"))
+    links = links.union(confirm(mixed))
 
     linked = connected_components(links, "a", "b").withColumnRenamed("node", "id")
     classes = classes.select(*same, "id").join(linked, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))

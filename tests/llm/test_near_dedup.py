@@ -6,6 +6,9 @@ import re
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from churnwise.llm import near_dedup
 from churnwise.llm.components import connected_components
 from churnwise.llm.near_dedup import near_duplicates, sketch
 
@@ -72,3 +75,28 @@ def test_components_of_paths_stars_and_loops(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(1, k) for k in range(2, 40)] + [(50, 50), (None, 3), (60, 61), (61, 60)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long"), "a", "b").collect()}
     assert got == {k: 100 for k in range(100, 161)} | {k: 1 for k in range(1, 40)} | {60: 60, 61: 60}
+
+
+def test_common_template_causes_few_comparisons(spark, monkeypatch):
+    """Invented pages that share a third of their shingles: no two are similar, but buckets connect many."""
+    r = random.Random(8)
+    template = [f"t{k}" for k in range(100)]
+    pages = [(k, " ".join([*template, *(f"w{r.randrange(10**9)}" for _ in range(100))])) for k in range(2000)]
+    compared = []
+    confirmed = near_dedup._confirmed
+
+    def counted(given, members, *args):
+        few, every = F.count_if("few"), F.count("*")
+        pairs = members.groupBy("bucket").agg((few * every).alias("pairs")).agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0]
+        compared.append(pairs)
+        return confirmed(given, members, *args)
+
+    monkeypatch.setattr(near_dedup, "_confirmed", counted)
+    got = near_duplicates(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert all(x.component_id == x.doc_id for x in got) and sum(compared) < 2000 * 2000 / 20
+
+
+def test_likely_rows_drop_most_others(spark):
+    rows = spark.range(20_000).withColumn("__bits", F.lit("own"))
+    kept = near_dedup.likely_rows(rows, rows.where("id % 100 = 0"), "id", bits=1 << 16)
+    assert kept.columns == rows.columns and kept.where("id % 100 = 0").count() == 200 and kept.count() < 400

@@ -3,6 +3,8 @@
 import os
 
 import corpus_pipeline
+from pyspark.sql import functions as F
+
 from churnwise.llm import queries
 
 
@@ -34,3 +36,24 @@ def test_stages_take_odd_rows(spark):
             docs = stage(spark, docs, odd)
             assert docs.columns == schema.names, name
         assert corpus_pipeline.to_tokens(spark, docs, odd).count() >= least
+
+
+def test_ids_do_not_decide_what_stays(spark, tmp_path):
+    """The same made-up texts with unique, missing and repeated ids, and a column that a stage makes itself."""
+    odd = f"{os.environ['TEST_DATA_DIR']}/odd"
+    passage = spark.read.parquet(f"{odd}/benchmark.parquet").where("length(text) > 200").first().text
+    base = " ".join(f"word{k}" for k in range(80))
+    texts = [base, base, base + " more", "alone", "alone", passage, passage + " and more", "clean", None, ""]
+    kept = []
+    for name, ids in (("unique", range(10)), ("missing", [None] * 10), ("repeated", [7] * 10)):
+        rows = [(i, t, "en", "a", 1, 0.9) for i, t in zip(ids, texts)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, toxicity double")
+        for number, (_, stage) in enumerate(corpus_pipeline.STAGES[1:-1]):
+            docs.write.parquet(f"{tmp_path}/{name}{number}")
+            docs = stage(spark, spark.read.parquet(f"{tmp_path}/{name}{number}"), odd)
+        assert docs.columns[-1] == "toxicity"
+        unlabelled = docs.withColumn("doc_id", F.lit(None).cast("long"))
+        assert corpus_pipeline.drop_toxic(spark, unlabelled, odd).exceptAll(unlabelled).isEmpty()
+        kept.append(sorted(r.text or "" for r in docs.collect()))
+    assert kept[0] == kept[1] == kept[2]
+    assert len(kept[0]) == 4 and {*kept[0]} > {"", "alone", "clean"} and kept[0][-1].startswith(base)

@@ -1,13 +1,14 @@
 """From raw documents to token ids: the stages that prepare a training corpus.
 
-Each stage takes all documents that the one before it kept, with the columns of ``documents``, and
-drops what it rejects; the last one turns the texts into tokens. Documents are dropped by their id,
-so a row without an id passes every filter but the first.
+Each stage takes all documents that the one before it kept, with all their columns, and drops what it
+rejects; the last one turns the texts into tokens. Rows are told apart by their place in the table, so
+missing and repeated ids change nothing.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,31 +22,41 @@ from churnwise.llm.toxicity import score_toxicity, train_toxicity
 from churnwise.session import checkpoint_dir
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``rejected`` does not return, given their texts and row numbers (as ``doc_id``).
+
+    The documents are read from files, which give a row the same number each time.
+    """
+    row = "__row_" + uuid.uuid4().hex[:8]
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    dropped = rejected(numbered.select(F.col(row).alias("doc_id"), "text"))
+    return numbered.join(dropped.select(F.col("doc_id").alias(row)), row, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep what the classifier doesn't call toxic; it learns from the labelled documents of four folds in five."""
+    """Keep what the classifier doesn't call toxic; it learns from the labelled documents of four folds in five.
+
+    Without any labels it scores every text 0.5, and all stay."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = train_toxicity(docs, labels.where(queries.fold("doc_id", 5) != 0))
-    return score_toxicity(docs, model).where("toxicity < 0.5").drop("toxicity")
+    return score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model).where("toxicity <= 0.5").select("row.*")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each set of equal texts."""
-    return _without(docs, exact_duplicates(docs).where("not kept"))
+    """Keep the first document of each set of equal texts."""
+    return _without(docs, lambda rows: exact_duplicates(rows).where("not kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each class that shares four fifths of its five-word shingles."""
-    return _without(docs, near_duplicates(docs).where("doc_id != component_id"))
+    """Keep the first document of each class that shares four fifths of its five-word shingles."""
+    return _without(docs, lambda rows: near_duplicates(rows).where("doc_id != component_id"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more repeats passages of the benchmark."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(docs, found.where(queries.contaminated(F.size("hits"), F.col("n_words"))))
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    found = lambda rows: find_benchmark_passages(rows, benchmark).where(queries.contaminated(F.size("hits"), F.col("n_words")))
+    return _without(docs, found)
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from churnwise.llm.licenses import find_licenses
 from churnwise.llm.near_dedup import near_duplicates
 from churnwise.llm.quality import judge_quality, learn_ngrams
 from churnwise.llm.secrets import find_secrets
-from churnwise.llm.sharding import balanced_shards
+from churnwise.llm.sharding import balanced_shards, passage_keys
 from churnwise.llm.toxicity import score_toxicity, train_toxicity
 
 #: Share of a document's words, as one in so many, from which on benchmark passages count as contamination.
@@ -107,10 +107,11 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's place in 40 shards of equal row counts, with equal texts kept together."""
+    """Every document's place in 40 shards of equal row counts, with equal texts kept together and texts that
+    share passages drawn together."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    docs = documents(spark, data_dir).select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"))
-    placed = balanced_shards(docs, F.struct("text_hash", "text_crc32", "size"), SHARDS, order="doc_id")
+    docs = documents(spark, data_dir).select("doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.xxhash64(text).alias("text_hash"), passage_keys(F.col("text")).alias("passages"))
+    placed = balanced_shards(docs, F.struct("text_hash", "text_crc32", "size"), SHARDS, order="doc_id", near=F.col("passages"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 

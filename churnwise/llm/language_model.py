@@ -9,7 +9,8 @@ everything but itself.
 Counts come from all training documents. A token table would have one row for each word of the
 corpus, so the shuffles move sorted arrays instead: documents fall into blocks of bounded size by a
 hash, and each block asks for the counts of its own distinct words and pairs. Each range of the hash
-space adds up what the blocks counted and answers all of them.
+space adds up what the blocks counted and answers all of them. Of very many blocks, neighbours first
+add up theirs and ask as one, so that the number of arrays grows with the corpus and not with its square.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from churnwise.llm.words import SPACED, mix, text_slices, word_hashes
 
 #: Text of one block.
 BLOCK_BYTES = 8 << 20
+#: Blocks that share one task, ranges that a block's hashes fall into, and senders that a range answers at once.
+#: A range so holds the hashes of up to eight blocks.
+TASK_BLOCKS, RANGES, SENDERS = 8, 64, 512
 #: The token at the end of each text; also the context of the next text's first word.
 END = np.uint64(0xE4D0_5EA1_ED70_4E4D)
 BUCKETS, BINS = 24, 48  # context frequencies by powers of two; probabilities by quarters of a decade
@@ -57,9 +61,9 @@ class Tokens:
         self.text = np.repeat(np.arange(len(first) - 1), np.diff(self.first))
 
 
-def _cuts(keys: np.ndarray, ranges: int) -> np.ndarray:
-    """Where each range of the hash space begins in sorted keys."""
-    bounds = np.array([(k << 64) // ranges for k in range(1, ranges)], np.uint64)
+def _cuts(keys: np.ndarray, parts: range, ranges: int) -> np.ndarray:
+    """Where each of these ranges of the hash space begins in sorted keys, all of which lie in them."""
+    bounds = np.array([(k << 64) // ranges for k in parts[1:]], np.uint64)
     return np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
 
 
@@ -88,36 +92,81 @@ COUNTS = "block int, part int, words binary, word_n binary, pairs binary, pair_n
 ANSWERS = "block int, part int, word_n binary, pair_n binary, types long, tokens long"
 
 
-def _count_block(table: pa.Table, ranges: int) -> pa.Table:
-    """The block's distinct words and pairs, and how often its training texts have them."""
-    tokens = Tokens(table.column("text"))
-    learned = table.column("learned").to_numpy()[tokens.text]
+def _requests(block: int, parts: range, ranges: int, counts: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """A row for each range, with the sorted words and pairs in it and their counts."""
     columns: list[list] = []
-    for keys, number in ((tokens.words, tokens.word), (tokens.pairs, tokens.pair)):
-        n, cuts = np.bincount(number[learned], minlength=len(keys)), _cuts(keys, ranges)
+    for keys, n in counts:
+        cuts = _cuts(keys, parts, ranges)
         slices = list(zip(cuts[:-1], cuts[1:]))
         columns += [[_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in slices], [_pack_counts(n[a:b]) for a, b in slices]]
-    block = table.column("block")[0].as_py()
-    return pa.table([pa.array([block] * ranges, pa.int32()), pa.array(range(ranges), pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], [c.split()[0] for c in COUNTS.split(", ")])
+    return pa.table([pa.array([block] * len(parts), pa.int32()), pa.array(parts, pa.int32()), *(pa.array(c, pa.binary()) for c in columns)], [c.split()[0] for c in COUNTS.split(", ")])
+
+
+def _count_block(table: pa.Table) -> pa.Table:
+    """The block's distinct words and pairs, and how often its training texts have them."""
+    tokens = Tokens(table.column("text"))
+    learned = table.column("learned").to_numpy()[tokens.text]
+    counts = [(keys, np.bincount(number[learned], minlength=len(keys))) for keys, number in ((tokens.words, tokens.word), (tokens.pairs, tokens.pair))]
+    return _requests(table.column("block")[0].as_py(), range(RANGES), RANGES, counts)
+
+
+def _gathered(table: pa.Table, kind: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All senders' distinct keys and their summed counts; each sender's keys by their number, and where senders end."""
+    keys = [np.cumsum(_unpack(x), dtype=np.uint64) for x in table.column(f"{kind}s").to_pylist()]
+    ends = np.cumsum([len(x) for x in keys])[:-1]
+    distinct, number = np.unique(np.concatenate(keys), return_inverse=True)
+    del keys
+    own = np.concatenate([_unpack_counts(x) for x in table.column(f"{kind}_n").to_pylist()])
+    return distinct, np.bincount(number, own, len(distinct)).astype(np.int64), number, ends
+
+
+def _answers(requests: pa.Table, counts: list[list[np.ndarray]], types: int | None = None, total: int | None = None) -> pa.Table:
+    """Each sender's counts in its own order and, if given, one more row (block -1) with the range's types and tokens."""
+    blocks, parts, words, pairs = requests.column("block").to_pylist(), requests.column("part").to_pylist(), *([_pack_counts(x) for x in c] for c in counts)
+    rows = [[*r, None, None] for r in zip(blocks, parts, words, pairs)]
+    if types is not None:
+        rows.append([-1, parts[0], None, None, types, total])
+    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
+    return pa.table([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], [c.split()[0] for c in ANSWERS.split(", ")])
 
 
-def _add_up(table: pa.Table) -> pa.Table:
-    """For one range of hashes: each block's words and pairs with their counts in the whole corpus."""
-    answers, types, total = [], 0, 0
+def _add_up(requests: pa.Table) -> pa.Table:
+    """For one range of hashes: each sender's words and pairs with their counts in the whole corpus."""
+    counts, types, total = [], 0, 0
     for kind in ("word", "pair"):
-        keys = [np.cumsum(_unpack(x), dtype=np.uint64) for x in table.column(f"{kind}s").to_pylist()]
-        sizes = np.cumsum([len(x) for x in keys])[:-1]
-        _, number = np.unique(np.concatenate(keys), return_inverse=True)
-        del keys
-        own = np.concatenate([_unpack_counts(x) for x in table.column(f"{kind}_n").to_pylist()])
-        n = np.bincount(number, own).astype(np.int64)
+        _, n, number, ends = _gathered(requests, kind)
         if kind == "word":
             types, total = int((n > 0).sum()), int(n.sum())
-        answers.append([_pack_counts(x) for x in np.split(n[number], sizes)])
-    part = table.column("part")
-    rows = [table.column("block").to_pylist() + [-1], part.to_pylist() + [part[0].as_py()], answers[0] + [None], answers[1] + [None], [None] * len(part) + [types], [None] * len(part) + [total]]
-    kinds = (pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
-    return pa.table([pa.array(r, k) for r, k in zip(rows, kinds)], [c.split()[0] for c in ANSWERS.split(", ")])
+        counts.append(np.split(n[number], ends))
+    return _answers(requests, counts, types, total)
+
+
+def _ask_as_one(requests: pa.Table, ranges: int, senders: int) -> pa.Table:
+    """Neighbours' requests to one range as those of one sender to finer ranges."""
+    part = requests.column("part")[0].as_py()
+    counts = [_gathered(requests, kind)[:2] for kind in ("word", "pair")]
+    return _requests(requests.column("block")[0].as_py() // senders, range(part * senders, (part + 1) * senders), ranges * senders, counts)
+
+
+def _hand_on(requests: pa.Table, answers: pa.Table) -> pa.Table:
+    """What neighbours learned as one sender, for each of them."""
+    answers, counts = answers.sort_by("part"), []
+    for kind in ("word", "pair"):
+        _, _, number, ends = _gathered(requests, kind)
+        n = np.concatenate([_unpack_counts(x) for x in answers.column(f"{kind}_n").to_pylist()])
+        counts.append(np.split(n[number], ends))
+    return _answers(requests, counts)
+
+
+def _answered(requests: DataFrame, blocks: int, tasks: int, senders: int, ranges: int = RANGES) -> DataFrame:
+    """An answer for each request. Each level of neighbours sends as many arrays as the one before."""
+    if blocks <= senders:
+        return requests.repartition(tasks, "part").groupBy("part").applyInArrow(_add_up, ANSWERS)
+    requests = materialized(requests.withColumn("sender", F.floor(F.col("block") / senders).cast("int")).repartition(tasks, "part", "sender"))
+    asked = requests.groupBy("part", "sender").applyInArrow(lambda table: _ask_as_one(table, ranges, senders), COUNTS)
+    answers = materialized(_answered(asked, -(-blocks // senders), tasks, senders, ranges * senders))
+    back = answers.where("block >= 0").groupBy(F.floor(F.col("part") / senders).cast("int"), "block")
+    return requests.groupBy("part", "sender").cogroup(back).applyInArrow(_hand_on, ANSWERS).union(answers.where("block < 0"))
 
 
 def _corpus_counts(texts: pa.Table, answers: pa.Table) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
@@ -165,7 +214,11 @@ def learn_weights(kinds: np.ndarray, n: np.ndarray, types: int, rounds: int = 60
         # one token more for each estimate keeps all weights above zero
         gained = np.stack([np.bincount(bucket, share[:, k], BUCKETS) for k in range(3)], axis=1) + 1
         weights = gained / gained.sum(axis=1, keepdims=True)
-    return weights
+    # nothing follows a token that was never seen, and without any tokens all are alike
+    weights[0, 0] = 0
+    if not types:
+        weights[:, :2] = 0
+    return weights / weights.sum(axis=1, keepdims=True)
 
 
 def _score(texts: pa.Table, answers: pa.Table, weights: np.ndarray, types: int, total: int, schema: pa.Schema) -> pa.Table:
@@ -179,19 +232,19 @@ def _score(texts: pa.Table, answers: pa.Table, weights: np.ndarray, types: int,
     return pa.table([texts.column("id"), pa.array(np.diff(tokens.first)), pa.array(add(own > 0).astype(np.int64)), pa.array([total] * texts.num_rows, pa.int64()), pa.array(base), pa.array(add(np.log10(p)))], schema)
 
 
-def _stored_by_block(rows: DataFrame, partitions: int) -> DataFrame:
+def _stored_by_block(rows: DataFrame, tasks: int) -> DataFrame:
     """The same rows, written so that grouping them by block needs no further shuffle. Adaptive plans
     don't tell how their rows are dealt, so this one is made without."""
     conf, name = rows.sparkSession.conf, "spark.sql.adaptive.enabled"
     adaptive = conf.get(name)
     conf.set(name, "false")
     try:
-        return materialized(rows.repartition(partitions, "block"))
+        return materialized(rows.repartition(tasks, "block"))
     finally:
         conf.set(name, adaptive)
 
 
-def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES, senders: int = SENDERS) -> DataFrame:
     """One row per row of ``docs``: the id, ``n_tokens``, ``n_known`` (tokens that the training texts have),
     ``train_tokens`` (all tokens of the training texts), ``base_score`` and ``score``.
 
@@ -199,19 +252,19 @@ def score_texts(docs: DataFrame, learned: Column, doc_id: str = "doc_id", text:
     space, in lower case (A-Z only), and one end for each text; null is an empty text. ``score`` is
     the model's log10 probability of the text. ``base_score`` is that of single words with one added
     to each count, and one type more for all unknown words. With nothing to learn from, all tokens
-    are equally likely. Other columns are not read.
+    are equally likely. Other columns are not read. ``block_bytes`` and ``senders`` bound what a task
+    holds at once and change no result.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"), F.coalesce(learned, F.lit(False)).alias("learned"))
     blocks = int((texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0) // block_bytes) + 1
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(partitions, blocks // 8)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), blocks // TASK_BLOCKS)
     texts = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).cast("int"))
     kind = texts.schema["id"].dataType
-    texts = _stored_by_block(texts.mapInArrow(_compressed, f"id {kind.simpleString()}, text binary, learned boolean, block int"), partitions)
+    texts = _stored_by_block(texts.mapInArrow(_compressed, f"id {kind.simpleString()}, text binary, learned boolean, block int"), tasks)
 
-    counted = texts.groupBy("block").applyInArrow(lambda table: _count_block(table, ranges), COUNTS)
-    answers = _stored_by_block(counted.groupBy("part").applyInArrow(lambda table: _add_up(table), ANSWERS), partitions)
+    counted = texts.groupBy("block").applyInArrow(_count_block, COUNTS)
+    answers = _stored_by_block(_answered(counted, blocks, tasks, senders), tasks)
     corpus = answers.where("block < 0").agg(F.sum("types"), F.sum("tokens")).first()
     types, total = corpus[0] or 0, corpus[1] or 0
     answers = answers.where("block >= 0").select("block", "part", "word_n", "pair_n")

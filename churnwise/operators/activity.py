@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from churnwise.functions.columns import utc_date_from_ms
+from churnwise.functions.columns import US_PER_DAY, utc_date_from_ms, whole_periods
 
 
 def active_days(events: DataFrame) -> DataFrame:
@@ -58,3 +58,25 @@ def retention_cohorts(days: DataFrame) -> DataFrame:
     # everyone is active in the first week
     size = F.max(F.when(F.col("weeks_since") == 0, F.col("n_active"))).over(Window.partitionBy("cohort_week"))
     return active.select("cohort_week", "weeks_since", size.alias("n_users"), "n_active", (F.col("n_active") / size).alias("retention"))
+
+
+def observed_stays(events: DataFrame, snap_us: int) -> DataFrame:
+    """``userId, day, silent`` for users seen by the snapshot: whole days from their first event to their last one
+    if none follows the snapshot (``silent`` 1), else to the snapshot, where they are still active."""
+    seen = events.filter(F.col("ts").isNotNull()).groupBy("userId").agg((F.min("ts") * 1000).alias("first"), (F.max("ts") * 1000).alias("last"))
+    silent = (F.col("last") <= snap_us).cast("int")
+    end = F.least("last", F.lit(snap_us))
+    return seen.filter(F.col("first") <= snap_us).select("userId", whole_periods(end - F.col("first"), US_PER_DAY).alias("day"), silent.alias("silent"))
+
+
+def survival_curve(stays: DataFrame, by: str) -> DataFrame:
+    """Kaplan-Meier estimate for each group: ``by, day, n_at_risk, n_silent, survival``.
+
+    A group has one row for each day on which a stay ends or was last observed.
+    """
+    days = stays.groupBy(by, "day").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("silent") == 1).alias("n_silent"))
+    # no more rows than days in the log
+    at_risk = F.sum("n").over(Window.partitionBy(by).orderBy(F.desc("day")))
+    days = days.select(by, "day", at_risk.alias("n_at_risk"), "n_silent")
+    so_far = Window.partitionBy(by).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return days.withColumn("survival", F.product(1 - F.col("n_silent") / F.col("n_at_risk")).over(so_far))

@@ -8,7 +8,7 @@ JVM, in batch and streaming plans alike.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnwise.config import DEFAULT_MODEL, FEATURES
@@ -82,3 +82,30 @@ def with_verdict(df: DataFrame, cutoff: float = DEFAULT_MODEL.display_threshold)
     return df.withColumn(
         "verdict", F.when(F.col("churn_prob") >= F.lit(cutoff), F.lit("churned")).otherwise(F.lit("not churned"))
     ).withColumn("pct", F.round(F.col("churn_prob") * 100, 2))
+
+
+def explain(bundle: training.Bundle, users: DataFrame, means: dict[str, float]) -> DataFrame:
+    """How much each feature raises or lowers a user's probability, against an average value of it.
+
+    ``users`` has ``userId``, the features and ``churn_prob``. One row per user and feature: ``userId, feature,
+    value, churn_prob, effect, rank``, where rank 1 raises the risk most and ties go by feature order.
+    """
+    names = bundle.features
+    numbers = users.select("userId", "churn_prob", *(F.col(f).cast("double").alias(f) for f in names))
+    values = F.array(*(F.struct(F.lit(k).alias("place"), F.lit(f).alias("feature"), F.col(f).alias("value")) for k, f in enumerate(names)))
+    each = numbers.withColumn("own", F.explode(values))
+    replaced = each.withColumns({f: F.when(F.col("own.feature") == f, F.lit(means[f])).otherwise(F.col(f)) for f in names})
+    effects = training.predict_proba(bundle, replaced, "other_prob").withColumn("effect", F.col("churn_prob") - F.col("other_prob"))
+    order = Window.partitionBy("userId").orderBy(F.desc("effect"), "own.place")
+    return effects.select("userId", "own.feature", "own.value", "churn_prob", "effect", F.row_number().over(order).alias("rank"))
+
+
+def verdict_changes(live: training.Bundle, candidate: training.Bundle, aligned: DataFrame, threshold: float = DEFAULT_MODEL.serving_threshold) -> DataFrame:
+    """For each UTC date of ``received_at``: requests whose predicted class the candidate would change, and by how much scores shift."""
+    both = training.predict_proba(candidate, training.predict_proba(live, aligned, "live_prob"), "candidate_prob")
+    old, new = F.col("live_prob") > threshold, F.col("candidate_prob") > threshold
+    shift = F.col("candidate_prob") - F.col("live_prob")
+    return both.groupBy(F.to_date("received_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("n_scored"), F.count_if(~old & new).alias("n_raised"), F.count_if(old & ~new).alias("n_lowered"),
+        F.avg(shift).alias("mean_shift"), F.max(F.abs(shift)).alias("max_shift"),
+    )

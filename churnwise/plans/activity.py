@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from churnwise.config import DEFAULT_FEATURES
 from churnwise.operators import activity, cleaning
 from churnwise.plans import stages
-from churnwise.plans.events import CLEAN_EVENTS_CTE_SQL
+from churnwise.plans.events import CLEAN_EVENTS_CTE_SQL, FIRST_EVENT_PER_USER_SQL
 from churnwise.plans.user_features import USER_TABLE_CTE_SQL
 from churnwise.sources.schemas import MINI_EVENT_SCHEMA
 
@@ -60,6 +60,16 @@ SELECT userId,
 FROM h GROUP BY userId
 """
 
+TIME_TO_SILENCE_CURVE_SQL = f"""
+WITH {USER_TABLE_CTE_SQL},
+f AS (SELECT userId, level FROM ({FIRST_EVENT_PER_USER_SQL})),
+d AS (SELECT level, churn, CASE WHEN churn = 1 THEN date_diff('microsecond', first_seen, last_seen) ELSE s - epoch_us(first_seen) END // 86400000000 AS day
+      FROM users JOIN f USING (userId)),
+n AS (SELECT level, day, count(*) AS n_users, count(*) FILTER (WHERE churn = 1) AS n_silent FROM d GROUP BY level, day),
+r AS (SELECT level, day, CAST(sum(n_users) OVER (PARTITION BY level ORDER BY day DESC) AS BIGINT) AS n_at_risk, n_silent FROM n)
+SELECT *, product(1 - n_silent / n_at_risk) OVER (PARTITION BY level ORDER BY day) AS survival FROM r
+"""
+
 
 def active_users_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct users on each day, and in the 7 and 30 days that end with it."""
@@ -95,3 +105,11 @@ def discovery_and_offer_features(spark: SparkSession, data_dir: str) -> DataFram
         count("Upgrade").alias("upgrade_views"),
         count(*UPGRADED_PAGES).alias("upgrade_count"),
     )
+
+
+def time_to_silence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of users still active so many days after their first event, by the plan they started on."""
+    snap, _ = stages.snapshot(spark, data_dir)
+    events = stages.clean_events(spark, data_dir)
+    stays = activity.observed_stays(events, snap or 0)
+    return activity.survival_curve(stays.join(cleaning.first_per_user(events).select("userId", "level"), "userId"), "level")

@@ -56,6 +56,8 @@ def run_training(spark: SparkSession, data_dir: str, cfg: ModelConfig = DEFAULT_
     reg = registry(spark, data_dir)
     path = reg.add(final)
     metrics.coalesce(1).write.mode("overwrite").parquet(f"{path}/cv_metrics")
+    for scores in cached[1:]:
+        scores.write.mode("append").parquet(f"{path}/held_out_scores")
     folds = spark.read.parquet(f"{path}/cv_metrics")
     folds.transform(training.summarize_folds).write.mode("overwrite").parquet(f"{path}/cv_summary")
     summary = spark.read.parquet(f"{path}/cv_summary").first()

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from churnwise.config import FEATURES
-from churnwise.operators import scoring
+from churnwise.functions.columns import instant_from_ms
+from churnwise.operators import features, scoring, training
 from churnwise.operators.asof import join_next
 from churnwise.operators.evaluation import binary_metrics, roc_auc
 from churnwise.plans import model, stages
@@ -83,3 +84,31 @@ def latest_scores(scored: DataFrame) -> DataFrame:
         (-F.unix_micros("received_at")).alias("__t"), (-F.col("request_id")).alias("__r"),
     )
     return first_per_key(keyed, ["user_id"], ["__t", "__r"]).drop("__t", "__r")
+
+
+def _current_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Every user's features and score as of the newest event, and its time in epoch milliseconds."""
+    ensure_utc(spark)
+    events = stages.clean_events(spark, data_dir)
+    newest = events.agg(F.max("ts")).first()[0] or 0
+    users = features.user_features(events, newest * 1000).drop("churn")
+    return scoring.score(model.trained_bundle(spark, data_dir), users), newest
+
+
+def score_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is likely to go quiet next: all users scored as of the newest event.
+
+    The scores are written to a table of their own for that time, which a rerun replaces.
+    """
+    users, newest = _current_users(spark, data_dir)
+    target = stages.Workspace.of(spark, data_dir).path(f"current_scores/{newest}")
+    as_of = instant_from_ms(F.lit(newest)).alias("as_of")
+    writers.write_table(users.select("userId", as_of, "days_since_last_activity", "churn_pred", "churn_prob"), target)
+    return readers.read_table(spark, target)
+
+
+def explain_churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature moves every current user's probability, compared with the training users' mean."""
+    users, _ = _current_users(spark, data_dir)
+    means = {f: mean for f, (mean, _) in training.scaler_stats(stages.user_table(spark, data_dir), list(FEATURES)).items()}
+    return scoring.explain(model.trained_bundle(spark, data_dir), users, means)

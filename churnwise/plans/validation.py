@@ -78,6 +78,58 @@ def walk_forward_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return walk_forward(written_once(silent_users(stages.clean_events(spark, data_dir), snaps_us)), WEEKLY_SNAPSHOTS)
 
 
+def threshold_table(scores: DataFrame, steps: int = 100) -> DataFrame:
+    """What each cut-off 0, 1 / ``steps``, ... below 1 catches and misses, given ``churn`` and ``churn_prob``.
+
+    Columns ``threshold, tp, fp, tn, fn, precision, recall, f1_score, best``; a user counts as churned above
+    the cut-off, and the best one has the highest F1 (the lowest of equals). Users are counted once, by how
+    many cut-offs lie below their probability.
+    """
+    below = F.size(F.filter(F.array(*(F.lit(k / steps) for k in range(steps))), lambda t: t < F.col("churn_prob")))
+    counts = scores.groupBy(below.cast("long").alias("id")).agg(F.count_if(F.col("churn") == 1).alias("pos"), F.count_if(F.col("churn") == 0).alias("neg"))
+    # one row for each cut-off
+    frame = scores.sparkSession.range(steps + 1).join(counts, "id", "left").na.fill(0)
+    above, all_rows = Window.orderBy(F.desc("id")), Window.partitionBy()
+    sums = frame.select("id", *(F.sum(c).over(w).alias(n) for c, w, n in (("pos", above, "tp"), ("neg", above, "fp"), ("pos", all_rows, "p"), ("neg", all_rows, "n"))))
+    rate = lambda a, b: F.coalesce(F.try_divide(a.cast("double"), b.cast("double")), F.lit(0.0))
+    tp, fp, p = F.col("tp"), F.col("fp"), F.col("p")
+    rates = sums.filter("id > 0").select(
+        ((F.col("id") - 1) / F.lit(float(steps))).alias("threshold"), "tp", "fp", (F.col("n") - fp).alias("tn"), (p - tp).alias("fn"),
+        rate(tp, tp + fp).alias("precision"), rate(tp, p).alias("recall"), rate(2 * tp, tp + fp + p).alias("f1_score"),
+    )
+    return rates.withColumn("best", F.row_number().over(Window.orderBy(F.desc("f1_score"), "threshold")) == 1)
+
+
+def choose_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut-offs from 0 to 0.99 judged on the held-out scores of the latest training run."""
+    return threshold_table(spark.read.parquet(f"{model.trained_bundle(spark, data_dir).path}/held_out_scores"))
+
+
+def audit_features(users: DataFrame, names: list[str]) -> DataFrame:
+    """For each feature its range, an earlier feature that it merely copies, and how well it alone tells churned users.
+
+    Columns ``feature, n_zero, min_value, max_value, mean_value, constant, same_as, roc_auc``.
+    """
+    values = users.select("churn", *(F.col(f).cast("double").alias(f) for f in names))
+    pairs = [(a, b) for k, b in enumerate(names) for a in names[:k]]
+    same = values.agg(*(F.bool_and(F.col(a).eqNullSafe(F.col(b))).alias(f"{a}={b}") for a, b in pairs)).first()
+    copies = [(b, next((a for a in names[:k] if same[f"{a}={b}"]), None)) for k, b in enumerate(names)]
+    rows = values.unpivot(["churn"], names, "feature", "value")
+    stats = rows.groupBy("feature").agg(
+        F.count_if(F.col("value") == 0).alias("n_zero"), F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.avg("value").alias("mean_value")
+    )
+    auc = roc_auc(rows, "churn", "value", by=["feature"]).select("feature", "roc_auc")
+    known = users.sparkSession.createDataFrame(copies, "feature STRING, same_as STRING")
+    return stats.join(known, "feature").join(auc, "feature").select(
+        "feature", "n_zero", "min_value", "max_value", "mean_value", (F.col("min_value") == F.col("max_value")).alias("constant"), "same_as", "roc_auc"
+    )
+
+
+def audit_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Model features that are constant, copy another, or give the label away on their own."""
+    return audit_features(stages.user_table(spark, data_dir), list(FEATURES))
+
+
 def compare_models(users: DataFrame, candidates: list[ModelConfig]) -> DataFrame:
     """Held-out ROC-AUC of each candidate on the same folds, the best first.
 

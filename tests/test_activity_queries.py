@@ -15,6 +15,7 @@ CASES = [
     (q.active_users_by_day, q.ACTIVE_USERS_BY_DAY_SQL),
     (q.weekly_retention_cohorts, q.WEEKLY_RETENTION_COHORTS_SQL),
     (q.reconcile_log_exports, q.RECONCILE_LOG_EXPORTS_SQL),
+    (q.time_to_silence_curve, q.TIME_TO_SILENCE_CURVE_SQL),
     (q.discovery_and_offer_features, q.DISCOVERY_AND_OFFER_FEATURES_SQL),
 ]
 

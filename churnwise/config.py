@@ -35,6 +35,16 @@ FEATURES: tuple[str, ...] = (
     "songs_last_30d",
 )
 
+# What the features describe, in the same order.
+FEATURE_GROUPS: dict[str, tuple[str, ...]] = {
+    "activity": FEATURES[:6],
+    "listening": FEATURES[6:11],
+    "engagement": FEATURES[11:15],
+    "friction": FEATURES[15:18],
+    "plan": FEATURES[18:20],
+    "windows": FEATURES[20:],
+}
+
 # Features stored as doubles; all others are counts (BIGINT), apart from is_paid (INT).
 DOUBLE_FEATURES: frozenset[str] = frozenset(
     {"avg_events_per_session", "total_listen_time", "avg_song_length", "error_rate", "paid_ratio"}

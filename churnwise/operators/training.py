@@ -48,14 +48,15 @@ def scaler_and_class_stats(
 
     A rollup over the label gives one row per class (its count) and a grand
     total row (mean and population std of each feature over all rows).
+    Without rows there is neither: no class, and every statistic is 0.
     """
     aggs = [F.count(F.lit(1)).alias("__n"), F.grouping_id(label).alias("__gid")]
     for f in features:
         x = F.col(f).cast("double")
         aggs += [F.avg(x).alias(f"m_{f}"), F.stddev_pop(x).alias(f"s_{f}")]
     rows = df.rollup(label).agg(*aggs).collect()
-    total = next(r for r in rows if r["__gid"] == 1)
-    stats = {f: (total[f"m_{f}"] or 0.0, total[f"s_{f}"] or 0.0) for f in features}
+    total = next((r.asDict() for r in rows if r["__gid"] == 1), {})
+    stats = {f: (total.get(f"m_{f}") or 0.0, total.get(f"s_{f}") or 0.0) for f in features}
     counts = {r[label]: r["__n"] for r in rows if r["__gid"] == 0}
     n, k = sum(counts.values()), len(counts)
     return stats, {c: (cnt, n / (k * cnt)) for c, cnt in counts.items()}

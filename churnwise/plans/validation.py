@@ -8,11 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from churnwise.config import DEFAULT_MODEL, FEATURES, ModelConfig
+from churnwise.config import DEFAULT_MODEL, FEATURE_GROUPS, FEATURES, ModelConfig
 from churnwise.functions.columns import US_PER_DAY, instant_from_us
 from churnwise.operators import features, training
 from churnwise.operators.evaluation import apply_threshold, binary_metrics, roc_auc
 from churnwise.plans import model, stages
+from churnwise.plans.activity import discovery_and_offer_features
 from churnwise.plans.user_features import WEEKLY_SNAPSHOTS
 from churnwise.session import ensure_utc, written_once
 
@@ -130,34 +131,64 @@ def audit_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_features(stages.user_table(spark, data_dir), list(FEATURES))
 
 
-def compare_models(users: DataFrame, candidates: list[ModelConfig]) -> DataFrame:
-    """Held-out ROC-AUC of each candidate on the same folds, the best first.
+def held_out_auc(users: DataFrame, variants: list[tuple[list[str], ModelConfig]]) -> DataFrame:
+    """``variant, roc_auc, roc_auc_std`` of models that differ in features or settings, on the same folds.
 
-    Columns ``model_type, max_depth, min_samples_leaf, roc_auc, roc_auc_std, rank``; mean and population
-    standard deviation over the folds that hold both classes. Of equals, shallow trees and large leaves win.
+    A variant is named by its place in the list. Mean and population standard deviation are over the folds
+    that hold both classes, and null without any; a table without users has no rows.
     """
-    first = candidates[0]
+    first = variants[0][1]
     folded = written_once(training.stratified_folds(users, first.cv_folds, first.seed))
 
     def held_out(job) -> DataFrame:
-        number, fold = job
-        return training.score_fold(folded, fold, list(FEATURES), candidates[number]).select(F.lit(number).alias("candidate"), "fold", "churn", "churn_prob")
+        variant, fold = job
+        return training.score_fold(folded, fold, *variants[variant]).select(F.lit(variant).alias("variant"), "fold", "churn", "churn_prob")
 
-    jobs = [(number, fold) for number in range(len(candidates)) for fold in range(first.cv_folds)]
+    jobs = [(variant, fold) for variant in range(len(variants)) for fold in range(first.cv_folds)]
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         scores, *others = pool.map(held_out, jobs)
     for rows in others:
         scores = scores.unionByName(rows)
-    folds = roc_auc(written_once(scores), "churn", "churn_prob", by=["candidate", "fold"])
-    means = folds.groupBy("candidate").agg(F.avg("roc_auc").alias("roc_auc"), F.stddev_pop("roc_auc").alias("roc_auc_std"))
+    folds = roc_auc(written_once(scores), "churn", "churn_prob", by=["variant", "fold"])
+    return folds.groupBy("variant").agg(F.avg("roc_auc").alias("roc_auc"), F.stddev_pop("roc_auc").alias("roc_auc_std"))
+
+
+def compare_models(users: DataFrame, candidates: list[ModelConfig]) -> DataFrame:
+    """Held-out ROC-AUC of each candidate on the same folds, the best first.
+
+    Columns ``model_type, max_depth, min_samples_leaf, roc_auc, roc_auc_std, rank``.
+    Of equals, shallow trees and large leaves win.
+    """
+    means = held_out_auc(users, [(list(FEATURES), candidate) for candidate in candidates])
     names = [(k, c.model_type, c.max_depth, c.min_samples_leaf) for k, c in enumerate(candidates)]
-    frame = users.sparkSession.createDataFrame(names, "candidate INT, model_type STRING, max_depth INT, min_samples_leaf INT")
+    frame = users.sparkSession.createDataFrame(names, "variant INT, model_type STRING, max_depth INT, min_samples_leaf INT")
     # one row for each candidate
     order = Window.orderBy(F.desc_nulls_last("roc_auc"), F.desc("model_type"), "max_depth", F.desc("min_samples_leaf"))
-    ranked = frame.join(means, "candidate", "left").withColumn("rank", F.row_number().over(order))
+    ranked = frame.join(means, "variant", "left").withColumn("rank", F.row_number().over(order))
     return ranked.select("model_type", "max_depth", "min_samples_leaf", "roc_auc", "roc_auc_std", "rank")
 
 
+def gains_of_feature_sets(users: DataFrame, sets: dict[str, list[str]], base: str, cfg: ModelConfig = DEFAULT_MODEL) -> DataFrame:
+    """What a model gains or loses with each set of features, against the set named ``base``.
+
+    Columns ``feature_set, n_features, roc_auc, roc_auc_std, gain``; the last three are null if no fold has both classes.
+    """
+    means = held_out_auc(users, [(names, cfg) for names in sets.values()])
+    sizes = [(k, name, len(names)) for k, (name, names) in enumerate(sets.items())]
+    frame = users.sparkSession.createDataFrame(sizes, "variant INT, feature_set STRING, n_features INT").join(means, "variant", "left")
+    # one row for each set
+    reference = F.max(F.when(F.col("feature_set") == base, F.col("roc_auc"))).over(Window.partitionBy())
+    return frame.select("feature_set", "n_features", "roc_auc", "roc_auc_std", (F.col("roc_auc") - reference).alias("gain"))
+
+
+def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which groups of features the churn model needs, and whether artist variety and offers improve it."""
+    offers = discovery_and_offer_features(spark, data_dir)
+    sets = {"all": list(FEATURES), "extended": [*FEATURES, *(c for c in offers.columns if c != "userId")]}
+    sets |= {f"without_{group}": [f for f in FEATURES if f not in names] for group, names in FEATURE_GROUPS.items()}
+    return gains_of_feature_sets(stages.user_table(spark, data_dir).join(offers, "userId"), sets, "all")
+
+
 def select_churn_model(spark: SparkSession, data_dir: str, candidates: list[ModelConfig] = CANDIDATES) -> DataFrame:
     """Compare the candidates and store the best one, fitted on all users, as a new version that is not live."""
     users = stages.user_table(spark, data_dir)

@@ -77,3 +77,23 @@ def test_spread_over_folds(spark, sf0001):
         values = [x[r.metric] for x in folds if x[r.metric] is not None]
         mean = sum(values) / len(values)
         assert (r.n_folds, r["mean"], r.std) == pytest.approx((len(values), mean, (sum((v - mean) ** 2 for v in values) / len(values)) ** 0.5))
+
+
+def test_feature_sets_share_folds_and_settings(spark, sf0001):
+    got = {r.feature_set: r for r in validation.compare_feature_sets(spark, sf0001).collect()}
+    sizes = {"all": 23, "extended": 27, "without_activity": 17, "without_listening": 18, "without_engagement": 19}
+    assert {k: r.n_features for k, r in got.items()} == sizes | {"without_friction": 20, "without_plan": 21, "without_windows": 20}
+    assert got["all"].gain == 0 and got["all"].roc_auc == pytest.approx(model.train_churn_model(spark, sf0001).first().roc_auc)
+    assert all(r.gain == pytest.approx(r.roc_auc - got["all"].roc_auc) for r in got.values())
+
+
+def test_gain_of_a_feature_that_gives_the_label_away(spark):
+    rows = [(f"u{k}", k % 2, k % 2, k % 7 % 2, 1) for k in range(60)]
+    users = spark.createDataFrame(rows, "userId STRING, churn INT, label INT, noise INT, same INT")
+    sets = {"same": ["same"], "label": ["label", "same"], "noise": ["noise", "same"]}
+    cfg = replace(SMALL, max_features=1)
+    got = {r.feature_set: r for r in validation.gains_of_feature_sets(users, sets, "same", cfg).collect()}
+    assert tuple(got["same"])[1:] == (1, 0.5, 0.0, 0.0) and tuple(got["label"])[1:] == (2, 1.0, 0.0, 0.5)
+    one_class = validation.gains_of_feature_sets(users.filter("churn = 1"), sets, "same", cfg).collect()
+    nobody = validation.gains_of_feature_sets(users.limit(0), sets, "same", cfg).collect()
+    assert [tuple(r)[2:] for r in one_class + nobody] == [(None, None, None)] * 6

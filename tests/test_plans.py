@@ -41,3 +41,17 @@ def test_snapshot_series_reads_events_once_per_branch(spark, sf001):
     plan = _plan(series)
     # one scan for the additive aggregates and one for first appearances, whatever the number of snapshots
     assert plan.count("FileScan parquet") <= 2
+
+
+def test_no_task_gathers_rows_or_values_before_they_are_dealt_out(spark, sf001):
+    full = readers.read_full_log(spark, stages.Inputs.of(spark, sf001).full_log)
+    by_day = _plan(cleaning.dedup(cleaning.with_day(cleaning.normalized_events(full)), "__day"))
+    assert by_day.count("Exchange") == 1
+    for plan in (by_day, _plan(cleaning.split_clean_and_rejected(cleaning.union_logs(cleaning.with_row_key(full))))):
+        assert "Aggregate" not in plan
+    events = stages.clean_events(spark, sf001)
+    users = _plan(features.user_features(events, stages.snapshot(spark, sf001)[0]))
+    # totals are grouped by user alone, never by user and value
+    assert "Expand" not in users
+    first_appearances = _plan(features.user_features_at_snapshots(events, [1_793_000_000_000_000]))
+    assert not re.search(r"keys=\[userId#\d+, [^\]]*key", first_appearances)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from churnwise.operators import features
 from churnwise.plans import events as eq
 from churnwise.plans import user_features as q
 from tests.conftest import assert_matches_sql
@@ -149,3 +150,19 @@ def test_snapshot_series_equals_single_snapshots(spark, odd):
                     assert g[c] == pytest.approx(w[c], rel=1e-12, abs=1e-9), (user, c)
                 else:
                     assert g[c] == w[c], (user, c)
+
+
+def test_distinct_counts_and_totals_of_events_with_gaps(spark):
+    # Events made up for the test: without a session or time, at the same time, and after the snapshot.
+    columns = "userId STRING, ts LONG, sessionId LONG, page STRING, status INT, level STRING, song STRING, artist STRING, length DOUBLE"
+    rows = [
+        ("a", 1000, 1, "NextSong", 200, "free", "x", "p", 2.0), ("a", 1000, 1, "NextSong", 200, "free", "x", "q", 3.0),
+        ("a", 2000, None, "Home", 404, "paid", None, None, None), ("a", 2000, None, "Help", None, "paid", None, None, None),
+        ("a", None, 7, "NextSong", 200, "free", "y", "r", 9.0), ("a", 9000, 8, "NextSong", 200, "free", "z", "s", 9.0),
+        ("b", 3000, 2000, "NextSong", 200, "free", None, "p", None), ("c", 9000, 3, "Home", 200, "free", None, None, None),
+    ]
+    events = spark.createDataFrame(rows, columns)
+    wanted = ["userId", "total_events", "total_sessions", "active_days", "total_songs", "unique_songs", "unique_artists", "total_listen_time", "error_rate", "churn"]
+    expected = [("a", 4, 1, 1, 2, 1, 2, 5.0, 0.5, 0), ("b", 1, 1, 1, 0, 0, 1, 0.0, 0.0, 1)]
+    assert sorted(map(tuple, features.user_features(events, 5_000_000).select(wanted).collect())) == expected
+    assert sorted(map(tuple, features.user_features_at_snapshots(events, [5_000_000]).select(wanted).collect())) == expected

@@ -39,7 +39,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Without any labels it scores every text 0.5, and all stay."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = train_toxicity(docs, labels.where(queries.fold("doc_id", 5) != 0))
-    return score_toxicity(docs.select(F.struct("*").alias("row"), "text"), model).where("toxicity <= 0.5").select("row.*")
+    # Numbered names leave room for the score's, whatever the columns are called.
+    numbered = docs.toDF(*(f"column{k}" for k in range(len(docs.columns))))
+    scored = score_toxicity(numbered, model, f"column{docs.columns.index('text')}")
+    return scored.where("toxicity <= 0.5").drop("toxicity").toDF(*docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

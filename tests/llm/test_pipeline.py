@@ -57,3 +57,12 @@ def test_ids_do_not_decide_what_stays(spark, tmp_path):
         kept.append(sorted(r.text or "" for r in docs.collect()))
     assert kept[0] == kept[1] == kept[2]
     assert len(kept[0]) == 4 and {*kept[0]} > {"", "alone", "clean"} and kept[0][-1].startswith(base)
+
+
+def test_classifier_gets_each_text_once(spark, monkeypatch):
+    odd = f"{os.environ['TEST_DATA_DIR']}/odd"
+    docs, given = queries.documents(spark, odd), []
+    score = corpus_pipeline.score_toxicity
+    monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda rows, *rest: given.append(rows) or score(rows, *rest))
+    assert corpus_pipeline.drop_toxic(spark, docs, odd).columns == docs.columns
+    assert given[0].schema.simpleString().count("string") == docs.schema.simpleString().count("string")

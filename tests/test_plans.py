@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from churnwise.operators import cleaning, features
 from churnwise.plans import stages
 from churnwise.sources import readers
@@ -55,3 +57,13 @@ def test_no_task_gathers_rows_or_values_before_they_are_dealt_out(spark, sf001):
     assert "Expand" not in users
     first_appearances = _plan(features.user_features_at_snapshots(events, [1_793_000_000_000_000]))
     assert not re.search(r"keys=\[userId#\d+, [^\]]*key", first_appearances)
+
+
+def test_more_rows_take_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    events = spark.range(4_000).select((F.col("id") % 7).cast("string").alias("userId"), F.col("id").alias("ts"), F.col("id").alias("sessionId"))
+    largest = lambda rows: rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    clean = cleaning.dedup(events.union(events))
+    assert clean.count() == 4_000 and largest(clean) < 400
+    values = features.numbered_values(events, [F.struct(F.lit("sessions").alias("kind"), F.col("sessionId").cast("string").alias("key"), F.lit(True).alias("whole"))], "ts")
+    assert values.filter("__copy = 1").count() == 4_000 and largest(values) < 400

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from churnwise.config import DEFAULT_MODEL, FEATURES
 from churnwise.functions.columns import strip_ws
 from churnwise.operators import training
+from churnwise.operators.cleaning import number_of_tasks
+from churnwise.session import written_once
 
 _NUMERIC_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(.*\))$"
 _DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -91,7 +93,9 @@ def explain(bundle: training.Bundle, users: DataFrame, means: dict[str, float])
     value, churn_prob, effect, rank``, where rank 1 raises the risk most and ties go by feature order.
     """
     names = bundle.features
-    numbers = users.select("userId", "churn_prob", *(F.col(f).cast("double").alias(f) for f in names))
+    numbers = written_once(users.select("userId", "churn_prob", *(F.col(f).cast("double").alias(f) for f in names)))
+    # Each user becomes as many rows as there are features, which are ranked where they are made.
+    numbers = numbers.repartition(*number_of_tasks(users.sparkSession, numbers.count() * len(names)), "userId")
     values = F.array(*(F.struct(F.lit(k).alias("place"), F.lit(f).alias("feature"), F.col(f).alias("value")) for k, f in enumerate(names)))
     each = numbers.withColumn("own", F.explode(values))
     replaced = each.withColumns({f: F.when(F.col("own.feature") == f, F.lit(means[f])).otherwise(F.col(f)) for f in names})

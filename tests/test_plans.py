@@ -6,7 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from churnwise.operators import cleaning, features
+from churnwise.operators import cleaning, features, scoring, training
 from churnwise.plans import stages
 from churnwise.sources import readers
 
@@ -67,3 +67,12 @@ def test_more_rows_take_more_tasks(spark, monkeypatch):
     assert clean.count() == 4_000 and largest(clean) < 400
     values = features.numbered_values(events, [F.struct(F.lit("sessions").alias("kind"), F.col("sessionId").cast("string").alias("key"), F.lit(True).alias("whole"))], "ts")
     assert values.filter("__copy = 1").count() == 4_000 and largest(values) < 400
+
+
+def test_explaining_more_users_takes_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_TASK", 100)
+    users = spark.range(1_000).select(F.col("id").cast("string").alias("userId"), F.col("id").alias("a"), F.lit(2).alias("b"), F.lit(0).alias("churn"))
+    bundle = training.fit_bundle(users, ["a", "b"])
+    reasons = scoring.explain(bundle, users.withColumn("churn_prob", F.lit(0.5)), {"a": 1.0, "b": 2.0})
+    assert reasons.count() == 2_000
+    assert reasons.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400

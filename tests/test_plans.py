@@ -6,8 +6,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from churnwise.operators import cleaning, features, scoring, training
-from churnwise.plans import stages
+from churnwise.operators import cleaning, drift, features, scoring, training
+from churnwise.plans import monitoring, stages
 from churnwise.sources import readers
 
 
@@ -76,3 +76,12 @@ def test_explaining_more_users_takes_more_tasks(spark, monkeypatch):
     reasons = scoring.explain(bundle, users.withColumn("churn_prob", F.lit(0.5)), {"a": 1.0, "b": 2.0})
     assert reasons.count() == 2_000
     assert reasons.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
+
+
+def test_periods_are_compared_on_user_tables_made_once(spark, sf001, monkeypatch):
+    given = []
+    monkeypatch.setattr(drift, "drift_report", lambda old, new, names: given.extend([old, new]))
+    monitoring.feature_drift_between_periods(spark, sf001)
+    assert len(given) == 2
+    for table in given:
+        assert "FileScan" not in _plan(table) and table.count()

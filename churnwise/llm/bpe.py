@@ -36,7 +36,6 @@ REMEMBERED = 800_000
 class BytePairEncoder:
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks, self.split = ranks, regex.compile(pattern).findall
-        self.tokens = {rank: token for token, rank in ranks.items()}
         self.lengths = {rank: len(token) for token, rank in ranks.items()}
         self.automaton = ahocorasick.Automaton()
         for token, rank in ranks.items():
@@ -49,7 +48,11 @@ class BytePairEncoder:
         self.whole: dict[int, int] = {}
         self._last_merges()
         self.pieces: dict[str, bytes] = {}
-        self.flat: np.ndarray | None = None
+
+    def forget(self) -> None:
+        """Free the memory of what was learned from texts."""
+        self.compatible.clear()
+        self.pieces.clear()
 
     def _last_merges(self) -> None:
         """Find the two tokens whose merge makes each token, in the order of ranks."""
@@ -151,12 +154,18 @@ class BytePairEncoder:
             out.append(ids)
         return b"".join(out)
 
+
+class TokenDecoder:
+    """The bytes of all tokens, which is all that decoding needs of a vocabulary."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {rank: token for token, rank in ranks.items()}
+        ordered = [tokens.get(k, b"") for k in range(max(tokens) + 1)]
+        self.flat = np.frombuffer(b"".join(ordered), np.uint8)
+        self.begins = np.cumsum([0, *map(len, ordered)])
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all tokens end to end, and where each token begins (one more entry than tokens)."""
-        if self.flat is None:
-            size = max(self.tokens) + 1
-            self.flat = np.frombuffer(b"".join(self.tokens.get(k, b"") for k in range(size)), np.uint8)
-            self.begins = np.cumsum([0, *(self.lengths.get(k, 0) for k in range(size))])
         begins = np.concatenate([[0], np.cumsum(self.begins[ids + 1] - self.begins[ids])])
         at = np.repeat(self.begins[ids] - begins[:-1], np.diff(begins))
         return self.flat[at + np.arange(len(at))], begins
@@ -168,9 +177,18 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
+def _token_ranks(rank_lines: bytes) -> dict[bytes, int]:
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}
+
+
 @lru_cache(maxsize=1)
 def encoder(rank_lines: bytes, pattern: str = PATTERN) -> BytePairEncoder:
-    return BytePairEncoder({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_lines.splitlines())}, pattern)
+    return BytePairEncoder(_token_ranks(rank_lines), pattern)
+
+
+@lru_cache(maxsize=1)
+def decoder(rank_lines: bytes) -> TokenDecoder:
+    return TokenDecoder(_token_ranks(rank_lines))
 
 
 def default_ranks(name: str = "byte_bpe_multi_50k.tiktoken") -> str:
@@ -185,10 +203,12 @@ def _encode(batches: Iterable[pa.RecordBatch], text: str, ranks) -> Iterator[pa.
         ends = np.cumsum([0, *map(len, ids)]) // 4
         tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
         yield pa.RecordBatch.from_arrays([*batch.columns, tokens], [*batch.schema.names, "token_ids"])
+    # Spark keeps the worker process for later tasks, which may need the memory for other work.
+    own.forget()
 
 
 def _decode(batches: Iterable[pa.RecordBatch], ids: str, ranks) -> Iterator[pa.RecordBatch]:
-    own = encoder(ranks.value)
+    own = decoder(ranks.value)
     for batch in batches:
         for k in range(0, batch.num_rows, 100):
             part = batch.slice(k, 100)

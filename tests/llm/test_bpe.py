@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+from types import SimpleNamespace
 
+import pyarrow as pa
 import tiktoken
 
+from churnwise.llm import bpe
 from churnwise.llm.bpe import PATTERN, BytePairEncoder, default_ranks, encoder, read_ranks
 
 
@@ -30,3 +33,14 @@ def test_equal_ranks_merge_from_the_left():
     other = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     for text in ("a" * 3, "a" * 7, "aaab", "aaaab", "aaaaab", "baaabaa"):
         assert ids(BytePairEncoder(ranks), text) == other.encode_ordinary(text)
+
+
+def test_a_finished_task_leaves_little_in_its_process(monkeypatch):
+    """Made-up texts: nothing learned from them stays, and decoding builds no encoder."""
+    ranks = SimpleNamespace(value=read_ranks(default_ranks()))
+    texts = ["some words and unusualwordsthatrecur unusualwordsthatrecur", "", None, "é 漢字"]
+    encoded = list(bpe._encode([pa.record_batch({"text": pa.array(texts)})], "text", ranks))
+    assert not encoder(ranks.value).pieces and not encoder(ranks.value).compatible
+    monkeypatch.setattr(bpe, "encoder", None)
+    decoded = [x for batch in bpe._decode(encoded, "token_ids", ranks) for x in batch.column("decoded").to_pylist()]
+    assert decoded == [(text or "").encode() for text in texts]

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from churnwise.llm import queries
@@ -66,3 +67,12 @@ def test_classifier_gets_each_text_once(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "score_toxicity", lambda rows, *rest: given.append(rows) or score(rows, *rest))
     assert corpus_pipeline.drop_toxic(spark, docs, odd).columns == docs.columns
     assert given[0].schema.simpleString().count("string") == docs.schema.simpleString().count("string")
+
+
+def test_workers_get_few_documents_at_once(spark):
+    odd, setting = f"{os.environ['TEST_DATA_DIR']}/odd", "spark.sql.execution.arrow.maxRecordsPerBatch"
+    sizes = lambda batches: (pa.record_batch({"n": [batch.num_rows]}) for batch in batches)
+    for name, stage in corpus_pipeline.STAGES:
+        spark.conf.unset(setting)
+        stage(spark, queries.documents(spark, odd), odd)
+        assert spark.range(0, 2_000, 1, 1).mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] <= corpus_pipeline.BATCH_ROWS, name

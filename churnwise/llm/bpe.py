@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from churnwise.llm.components import schema_with
+from churnwise.llm.components import schema_with, small_batches
 from churnwise.llm.words import text_slices
 
 #: Split pattern of the .tiktoken rank files.
@@ -222,6 +222,7 @@ def _decode(batches: Iterable[pa.RecordBatch], ids: str, ranks) -> Iterator[pa.R
 def encode_texts(docs: DataFrame, text: str = "text", ranks_path: str | None = None) -> DataFrame:
     """All rows and columns with ``token_ids``, the ids of the whole text without special tokens.
     A null or empty text has none. A column named ``token_ids`` must not exist yet."""
+    small_batches(docs.sparkSession)
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path or default_ranks()))
     return docs.mapInArrow(lambda batches: _encode(batches, text, ranks), schema_with(docs, "token_ids", "array<int>"))
 

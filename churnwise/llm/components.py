@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from churnwise.session import checkpoint_dir
 
 
+#: Documents that Spark hands a Python worker at once; an executor holds several such batches for each task.
+BATCH_ROWS = 500
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Keep Spark from gathering thousands of whole texts for a worker (a setting of the session)."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """The same rows, written once to the session's checkpoint folder; later reads survive lost executors."""
     checkpoint_dir(df.sparkSession)

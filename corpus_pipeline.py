@@ -15,29 +15,20 @@ from pyspark.sql import functions as F
 
 from churnwise.llm import queries
 from churnwise.llm.bpe import decode_tokens, encode_texts
+from churnwise.llm.components import small_batches
 from churnwise.llm.decontamination import find_benchmark_passages
 from churnwise.llm.exact_dedup import exact_duplicates
 from churnwise.llm.near_dedup import near_duplicates
 from churnwise.llm.toxicity import score_toxicity, train_toxicity
 from churnwise.session import checkpoint_dir
 
-#: Documents that Spark hands a Python worker at once; an executor holds several such batches for each task.
-BATCH_ROWS = 500
-
-
-def _small_batches(spark: SparkSession) -> None:
-    """Keep Spark from gathering thousands of whole texts for a worker (a setting of the session)."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
-        spark.conf.set(setting, BATCH_ROWS)
-
 
 def _without(docs: DataFrame, rejected: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows that ``rejected`` does not return, given their texts and row numbers (as ``doc_id``).
 
     The documents are read from files, which give a row the same number each time.
     """
-    _small_batches(docs.sparkSession)
+    small_batches(docs.sparkSession)
     row = "__row_" + uuid.uuid4().hex[:8]
     numbered = docs.withColumn(row, F.monotonically_increasing_id())
     dropped = rejected(numbered.select(F.col(row).alias("doc_id"), "text"))
@@ -48,7 +39,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Keep what the classifier doesn't call toxic; it learns from the labelled documents of four folds in five.
 
     Without any labels it scores every text 0.5, and all stay."""
-    _small_batches(spark)
+    small_batches(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = train_toxicity(docs, labels.where(queries.fold("doc_id", 5) != 0))
     # Numbered names leave room for the score's, whatever the columns are called.
@@ -76,7 +67,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each text, and whether they decode to exactly that text."""
-    _small_batches(spark)
+    small_batches(spark)
     decoded = decode_tokens(encode_texts(docs.select("doc_id", "lang", "source", "text")))
     exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return decoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"), exact.alias("exact"))

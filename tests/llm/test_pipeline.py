@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from churnwise.llm import queries
+from churnwise.llm.components import BATCH_ROWS
 
 
 def test_stages_drop_what_they_should(spark):
@@ -75,4 +76,4 @@ def test_workers_get_few_documents_at_once(spark):
     for name, stage in corpus_pipeline.STAGES:
         spark.conf.unset(setting)
         stage(spark, queries.documents(spark, odd), odd)
-        assert spark.range(0, 2_000, 1, 1).mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] <= corpus_pipeline.BATCH_ROWS, name
+        assert spark.range(0, 2_000, 1, 1).mapInArrow(sizes, "n long").agg(F.max("n")).first()[0] <= BATCH_ROWS, name

@@ -19,6 +19,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +31,17 @@ from pyspark.sql import functions as F
 from churnwise.llm.components import materialized, schema_with
 from churnwise.llm.words import text_slices
 
-#: Parts that a task remembers; a full memory is emptied. Longer ones are not kept.
+#: Parts that a task remembers; a full memory keeps what came up again. Longer ones are not kept.
 REMEMBERED, LONGEST = 500_000, 100
-#: New parts that are encoded together.
-TOGETHER = 1_000
+#: New parts that are aligned together, and those that a tokenizer gets at once: it is faster with short texts.
+TOGETHER, AT_ONCE = 4_000, 100
 #: Tokens of either kind, the groups as text, their number, and the linked pairs.
 Part = tuple[int, int, str, int, bytes]
 #: A single space between two words. Python counts more characters as white space than the tokenizers do.
 CUT = re.compile(r"(?<=\S) (?=\S)")
 SPACE = "▁"
+#: What follows a token in the text of its groups: another of its kind, the other kind, or the next group.
+MARKS = ",|;"
 
 
 def byte_characters() -> dict[str, int]:
@@ -48,6 +51,10 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def pairs_array(pairs: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(pairs), np.int64, 2 * len(pairs)).reshape(-1, 2)
+
+
 class Vocabulary:
     """The bytes of all tokens of a tokenizer, by id."""
 
@@ -88,37 +95,63 @@ class Aligner:
         self.b_tokens = Vocabulary({k: bytes([int(t[3:5], 16)]) if self.b.is_byte(k) else t.replace(SPACE, " ").encode() for k, t in enumerate(names)})
         # pieces that go on after a space would join words
         self.joins = any(re.search(f"[^{SPACE}]{SPACE}", self.b.id_to_piece(k)) for k in self.b_tokens.tokens)
+        # ids as they are written into groups, with what may follow them
+        self.written = [f"{k}{mark}" for k in range(max(*self.a_tokens.tokens, *self.b_tokens.tokens) + 1) for mark in MARKS]
         self.known: dict[str, Part | None] = {}
+        self.again: set[str] = set()
 
     def _align(self, parts: list[str]) -> list[Part | None]:
         """Align parts that follow each other, with a space before each. None if the tokens' bytes differ."""
-        text = " ".join(parts)
-        data = np.frombuffer(f" {text}".encode(), np.uint8)
-        encoded = self.a.encode(f" {text}", add_special_tokens=False)
+        texts = [" ".join(parts[k : k + AT_ONCE]) for k in range(0, len(parts), AT_ONCE)]
+        a, a_spans, b, b_spans, n_characters, n_bytes = [], [], [], [], 0, 0
+        for text in texts:
+            encoded = self.a.encode(f" {text}", add_special_tokens=False)
+            a += encoded.ids
+            a_spans.append(pairs_array(encoded.offsets) + n_characters)
+            pieces = self.b.encode(text, return_type="offset_mapping", return_bytes=True)
+            b += pieces["ids"]
+            spans = pairs_array(pieces["offsets"]) + 1  # the piece model puts the first space there itself
+            spans[:1, 0] = 0
+            b_spans.append(spans + n_bytes)
+            n_characters, n_bytes = n_characters + len(text) + 1, n_bytes + len(text.encode()) + 1
+        data = np.frombuffer("".join(f" {text}" for text in texts).encode(), np.uint8)
         characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        a, a_spans = np.array(encoded.ids, np.int64), characters[np.array(encoded.offsets, np.int64).reshape(-1, 2)]
-        pieces = np.array([(p.id, p.begin, p.end) for p in self.b.encode(text, return_type="proto").pieces], np.int64).reshape(-1, 3)
-        b, b_spans = pieces[:, 0], pieces[:, 1:] + 1  # the piece model puts the first space there itself
-        b_spans[:1, 0] = 0
+        a, a_spans, b, b_spans = np.array(a, np.int64), characters[np.concatenate(a_spans)], np.array(b, np.int64), np.concatenate(b_spans)
         a_ends, b_ends = self.a_tokens.ends(a, a_spans, data), self.b_tokens.ends(b, b_spans, data)
         if a_ends is None or b_ends is None:
-            return [None] if len(parts) == 1 else [x for part in parts for x in self._align([part])]
-        cuts = np.intersect1d(a_ends, b_ends)
-        i, j = np.searchsorted(a_ends, cuts, side="right"), np.searchsorted(b_ends, cuts, side="right")
-        links = a[i - 1] << 32 | b[j - 1]
-        a_names, b_names = ([str(k) for k in x.tolist()] for x in (a, b))
-        i, j = [0, *i.tolist()], [0, *j.tolist()]
-        groups = [f"{','.join(a_names[i[k] : i[k + 1]])}|{','.join(b_names[j[k] : j[k + 1]])}" for k in range(len(cuts))]
-        ends = np.searchsorted(cuts, np.cumsum([len(x.encode()) + 1 for x in parts]), side="right").tolist()
-        return [(i[y] - i[x], j[y] - j[x], ";".join(groups[x:y]), y - x, links[x:y].tobytes()) for x, y in zip([0, *ends], ends)]
+            half = len(parts) // 2
+            return self._align(parts[:half]) + self._align(parts[half:]) if half else [None]
+        ended = np.zeros((2, len(data) + 1), bool)
+        ended[0, a_ends] = ended[1, b_ends] = True
+        cuts = np.flatnonzero(ended[0] & ended[1])
+        i, j = (np.append(0, np.searchsorted(x, cuts, side="right")) for x in (a_ends, b_ends))
+        links = a[i[1:] - 1] << 32 | b[j[1:] - 1]
+        # a group's tokens are written behind those of the groups before it, A's first
+        a_marked, b_marked = a * len(MARKS), b * len(MARKS)
+        a_marked[i[1:] - 1] += MARKS.index("|")
+        b_marked[j[1:] - 1] += MARKS.index(";")
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.repeat(j[:-1], np.diff(i))] = a_marked
+        order[np.arange(len(b)) + np.repeat(i[1:], np.diff(j))] = b_marked
+        written = [self.written[k] for k in order.tolist()]
+        ends = np.searchsorted(cuts, np.cumsum([len(x.encode()) + 1 for x in parts]), side="right")
+        rows = zip(*(x.tolist() for x in (i[ends], j[ends], ends)))
+        found, n_a, n_b, n = [], 0, 0, 0
+        for to_a, to_b, to in rows:
+            found.append((to_a - n_a, to_b - n_b, "".join(written[n_a + n_b : to_a + to_b])[:-1], to - n, links[n:to].tobytes()))
+            n_a, n_b, n = to_a, to_b, to
+        return found
 
     def align(self, texts: list[str]) -> list[Part]:
         """The same for whole texts; all zero or empty without tokens."""
         if len(self.known) >= REMEMBERED:
-            self.known.clear()
+            self.known = {part: self.known[part] for part in self.again} if 2 * len(self.again) < REMEMBERED else {}
+            self.again = set()
         known = self.known
         cut = [[x] if self.joins else CUT.split(x) for x in texts]
-        new = list({part: None for parts in cut for part in parts if part and part not in known})
+        different = dict.fromkeys(chain.from_iterable(cut))
+        self.again.update(different.keys() & known.keys())
+        new = [part for part in different if part and part not in known]
         # parts with white space at an edge can't stand beside others
         inner = [x for x in new if not (x[0].isspace() or x[-1].isspace() or self.joins)]
         for k in range(0, len(inner), TOGETHER):

@@ -8,8 +8,8 @@ import pytest
 import sentencepiece
 import tokenizers
 
-from churnwise.llm import queries
-from churnwise.llm.alignment import align_tokenizers, byte_characters, default_path
+from churnwise.llm import alignment, queries
+from churnwise.llm.alignment import Aligner, align_tokenizers, byte_characters, default_path, read_file
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +72,15 @@ def test_odd_texts(spark, libraries):
         assert r.alignment.groups == as_text(by_bytes(libraries, r.text)), r.text and r.text[:20]
         assert len(r.alignment.links) == r.alignment.n_groups
     assert align_tokenizers(docs.limit(0)).count() == 0
+
+
+def test_a_full_memory_keeps_what_came_up_again(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 10)
+    own = Aligner(*(read_file(default_path(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")))
+    first = own.align(["the same words"])
+    assert own.align(["the same words"]) == first
+    own.align([" ".join(f"new{k}" for k in range(20))])
+    encoded, encode = [], own._align
+    monkeypatch.setattr(own, "_align", lambda parts: encoded.extend(parts) or encode(parts))
+    assert own.align(["the same words", "new1"])[:1] == first
+    assert encoded == ["new1"]

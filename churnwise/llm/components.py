@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -26,6 +29,22 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def brief_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Jobs of frames made in this block remove their shuffle files when they end.
+
+    For passes that store their results. Otherwise the files of all passes stay on the executors' disks
+    until the driver happens to collect its garbage. Running such a frame again shuffles again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def schema_with(df: DataFrame, name: str, kind: str) -> StructType:
     """The schema of ``df`` and one more column, whose name must be free."""
     if name.lower() in map(str.lower, df.columns):

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -100,3 +101,16 @@ def test_likely_rows_drop_most_others(spark):
     rows = spark.range(20_000).withColumn("__bits", F.lit("own"))
     kept = near_dedup.likely_rows(rows, rows.where("id % 100 = 0"), "id", bits=1 << 16)
     assert kept.columns == rows.columns and kept.where("id % 100 = 0").count() == 200 and kept.count() < 400
+
+
+def test_finished_passes_leave_no_shuffle_files(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffles = lambda: set(re.findall(r"shuffle_\d+", disk.getAllFiles().mkString(" ")))
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, kept, end = shuffles(), spark.conf.get(setting), time.monotonic() + 10
+    # made-up texts: copies and near copies
+    found = near_duplicates(spark.createDataFrame([(k, " ".join(map(str, range(k % 3, 60)))) for k in range(12)], "doc_id long, text string"))
+    while (left := shuffles() - before) and time.monotonic() < end:  # files are removed in the background
+        time.sleep(0.1)
+    assert not left and spark.conf.get(setting) == kept
+    assert {r.component_id for r in found.collect()} == {0}
